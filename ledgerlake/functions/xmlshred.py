@@ -56,6 +56,8 @@ class Doc:
             document order, become ``doc_attr`` (null when absent).
     doc_path: a path below the root whose first element's text becomes
             ``doc_path``.
+    with_parent: when true, each record carries its parent's tag as
+            ``parent_tag``.
     """
 
     tags: tuple = ()
@@ -63,6 +65,7 @@ class Doc:
     node: Node = field(default_factory=Node)
     doc_attr: tuple | None = None
     doc_path: str | None = None
+    with_parent: bool = False
 
 
 def _col(prefix: str, tag: str) -> str:
@@ -84,8 +87,11 @@ def node_schema(node: Node) -> T.StructType:
 
 
 def doc_schema(doc: Doc) -> T.StructType:
+    rec = node_schema(doc.node)
+    if doc.with_parent:
+        rec = rec.add(T.StructField("parent_tag", T.StringType()))
     fs = [T.StructField("wellformed", T.BooleanType()),
-          T.StructField("records", T.ArrayType(node_schema(doc.node)))]
+          T.StructField("records", T.ArrayType(rec))]
     if doc.doc_attr:
         fs.append(T.StructField("doc_attr", T.ArrayType(T.StringType())))
     if doc.doc_path:
@@ -147,6 +153,10 @@ def shred_text(text: str | None, doc: Doc) -> dict:
         else:
             recs = [c for p in root.iter(doc.under) for c in p if c.tag in wanted]
         out["records"] = [_take(e, doc.node) for e in recs]
+        if doc.with_parent:
+            parents = {c: p.tag for p in root.iter() for c in p}
+            for e, rec in zip(recs, out["records"]):
+                rec["parent_tag"] = parents.get(e)
     if doc.doc_attr:
         tag, attr = doc.doc_attr
         out["doc_attr"] = [e.get(attr) for e in root.iter(tag)]
