@@ -81,3 +81,24 @@ def resolve_base_type(starts: DataFrame, scoped: DataFrame) -> DataFrame:
         F.when(F.col("walked").isNotNull(), "walk").when(fb.isNotNull(), "substring")
         .otherwise("name").alias("method"),
     )
+
+
+def ancestors(scoped: DataFrame) -> DataFrame:
+    """Every (company_name, voucher_type_name, ancestor) through parent links.
+
+    A type is its own ancestor; the walk stops at a blank parent or a name
+    already on the path.
+    """
+    spark = scoped.sparkSession
+    view = f"ancestor_types_{uuid.uuid4().hex[:12]}"
+    scoped.select("company_name", "name", "parent").createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH RECURSIVE up(company_name, start, cur, visited) AS (
+          SELECT company_name, name, name, array(name) FROM {view}
+          UNION ALL
+          SELECT u.company_name, u.start, t.parent, array_append(u.visited, t.parent)
+          FROM up u JOIN {view} t ON t.company_name = u.company_name AND t.name = u.cur
+          WHERE t.parent <> '' AND NOT array_contains(u.visited, t.parent)
+        )
+        SELECT DISTINCT company_name, start AS voucher_type_name, cur AS ancestor FROM up
+    """)

@@ -130,18 +130,29 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def merge_run_log(events: DataFrame) -> DataFrame:
-    """One row per run: first event's type and company, latest finish, or running."""
-    ev = dedupe_events(events)
-    order = F.struct("ts", "event_id")
+# Run-log and checkpoint folds are written as partial aggregates that combine
+# associatively (min/max over orderable structs), so a stream can fold each
+# micro-batch into its state and end with exactly the batch answer; repeated
+# identical events never change a min or a max.
+
+def run_log_partials(events: DataFrame) -> DataFrame:
     finishing = f("status") != "running"
-    agg = ev.groupBy("run_id").agg(
-        F.min_by(F.struct("sync_type", "company_name"), order).alias("first"),
+    return events.groupBy("run_id").agg(
+        F.min(F.struct("ts", "event_id", "sync_type", "company_name")).alias("first"),
         F.min(F.when(f("status") == "running", f("ts"))).alias("started_running"),
         F.min("ts").alias("started_any"),
-        F.max_by(F.struct("status", "ts", "error_message", "row_count"), F.when(finishing, order)).alias("fin"),
+        F.max(F.when(finishing, F.struct("ts", "event_id", "status", "error_message", "row_count"))).alias("fin"),
     )
-    return agg.select(
+
+
+def combine_run_log(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("run_id").agg(
+        F.min("first").alias("first"), F.min("started_running").alias("started_running"),
+        F.min("started_any").alias("started_any"), F.max("fin").alias("fin"))
+
+
+def finish_run_log(partials: DataFrame) -> DataFrame:
+    return partials.select(
         "run_id", f("first.sync_type").alias("sync_type"), f("first.company_name").alias("company_name"),
         F.coalesce(f("fin.status"), F.lit("running")).alias("status"),
         F.coalesce("started_running", "started_any").cast("timestamp_ntz").alias("started_at"),
@@ -151,24 +162,32 @@ def merge_run_log(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_checkpoints(events: DataFrame) -> DataFrame:
-    """One checkpoint per (entity, company) from finishing events.
+def merge_run_log(events: DataFrame) -> DataFrame:
+    """One row per run: first event's type and company, latest finish, or running."""
+    return finish_run_log(run_log_partials(events))
 
-    The marker never moves back and never passes the day before the earliest
-    failed window of the key.
-    """
-    ev = dedupe_events(events).where(f("status") != "running")
-    order = F.struct("ts", "event_id")
+
+def checkpoint_partials(events: DataFrame) -> DataFrame:
+    ev = events.where(f("status") != "running")
     ok = f("status") == "success"
-    agg = ev.groupBy(f("sync_type").alias("entity_type"), "company_name").agg(
-        F.max_by(F.struct("status", "error_message", "row_count", "ts"), order).alias("last"),
+    return ev.groupBy(f("sync_type").alias("entity_type"), "company_name").agg(
+        F.max(F.struct("ts", "event_id", "status", "error_message", "row_count")).alias("last"),
         F.max(F.when(ok, f("ts"))).alias("last_success_at"),
         F.max(F.when(ok, f("marker"))).alias("best_marker"),
         F.min(F.when(f("status") == "failed", f("from_date"))).alias("first_failed_from"),
     )
+
+
+def combine_checkpoints(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("entity_type", "company_name").agg(
+        F.max("last").alias("last"), F.max("last_success_at").alias("last_success_at"),
+        F.max("best_marker").alias("best_marker"), F.min("first_failed_from").alias("first_failed_from"))
+
+
+def finish_checkpoints(partials: DataFrame) -> DataFrame:
     marker = F.when(f("best_marker").isNull() | f("first_failed_from").isNull(), f("best_marker")).otherwise(
         F.least(f("best_marker"), F.date_sub("first_failed_from", 1)))
-    return agg.select(
+    return partials.select(
         "entity_type", "company_name",
         f("last_success_at").cast("timestamp_ntz").alias("last_success_at"),
         f("last.status").alias("last_sync_status"),
@@ -177,3 +196,12 @@ def merge_checkpoints(events: DataFrame) -> DataFrame:
         marker.alias("last_marker"),
         f("last.ts").cast("timestamp_ntz").alias("updated_at"),
     )
+
+
+def merge_checkpoints(events: DataFrame) -> DataFrame:
+    """One checkpoint per (entity, company) from finishing events.
+
+    The marker never moves back and never passes the day before the earliest
+    failed window of the key.
+    """
+    return finish_checkpoints(checkpoint_partials(events))

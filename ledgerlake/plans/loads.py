@@ -619,3 +619,77 @@ def merge_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """One run-log row per run from its start and finish events."""
     return M.merge_run_log(_wh(spark, base_dir).table("load_events"))
+
+
+# ---------------------------------------------------------------- replays and publishing
+
+def replay_export_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single saved export files replayed by kind: one status and record count per request."""
+    r = _wh(spark, base_dir).replays.where(f("step") == 0)
+    return r.select("request_id", "kind", "path", "company_name", "status", "rows")
+
+
+def load_export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole export folders replayed file by file in load order, masters first."""
+    r = _wh(spark, base_dir).replays.where(f("step") > 0)
+    return r.select("request_id", f("step").cast("int").alias("step"), "kind", "path", "status", "rows")
+
+
+def replayed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every replayed file archived as a payload: 'replay:<kind>' and 'FILE://<path>'."""
+    from ledgerlake.sources.exports import decode_export
+    wh = _wh(spark, base_dir)
+    r = wh.replays.where(f("status") != "missing_file").where(f("status") != "unknown_kind")
+    files = wh.table("export_files").select("path", "content")
+    return r.join(files, "path").select(
+        "request_id", "step", F.concat(F.lit("replay:"), f("kind")).alias("request_type"),
+        F.concat(F.lit("FILE://"), f("path")).alias("request_xml"), "company_name",
+        decode_export("content").alias("response_xml"), "created_at")
+
+
+def published_tables(spark: SparkSession, base_dir: str) -> dict:
+    """The relational layout: name -> DataFrame, child tables flattened from vouchers."""
+    from ledgerlake.plans.extraction import last_per_head
+    from ledgerlake.sources.payloads import archive_payloads
+    wh = _wh(spark, base_dir)
+    tables = {"companies": load_companies(spark, base_dir)}
+    for name, df in merged_masters(wh).items():
+        tables[name] = df
+    tables["voucher_types"] = load_voucher_types(spark, base_dir)
+    store = wh.voucher_store
+    tables["vouchers"] = store.drop("inventory", "ledger", "unknown")
+    tables["voucher_inventory_entries"] = store.select("guid", F.posexplode("inventory").alias("i", "l")).select(
+        "guid", (f("i") + 1).alias("line_no"), "l.item_name", "l.quantity", "l.uom", "l.rate", "l.amount", "l.hsn",
+        "l.ledger_name", "l.ledger_amount", "l.is_deemed_positive",
+        F.to_json(F.map_from_entries(F.array_sort(F.transform(
+            last_per_head(f("l.gst_rates")), lambda g: F.struct(g["duty_head"], g["rate"]))))).alias("gst_rates_json"))
+    tables["voucher_ledger_entries"] = store.select("guid", F.posexplode("ledger").alias("i", "l")).select(
+        "guid", (f("i") + 1).alias("line_no"), "l.ledger_name", "l.amount", "l.is_deemed_positive",
+        "l.is_party_ledger", "l.tax_rate", F.to_json("l.bills").alias("bill_allocations_json"),
+        F.to_json("l.banks").alias("bank_allocations_json"))
+    tables["voucher_unknown_sections"] = store.select("guid", F.posexplode("unknown").alias("i", "u")).select(
+        "guid", (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"), f("u.xml").alias("section_xml"))
+    tables["raw_payloads"] = archive_payloads(wh.payloads)
+    tables["sync_runs"] = merge_run_log(spark, base_dir)
+    tables["sync_checkpoints"] = merge_checkpoints(spark, base_dir)
+    return tables
+
+
+def write_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The publishable tables with their column lists (see publish_tables to write them)."""
+    rows = [(name, ",".join(df.columns)) for name, df in published_tables(spark, base_dir).items()]
+    return spark.createDataFrame(rows, "table_name string, columns string")
+
+
+def publish_tables(spark: SparkSession, base_dir: str, out_dir: str, jdbc_url: str | None = None) -> None:
+    """Write every published table as Parquet under ``out_dir``, or to a JDBC database.
+
+    Each table goes to its own new directory, so a reader never sees a table
+    that is half rewritten; vouchers and their child tables come from the same
+    voucher store and are written in the same run.
+    """
+    for name, df in published_tables(spark, base_dir).items():
+        if jdbc_url:
+            df.write.mode("overwrite").jdbc(jdbc_url, name)
+        else:
+            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
