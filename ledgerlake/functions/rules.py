@@ -130,9 +130,17 @@ def iso_date(c) -> Column:
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+# Full case folds that a per-character lower/upper does not perform:
+# sharp s to 'ss' and final sigma to sigma.
+_FOLDS = [("\u00df", "ss"), ("\u03c2", "\u03c3")]
+
+
 def casefold(c) -> Column:
     """Unicode case folding close to Python's casefold (sharp s folds to 'ss')."""
-    return F.lower(F.upper(col(c)))
+    out = F.lower(F.upper(col(c)))
+    for src, dst in _FOLDS:
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
 
 
 def collapse_ws(c) -> Column:
