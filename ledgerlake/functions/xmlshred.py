@@ -166,13 +166,26 @@ def shred_text(text: str | None, doc: Doc) -> dict:
     return out
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    A large archive is read in many splits and is left as it is; a small one
+    (few files or row groups) is spread round-robin so that parsing, the
+    costly step, is not serialised on a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shred(df: DataFrame, xml_col: str, doc: Doc, keep: list[str]) -> DataFrame:
     """Add ``wellformed`` and ``records`` (plus document values) to each row.
 
     Runs per partition with Arrow batches; no shuffle, no driver round trip.
     ``keep`` lists the input columns carried through unchanged.
     """
-    src = df.select(*keep, xml_col)
+    src = spread(df.select(*keep, xml_col))
     keep_fields = [f for f in src.schema.fields if f.name in keep]
     out_schema = T.StructType(keep_fields + doc_schema(doc).fields)
     arrow_schema = to_arrow_schema(out_schema)

@@ -103,6 +103,26 @@ MASTER_KINDS = {
     "voucher_types": ("voucher_types", "VOUCHERTYPE", VOUCHER_TYPE_NODE),
 }
 
+# Every non-voucher record kind read from one parse of each payload: the
+# union of the fields the kinds need, so each payload is parsed once.
+MASTER_TAGS = ("COMPANY", "GROUP", "LEDGER", "STOCKGROUP", "STOCKITEM", "UNIT", "GODOWN", "COSTCENTRE",
+               "VOUCHERTYPE")
+
+
+def _union_node(nodes) -> Node:
+    attrs, fields, lists, deep = [], [], [], []
+    for n in nodes:
+        attrs += [a for a in n.attrs if a not in attrs]
+        fields += [x for x in n.fields if x not in fields]
+        lists += [x for x in n.lists if x not in lists]
+        deep += [x for x in n.deep_texts if x not in deep]
+    return Node(attrs=tuple(attrs), fields=tuple(fields), lists=tuple(lists), deep_texts=tuple(deep))
+
+
+MASTER_DOC = Doc(tags=MASTER_TAGS, node=_union_node(
+    [COMPANY_NODE] + [n for _, _, n in MASTER_KINDS.values()]))
+MASTER_PAYLOAD_TYPES = ["companies"] + list(dict.fromkeys(rt for rt, _, _ in MASTER_KINDS.values()))
+
 # ---------------------------------------------------------------- helpers
 
 f = F.col
@@ -129,11 +149,17 @@ def record_name(r: str = "r"):
     return R.first_nonblank(f(f"{r}.a_NAME"), f(f"{r}.f_NAME"))
 
 
-def master_records(payloads: DataFrame, kind: str) -> DataFrame:
+def shred_masters(payloads: DataFrame) -> DataFrame:
+    """Company-list, master and voucher-type payloads, each parsed once."""
+    return shred_payloads(payloads, MASTER_DOC, MASTER_PAYLOAD_TYPES)
+
+
+def master_records(shredded: DataFrame, kind: str) -> DataFrame:
     """Named records of one master kind from usable payloads, numbered per payload."""
-    request_type, tag, node = MASTER_KINDS[kind]
-    sh = shred_payloads(payloads, Doc(tags=(tag,), node=node), [request_type])
+    request_type, tag, _ = MASTER_KINDS[kind]
+    sh = shredded.where(f("request_type") == request_type)
     recs = (_records(sh, ["payload_id", "company_name", "created_at", "run_id"])
+            .where(f("r.tag") == tag)
             .withColumn("name", record_name())
             .where(f("name") != ""))
     return _number_kept(recs, "payload_id", "record_pos")
@@ -141,9 +167,10 @@ def master_records(payloads: DataFrame, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- companies
 
-def extract_companies(payloads: DataFrame) -> DataFrame:
-    sh = shred_payloads(payloads, Doc(tags=("COMPANY",), node=COMPANY_NODE), ["companies"])
+def extract_companies(shredded: DataFrame) -> DataFrame:
+    sh = shredded.where(f("request_type") == "companies")
     recs = (_records(sh, ["payload_id", "created_at"])
+            .where(f("r.tag") == "COMPANY")
             .where(f("r.a_NAME").isNotNull() | f("r.has_children"))
             .withColumn("name", record_name())
             .where(f("name") != ""))
@@ -169,8 +196,8 @@ def _base(kind_df: DataFrame) -> list:
     return ["payload_id", "record_pos", "company_name", "name"]
 
 
-def extract_groups(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "groups")
+def extract_groups(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "groups")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
                     R.flag("r.f_ISREVENUE").alias("is_revenue"),
                     R.flag("r.f_ISDEEMEDPOSITIVE").alias("is_deemed_positive"),
@@ -210,19 +237,19 @@ def ledger_columns(r: str = "r") -> list:
     ]
 
 
-def extract_ledgers(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "ledgers")
+def extract_ledgers(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "ledgers")
     return r.select(*_base(r), *ledger_columns(), "created_at")
 
 
-def extract_stock_groups(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "stock_groups")
+def extract_stock_groups(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "stock_groups")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
                     "created_at")
 
 
-def extract_stock_items(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "stock_items")
+def extract_stock_items(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "stock_items")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
                     R.text("r.f_BASEUNITS").alias("base_units"),
                     R.number("r.f_OPENINGBALANCE").alias("opening_balance"),
@@ -233,8 +260,8 @@ def extract_stock_items(payloads: DataFrame) -> DataFrame:
                     R.text("r.f_GUID").alias("guid"), "created_at")
 
 
-def extract_stock_balances(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "stock_balances")
+def extract_stock_balances(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "stock_balances")
     q = R.quantity("r.f_CLOSINGBALANCE")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
                     q["value"].alias("closing_quantity"), q["unit"].alias("closing_uom"),
@@ -242,28 +269,29 @@ def extract_stock_balances(payloads: DataFrame) -> DataFrame:
                     F.abs(R.number("r.f_CLOSINGVALUE")).alias("closing_value"), "created_at")
 
 
-def extract_units(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "units")
+def extract_units(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "units")
     return r.select(*_base(r), R.text("r.f_ORIGINALNAME").alias("original_name"),
                     R.flag("r.f_ISSIMPLEUNIT").alias("is_simple_unit"), "created_at")
 
 
-def extract_godowns(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "godowns")
+def extract_godowns(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "godowns")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), "created_at")
 
 
-def extract_cost_centres(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "cost_centres")
+def extract_cost_centres(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "cost_centres")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
                     R.flag("r.f_FORPAYROLL").alias("for_payroll"),
                     R.flag("r.f_ISEMPLOYEEGROUP").alias("is_employee_group"), "created_at")
 
 
-def extract_voucher_types(payloads: DataFrame) -> DataFrame:
-    r = master_records(payloads, "voucher_types")
+def extract_voucher_types(shredded: DataFrame) -> DataFrame:
+    r = master_records(shredded, "voucher_types")
     return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
-                    R.text("r.f_NUMBERINGMETHOD").alias("numbering_method"), "created_at")
+                    R.text("r.f_NUMBERINGMETHOD").alias("numbering_method"), "created_at",
+                    f("r.has_children").alias("has_children"))
 
 
 # ---------------------------------------------------------------- vouchers

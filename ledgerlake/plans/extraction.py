@@ -35,12 +35,12 @@ def clean_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detect_source_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per payload: 'line_error', 'malformed' or 'ok', with the source's message."""
-    return P.detect_source_errors(_wh(spark, base_dir).payloads)
+    return _wh(spark, base_dir).source_status
 
 
 def source_error_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads that no merge may read, with their reason."""
-    return P.quarantine(P.detect_source_errors(_wh(spark, base_dir).payloads))
+    return P.quarantine(_wh(spark, base_dir).source_status)
 
 
 def archive_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,12 +157,12 @@ def extract_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per company record of company-list responses."""
-    return X.extract_companies(_wh(spark, base_dir).payloads).drop("created_at")
+    return _wh(spark, base_dir).company_records.drop("created_at")
 
 
 def _master(fn):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(_wh(spark, base_dir).payloads).drop("created_at")
+        return fn(_wh(spark, base_dir).master_shred).drop("created_at", "has_children")
     job.__name__ = fn.__name__
     job.__doc__ = f"Records of usable payloads, as {fn.__name__} types them."
     return job
@@ -258,7 +258,7 @@ def extract_unknown_sections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text, number and flag rules shown on ledger opening balances and bill-wise flags."""
-    r = X.master_records(_wh(spark, base_dir).payloads, "ledgers")
+    r = X.master_records(_wh(spark, base_dir).master_shred, "ledgers")
     return r.select("payload_id", "record_pos",
                     R.text("r.f_OPENINGBALANCE").alias("raw_opening_balance"),
                     R.number("r.f_OPENINGBALANCE").alias("opening_balance"),

@@ -16,7 +16,6 @@ from ledgerlake.operators import extract as X
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, select_company_family
 from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, latest, warehouse
-from ledgerlake.sources.payloads import detect_source_errors
 
 f = F.col
 AS_OF = "2026-06-30"
@@ -39,9 +38,7 @@ def load_companies(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company lists upserted by name; masters loads add name-only rows or refresh the time."""
     wh = _wh(spark, base_dir)
-    p = wh.payloads.where(f("request_type").isin(R.MASTER_REQUEST_TYPES))
-    usable = detect_source_errors(p).where(f("status") == "ok").select("payload_id")
-    touches = (p.join(usable, "payload_id", "left_semi")
+    touches = (wh.master_shred.where(f("request_type").isin(R.MASTER_REQUEST_TYPES) & f("usable"))
                .select(R.trim_ws("company_name").alias("name"), "created_at", "payload_id")
                .where(f("name").isNotNull() & (f("name") != "")))
     return M.merge_companies(wh.company_records, touches)
@@ -87,8 +84,8 @@ def merge_masters(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_stock_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock items and balances as partial-column upserts."""
     wh = _wh(spark, base_dir)
-    items = X.extract_stock_items(wh.payloads).withColumn("company_name", F.coalesce("company_name", F.lit("")))
-    bal = X.extract_stock_balances(wh.payloads).withColumn("company_name", F.coalesce("company_name", F.lit("")))
+    items = X.extract_stock_items(wh.master_shred).withColumn("company_name", F.coalesce("company_name", F.lit("")))
+    bal = X.extract_stock_balances(wh.master_shred).withColumn("company_name", F.coalesce("company_name", F.lit("")))
     return M.merge_stock_balances(items, bal).drop("gst_applicable")
 
 
@@ -529,26 +526,34 @@ def recommend_families(spark: SparkSession, base_dir: str, include_standard: boo
                      min_count).select("company_name", "family", "rank")
 
 
-def profiled_loads(wh, req: DataFrame) -> DataFrame:
+def profiled_windows(wh, req: DataFrame) -> DataFrame:
     """Profile each (request, company, range), pick families, load their windows.
 
     ``req``: request_id, company_name, start_date, end_date, chunk,
-    newest_first.  One row per (request_id, company_name, family).
+    newest_first.  One row per (request_id, company_name, family, window).
     """
     recs = profile_records(wh).select("company_name", "type_name", "voucher_type_name", "voucher_date")
     pr = (req.select("request_id", "company_name", "start_date", "end_date").join(recs, "company_name")
           .where(f("voucher_date").between(f("start_date"), f("end_date"))))
     fams = recommend(profile_table(wh, pr, ["request_id"]), ["request_id"])
     todo = fams.join(req, ["request_id", "company_name"]).withColumnRenamed("family", "voucher_type")
-    wl = window_loads(wh, todo.select("request_id", "rank", "company_name", "voucher_type", "start_date",
-                                      "end_date", "chunk", "newest_first"))
-    return (wl.groupBy("request_id", "company_name", f("voucher_type").alias("family"), "rank").agg(
+    return window_loads(wh, todo.select("request_id", "rank", "company_name", "voucher_type", "start_date",
+                                        "end_date", "chunk", "newest_first"))
+
+
+def family_totals(windows: DataFrame) -> DataFrame:
+    return (windows.groupBy("request_id", "company_name", f("voucher_type").alias("family"), "rank").agg(
         F.count_if(f("window_no") > 0).cast("bigint").alias("windows"),
         F.count_if(f("status") == "success").cast("bigint").alias("succeeded"),
         F.count_if(f("status") == "failed").cast("bigint").alias("failed"),
         F.sum("saved").cast("bigint").alias("saved")))
 
 
+def profiled_loads(wh, req: DataFrame) -> DataFrame:
+    """Per (request_id, company_name, family): windows, successes, failures, saved."""
+    return family_totals(profiled_windows(wh, req))
+
+
 def load_profiled_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile each requested range, then load only the families that occur."""
     wh = _wh(spark, base_dir)
@@ -578,20 +583,17 @@ def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
     mem = mem.withColumn("member_no", F.when(f("company_name").isNotNull(), F.row_number().over(w)).cast("int"))
     todo = mem.where(f("has_suffix")).select("request_id", "company_name", f("fy_start").alias("start_date"),
                                              f("load_end").alias("end_date"), "chunk", "newest_first")
-    loads = profiled_loads(wh, todo)
+    from ledgerlake.plans.stage import keep
+    windows = keep(profiled_windows(wh, todo))
+    loads = family_totals(windows)
     per = loads.groupBy("request_id", "company_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("families"), F.sum("saved").cast("bigint").alias("saved"),
         F.sum("failed").alias("failed_windows"))
-    # Ownership: a GUID saved by several members ends with the latest start year,
-    # then the latest record.
-    fam_w = (todo.join(loads.select("request_id", "company_name", f("family").alias("voucher_type")),
-                       ["request_id", "company_name"]))
-    wins = date_windows(fam_w)
+    # Ownership: a GUID saved by several members ends with the latest start
+    # year, then the latest record.
     recs = (wh.accepted_records(["vouchers_collection_range"]).where(f("guid") != "")
             .select("company_name", "voucher_type", "voucher_date", "guid", "created_at", "payload_id"))
-    ok_fail = window_loads(wh, fam_w).where(f("status") == "success").select(
-        "request_id", "company_name", "voucher_type", "window_no")
-    saved = (wins.join(ok_fail, ["request_id", "company_name", "voucher_type", "window_no"], "left_semi")
+    saved = (windows.where(f("status") == "success")
              .join(recs, ["company_name", "voucher_type"])
              .where(f("voucher_date").between(f("window_start"), f("window_end")))
              .join(fy.select("company_name", "start_year"), "company_name"))

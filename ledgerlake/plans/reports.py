@@ -11,7 +11,7 @@ from ledgerlake.operators.families import date_windows, select_company_family
 from ledgerlake.operators.hierarchy import ancestors
 from ledgerlake.plans import loads as L
 from ledgerlake.plans.warehouse import MASTER_TABLES, PROFILE_TYPE, FULL_LOAD_TYPES, latest, warehouse
-from ledgerlake.sources.payloads import archive_payloads, detect_source_errors
+from ledgerlake.sources.payloads import archive_payloads
 
 f = F.col
 AS_OF = L.AS_OF
@@ -245,10 +245,8 @@ def payload_reasons(wh) -> DataFrame:
     voucher = wh.payload_verdict.select(
         "payload_id", "company_name", "request_type", "created_at",
         F.when(~f("usable"), f("status")).when(~f("accepted"), F.lit("date_window")).alias("reason"))
-    others = wh.payloads.where(~f("request_type").isin(R.VOUCHER_REQUEST_TYPES))
-    other = (detect_source_errors(others).join(others.select("payload_id", "created_at"), "payload_id")
-             .select("payload_id", "company_name", "request_type", "created_at",
-                     F.when(f("status") != "ok", f("status")).alias("reason")))
+    other = wh.master_shred.select("payload_id", "company_name", "request_type", "created_at",
+                                   F.when(f("status") != "ok", f("status")).alias("reason"))
     batch = L.reconcile(wh).where(f("usable") & ~f("accepted")).select(
         "payload_id", F.lit("batch_mismatch").alias("batch_reason"))
     out = voucher.unionByName(other).join(batch, "payload_id", "left")

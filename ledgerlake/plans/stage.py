@@ -27,6 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def keep(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for several consumers."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Persisting first lets the checkpoint write read the computed rows
+        # instead of computing the stage a second time.
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    return cached

@@ -131,11 +131,22 @@ class Warehouse:
             recs = recs.where(f("request_type").isin(request_types))
         return recs.join(acc, "payload_id", "left_semi")
 
-    # ------------------------------------------------------------ companies
+    # ------------------------------------------------------------ companies and masters
+
+    @cached_property
+    def master_shred(self) -> DataFrame:
+        """Company-list, master and voucher-type payloads parsed once: verdict plus records."""
+        return keep(X.shred_masters(self.payloads))
+
+    @cached_property
+    def source_status(self) -> DataFrame:
+        """Source-error verdict of every payload, from the two parsed stages."""
+        cols = ["payload_id", "request_type", "company_name", "status", "line_error"]
+        return self.voucher_status.select(*cols).unionByName(self.master_shred.select(*cols))
 
     @cached_property
     def company_records(self) -> DataFrame:
-        return X.extract_companies(self.payloads)
+        return keep(X.extract_companies(self.master_shred))
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -194,7 +205,8 @@ class Warehouse:
 
     @cached_property
     def voucher_type_records(self) -> DataFrame:
-        return X.extract_voucher_types(self.payloads)
+        """Voucher-type records that load: named and with child elements."""
+        return X.extract_voucher_types(self.master_shred).where("has_children").drop("has_children")
 
     @cached_property
     def voucher_types_loaded(self) -> DataFrame:
@@ -269,11 +281,9 @@ class Warehouse:
     @cached_property
     def master_run_ok(self) -> DataFrame:
         """Masters runs that apply: all payloads usable, groups and ledgers named."""
-        p = self.payloads.where(f("request_type").isin(R.MASTER_REQUEST_TYPES))
-        from ledgerlake.sources.payloads import detect_source_errors
-        st = detect_source_errors(p).join(p.select("payload_id", "run_id"), "payload_id")
-        named = (X.master_records(p, "groups").select("run_id")
-                 .unionByName(X.master_records(p, "ledgers").select("run_id")).distinct()
+        st = self.master_shred.where(f("request_type").isin(R.MASTER_REQUEST_TYPES)).select("run_id", "status")
+        named = (X.master_records(self.master_shred, "groups").select("run_id")
+                 .unionByName(X.master_records(self.master_shred, "ledgers").select("run_id")).distinct()
                  .withColumn("has_named", F.lit(True)))
         runs = st.groupBy("run_id").agg(F.bool_and(f("status") == "ok").alias("all_usable"))
         return (runs.join(named, "run_id", "left")
@@ -287,8 +297,8 @@ class Warehouse:
             "stock_balances": X.extract_stock_balances, "units": X.extract_units,
             "godowns": X.extract_godowns, "cost_centres": X.extract_cost_centres,
         }[kind]
-        p = self.payloads.join(self.master_run_ok.where("applies").select("run_id"), "run_id", "left_semi")
-        return fn(p).withColumn("company_name", F.coalesce("company_name", F.lit("")))
+        sh = self.master_shred.join(self.master_run_ok.where("applies").select("run_id"), "run_id", "left_semi")
+        return fn(sh).withColumn("company_name", F.coalesce("company_name", F.lit("")))
 
 
 def window_rank(partition: list[str], order: list) -> Window:
