@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions import rules as R
 from ledgerlake.functions.xmlshred import Doc, Node
@@ -128,21 +129,20 @@ MASTER_PAYLOAD_TYPES = ["companies"] + list(dict.fromkeys(rt for rt, _, _ in MAS
 f = F.col
 
 
-def _records(shredded: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per shredded record of usable payloads, with its document position."""
-    return (shredded.where("usable")
-            .select(*keep, F.posexplode("records").alias("doc_pos", "r")))
+def kept_records(shredded: DataFrame, keep: list[str], predicate, pos_name: str) -> DataFrame:
+    """One row per record of usable payloads that passes ``predicate``.
 
+    The records of a payload arrive as one array in one row, so they are
+    filtered inside the array and numbered by their place in the filtered
+    array: numbering needs no shuffle and no sort.
+    """
+    return (shredded.where("usable")
+            .select(*keep, F.posexplode(F.filter("records", predicate)).alias("_i", "r"))
+            .withColumn(pos_name, (f("_i") + 1).cast("int")).drop("_i"))
 
-def _number_kept(df: DataFrame, part: str, name: str) -> DataFrame:
-    """Number kept records from 1 per partition key, in document order.
 
-    The window is partitioned by payload, so each payload's records stay in
-    one task and nothing is sorted globally.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy(part).orderBy("doc_pos")
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+def _name_of(r):
+    return R.first_nonblank(r["a_NAME"], r["f_NAME"])
 
 
 def record_name(r: str = "r"):
@@ -158,23 +158,18 @@ def master_records(shredded: DataFrame, kind: str) -> DataFrame:
     """Named records of one master kind from usable payloads, numbered per payload."""
     request_type, tag, _ = MASTER_KINDS[kind]
     sh = shredded.where(f("request_type") == request_type)
-    recs = (_records(sh, ["payload_id", "company_name", "created_at", "run_id"])
-            .where(f("r.tag") == tag)
-            .withColumn("name", record_name())
-            .where(f("name") != ""))
-    return _number_kept(recs, "payload_id", "record_pos")
+    recs = kept_records(sh, ["payload_id", "company_name", "created_at", "run_id"],
+                        lambda r: (r["tag"] == tag) & (_name_of(r) != ""), "record_pos")
+    return recs.withColumn("name", record_name())
 
 
 # ---------------------------------------------------------------- companies
 
 def extract_companies(shredded: DataFrame) -> DataFrame:
     sh = shredded.where(f("request_type") == "companies")
-    recs = (_records(sh, ["payload_id", "created_at"])
-            .where(f("r.tag") == "COMPANY")
-            .where(f("r.a_NAME").isNotNull() | f("r.has_children"))
-            .withColumn("name", record_name())
-            .where(f("name") != ""))
-    recs = _number_kept(recs, "payload_id", "record_pos")
+    recs = kept_records(sh, ["payload_id", "created_at"],
+                        lambda r: (r["tag"] == "COMPANY") & (r["a_NAME"].isNotNull() | r["has_children"])
+                        & (_name_of(r) != ""), "record_pos").withColumn("name", record_name())
     return recs.select(
         "payload_id", "record_pos", "name",
         R.text("r.f_FORMALNAME").alias("formal_name"),
@@ -352,44 +347,91 @@ def voucher_payloads(payloads: DataFrame, request_types: list[str] | None = None
                           request_types or R.VOUCHER_REQUEST_TYPES)
 
 
-def voucher_records(shredded: DataFrame) -> DataFrame:
+PAYLOAD_KEYS = ["payload_id", "run_id", "request_type", "company_name", "voucher_type",
+                "from_date", "to_date", "created_at"]
+
+
+def _not_counter(r):
+    """A voucher record is kept unless type, date, number, party and GUID are all blank."""
+    return ((R.first_nonblank(r["a_VCHTYPE"], r["f_VOUCHERTYPENAME"]) != "") | (R.text(r["f_DATE"]) != "")
+            | (R.text(r["f_VOUCHERNUMBER"]) != "")
+            | (R.first_nonblank(r["f_PARTYLEDGERNAME"], r["f_PARTYNAME"]) != "") | (R.text(r["f_GUID"]) != ""))
+
+
+def _typed_voucher(r, pos):
+    all_ledger = r["l_ALLLEDGERENTRIES_LIST"]
+    ledger_src = F.when(F.size(all_ledger) > 0, all_ledger).otherwise(r["l_LEDGERENTRIES_LIST"])
+    return F.struct(
+        (pos + 1).cast("int").alias("voucher_pos"),
+        R.text(r["f_GUID"]).alias("guid"),
+        R.first_nonblank(r["a_VCHTYPE"], r["f_VOUCHERTYPENAME"]).alias("voucher_type_name"),
+        R.voucher_date(r["f_DATE"]).alias("voucher_date"),
+        R.text(r["f_DATE"]).alias("raw_date"),
+        R.text(r["f_VOUCHERNUMBER"]).alias("voucher_number"),
+        R.first_nonblank(r["f_PARTYLEDGERNAME"], r["f_PARTYNAME"]).alias("party_name"),
+        R.text(r["f_NARRATION"]).alias("narration"),
+        R.text(r["f_PARTYGSTIN"]).alias("party_gstin"),
+        R.text(r["f_PLACEOFSUPPLY"]).alias("place_of_supply"),
+        R.nonblank(r["a_REMOTEID"]).alias("remote_id"),
+        F.coalesce(R.nonblank(r["a_VCHKEY"]), R.nonblank(r["f_VOUCHERKEY"])).alias("voucher_key"),
+        R.nonblank(r["f_MASTERID"]).alias("master_id"),
+        R.flag(r["f_ISCANCELLED"]).alias("is_cancelled"),
+        R.flag(r["f_ISOPTIONAL"]).alias("is_optional"),
+        _inventory_lines(r["l_ALLINVENTORYENTRIES_LIST"]).alias("inventory"),
+        _ledger_lines(ledger_src).alias("ledger"),
+        r["unknown"].alias("unknown"),
+    )
+
+
+def voucher_rows(shredded: DataFrame) -> DataFrame:
+    """One row per voucher payload: verdict, typed records and date-window check.
+
+    A payload's records stay in their payload's row, so the window check is
+    an expression over that array: no shuffle and no join back to payloads.
+    Records of a payload with neither window bound are not checked.
+    """
+    typed = F.transform(F.filter("records", _not_counter), _typed_voucher)
+    rows = shredded.select(*PAYLOAD_KEYS, "line_error", "wellformed", "status", "usable",
+                           F.when(f("usable"), typed).otherwise(F.array().cast(
+                               T.ArrayType(_typed_schema(shredded)))).alias("recs"))
+    has_bounds = f("from_date").isNotNull() | f("to_date").isNotNull()
+
+    def out_of_range(x):
+        d = x["voucher_date"]
+        return d.isNotNull() & ((f("from_date").isNotNull() & (d < f("from_date")))
+                                | (f("to_date").isNotNull() & (d > f("to_date"))))
+
+    bad_all = F.array_sort(F.array_distinct(F.transform(F.filter("recs", out_of_range),
+                                                        lambda x: F.date_format(x["voucher_date"], "yyyy-MM-dd"))))
+    missing = F.size(F.filter("recs", lambda x: x["voucher_date"].isNull()))
+    rows = (rows.withColumn("records", F.size("recs").cast("bigint"))
+            .withColumn("missing", F.when(has_bounds, missing).otherwise(0).cast("bigint"))
+            .withColumn("bad_all", F.when(has_bounds, bad_all).otherwise(F.array().cast("array<string>"))))
+    bad = F.when(F.size("bad_all") > 5, F.concat(F.slice("bad_all", 1, 5), F.array(F.lit("...")))) \
+        .otherwise(f("bad_all"))
+    passed = (f("missing") == 0) & (F.size("bad_all") == 0)
+    return (rows.withColumn("bad_dates", F.when(f("usable"), bad))
+            .withColumn("passed", F.when(f("usable"), passed))
+            .withColumn("accepted", f("usable") & F.coalesce(passed, F.lit(False)))
+            .drop("bad_all"))
+
+
+def _typed_schema(shredded: DataFrame):
+    probe = shredded.select(F.transform(F.filter("records", _not_counter), _typed_voucher).alias("t"))
+    return probe.schema["t"].dataType.elementType
+
+
+def voucher_records(rows: DataFrame) -> DataFrame:
     """One typed row per kept voucher record of usable payloads.
 
-    Carries the payload's keys and the record's header, plus its inventory
-    lines, ledger lines (with bill and bank allocations) and unknown sections
-    as nested arrays, so a voucher and its lines move together through merges.
+    Carries the payload's keys, its acceptance, and the record's header plus
+    its inventory lines, ledger lines (with bill and bank allocations) and
+    unknown sections as nested arrays, so a voucher and its lines move
+    together through merges.
     """
-    keep = ["payload_id", "run_id", "request_type", "company_name", "voucher_type",
-            "from_date", "to_date", "created_at"]
-    recs = _records(shredded, keep)
-    vtype = R.first_nonblank(f("r.a_VCHTYPE"), f("r.f_VOUCHERTYPENAME"))
-    party = R.first_nonblank(f("r.f_PARTYLEDGERNAME"), f("r.f_PARTYNAME"))
-    recs = (recs.withColumn("voucher_type_name", vtype)
-            .withColumn("party_name", party)
-            .withColumn("guid", R.text("r.f_GUID"))
-            .withColumn("raw_date", R.text("r.f_DATE"))
-            .where((f("voucher_type_name") != "") | (f("raw_date") != "") | (R.text("r.f_VOUCHERNUMBER") != "")
-                   | (f("party_name") != "") | (f("guid") != "")))
-    recs = _number_kept(recs, "payload_id", "voucher_pos")
-    all_ledger = f("r.l_ALLLEDGERENTRIES_LIST")
-    ledger_src = F.when(F.size(all_ledger) > 0, all_ledger).otherwise(f("r.l_LEDGERENTRIES_LIST"))
-    return recs.select(
-        *keep, "voucher_pos", "guid", "voucher_type_name",
-        R.voucher_date("r.f_DATE").alias("voucher_date"), "raw_date",
-        R.text("r.f_VOUCHERNUMBER").alias("voucher_number"),
-        "party_name",
-        R.text("r.f_NARRATION").alias("narration"),
-        R.text("r.f_PARTYGSTIN").alias("party_gstin"),
-        R.text("r.f_PLACEOFSUPPLY").alias("place_of_supply"),
-        R.nonblank(f("r.a_REMOTEID")).alias("remote_id"),
-        F.coalesce(R.nonblank(f("r.a_VCHKEY")), R.nonblank(f("r.f_VOUCHERKEY"))).alias("voucher_key"),
-        R.nonblank(f("r.f_MASTERID")).alias("master_id"),
-        R.flag("r.f_ISCANCELLED").alias("is_cancelled"),
-        R.flag("r.f_ISOPTIONAL").alias("is_optional"),
-        _inventory_lines(f("r.l_ALLINVENTORYENTRIES_LIST")).alias("inventory"),
-        _ledger_lines(ledger_src).alias("ledger"),
-        f("r.unknown").alias("unknown"),
-    )
+    return (rows.where("usable")
+            .select(*PAYLOAD_KEYS, "accepted", F.explode("recs").alias("v"))
+            .select(*PAYLOAD_KEYS, "accepted", "v.*"))
 
 
 HEADER_COLUMNS = [

@@ -119,10 +119,10 @@ def _account_files(spark, base_dir, doc):
 def _chart(spark, base_dir):
     sh = _account_files(spark, base_dir, CHART_DOC)
     recs = (sh.select("path", file_company().alias("company_name"),
-                      F.posexplode("records").alias("doc_pos", "r"))
-            .withColumn("name", R.text("r.a_NAME"))
-            .where(f("name") != ""))
-    return sh, X._number_kept(recs, "path", "record_pos")
+                      F.posexplode(F.filter("records", lambda r: R.text(r["a_NAME"]) != "")).alias("_i", "r"))
+            .withColumn("record_pos", (f("_i") + 1).cast("int"))
+            .withColumn("name", R.text("r.a_NAME")))
+    return sh, recs
 
 
 def extract_chart_of_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,56 +80,34 @@ class Warehouse:
 
     @cached_property
     def voucher_shred(self) -> DataFrame:
-        """Every voucher payload parsed once: verdict plus raw records."""
-        return keep(X.voucher_payloads(self.payloads))
+        """Every voucher payload parsed once: verdict, typed records, window check."""
+        return keep(X.voucher_rows(X.voucher_payloads(self.payloads)))
 
     @cached_property
     def voucher_status(self) -> DataFrame:
-        return self.voucher_shred.drop("records")
+        return self.voucher_shred.drop("recs")
 
     @cached_property
     def voucher_records(self) -> DataFrame:
         """Typed voucher records of usable payloads (all six request types)."""
-        return keep(X.voucher_records(self.voucher_shred))
+        return X.voucher_records(self.voucher_shred)
 
     @cached_property
     def date_check(self) -> DataFrame:
         """Date-window verdict per usable voucher payload."""
-        recs = self.voucher_records
-        has_bounds = f("from_date").isNotNull() | f("to_date").isNotNull()
-        out_of_range = f("voucher_date").isNotNull() & (
-            (f("from_date").isNotNull() & (f("voucher_date") < f("from_date")))
-            | (f("to_date").isNotNull() & (f("voucher_date") > f("to_date"))))
-        agg = recs.groupBy("payload_id").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(has_bounds & f("voucher_date").isNull()).alias("missing"),
-            F.array_sort(F.collect_set(F.when(has_bounds & out_of_range,
-                                              F.date_format("voucher_date", "yyyy-MM-dd")))).alias("bad_all"))
-        usable = self.voucher_status.where("usable").select("payload_id")
-        out = usable.join(agg, "payload_id", "left").select(
-            "payload_id",
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
-            F.coalesce("bad_all", F.array().cast("array<string>")).alias("bad_all"))
-        bad = F.when(F.size("bad_all") > 5, F.concat(F.slice("bad_all", 1, 5), F.array(F.lit("..."))))\
-            .otherwise(f("bad_all"))
-        return out.select("payload_id", "records", "missing", bad.alias("bad_dates"),
-                          ((f("missing") == 0) & (F.size("bad_all") == 0)).alias("passed"))
+        return self.voucher_status.where("usable").select("payload_id", "records", "missing", "bad_dates", "passed")
 
     @cached_property
     def payload_verdict(self) -> DataFrame:
         """Every voucher payload with status, date verdict and acceptance."""
-        v = self.voucher_status.join(self.date_check.select("payload_id", "passed", "bad_dates", "missing"),
-                                     "payload_id", "left")
-        return v.withColumn("accepted", f("usable") & F.coalesce(f("passed"), F.lit(False)))
+        return self.voucher_status
 
     def accepted_records(self, request_types: list[str] | None = None) -> DataFrame:
         """Records of accepted payloads (usable and inside their window)."""
-        acc = self.payload_verdict.where("accepted").select("payload_id")
-        recs = self.voucher_records
+        recs = self.voucher_records.where("accepted")
         if request_types is not None:
             recs = recs.where(f("request_type").isin(request_types))
-        return recs.join(acc, "payload_id", "left_semi")
+        return recs
 
     # ------------------------------------------------------------ companies and masters
 
