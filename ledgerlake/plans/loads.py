@@ -649,9 +649,27 @@ def replayed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
         decode_export("content").alias("response_xml"), "created_at")
 
 
+def child_tables(nested: DataFrame) -> dict:
+    """The three child tables of nested vouchers, keyed by (guid, line number)."""
+    from ledgerlake.plans.extraction import last_per_head
+    gst_json = F.to_json(F.map_from_entries(F.array_sort(F.transform(
+        last_per_head(f("l.gst_rates")), lambda g: F.struct(g["duty_head"], g["rate"])))))
+    return {
+        "voucher_inventory_entries": nested.select("guid", F.posexplode("inventory").alias("i", "l")).select(
+            "guid", (f("i") + 1).alias("line_no"), "l.item_name", "l.quantity", "l.uom", "l.rate", "l.amount",
+            "l.hsn", "l.ledger_name", "l.ledger_amount", "l.is_deemed_positive", gst_json.alias("gst_rates_json")),
+        "voucher_ledger_entries": nested.select("guid", F.posexplode("ledger").alias("i", "l")).select(
+            "guid", (f("i") + 1).alias("line_no"), "l.ledger_name", "l.amount", "l.is_deemed_positive",
+            "l.is_party_ledger", "l.tax_rate", F.to_json("l.bills").alias("bill_allocations_json"),
+            F.to_json("l.banks").alias("bank_allocations_json")),
+        "voucher_unknown_sections": nested.select("guid", F.posexplode("unknown").alias("i", "u")).select(
+            "guid", (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"),
+            f("u.xml").alias("section_xml")),
+    }
+
+
 def published_tables(spark: SparkSession, base_dir: str) -> dict:
     """The relational layout: name -> DataFrame, child tables flattened from vouchers."""
-    from ledgerlake.plans.extraction import last_per_head
     from ledgerlake.sources.payloads import archive_payloads
     wh = _wh(spark, base_dir)
     tables = {"companies": load_companies(spark, base_dir)}
@@ -660,17 +678,7 @@ def published_tables(spark: SparkSession, base_dir: str) -> dict:
     tables["voucher_types"] = load_voucher_types(spark, base_dir)
     store = wh.voucher_store
     tables["vouchers"] = store.drop("inventory", "ledger", "unknown")
-    tables["voucher_inventory_entries"] = store.select("guid", F.posexplode("inventory").alias("i", "l")).select(
-        "guid", (f("i") + 1).alias("line_no"), "l.item_name", "l.quantity", "l.uom", "l.rate", "l.amount", "l.hsn",
-        "l.ledger_name", "l.ledger_amount", "l.is_deemed_positive",
-        F.to_json(F.map_from_entries(F.array_sort(F.transform(
-            last_per_head(f("l.gst_rates")), lambda g: F.struct(g["duty_head"], g["rate"]))))).alias("gst_rates_json"))
-    tables["voucher_ledger_entries"] = store.select("guid", F.posexplode("ledger").alias("i", "l")).select(
-        "guid", (f("i") + 1).alias("line_no"), "l.ledger_name", "l.amount", "l.is_deemed_positive",
-        "l.is_party_ledger", "l.tax_rate", F.to_json("l.bills").alias("bill_allocations_json"),
-        F.to_json("l.banks").alias("bank_allocations_json"))
-    tables["voucher_unknown_sections"] = store.select("guid", F.posexplode("unknown").alias("i", "u")).select(
-        "guid", (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"), f("u.xml").alias("section_xml"))
+    tables.update(child_tables(store))
     tables["raw_payloads"] = archive_payloads(wh.payloads)
     tables["sync_runs"] = merge_run_log(spark, base_dir)
     tables["sync_checkpoints"] = merge_checkpoints(spark, base_dir)
