@@ -78,8 +78,8 @@ def export_audit_extract(spark: SparkSession, base_dir: str, payload_limit: int
 
 
 def write_audit_extract(extract: DataFrame, path: str) -> None:
-    """Write an audit extract as JSON files."""
-    extract.write.mode("overwrite").json(path)
+    """Write an audit extract as JSON files into a new folder (an existing one is an error)."""
+    extract.write.mode("errorifexists").json(path)
 
 
 def upgrade_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:

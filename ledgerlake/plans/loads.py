@@ -694,12 +694,13 @@ def write_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, base_dir: str, out_dir: str, jdbc_url: str | None = None) -> None:
     """Write every published table as Parquet under ``out_dir``, or to a JDBC database.
 
-    Each table goes to its own new directory, so a reader never sees a table
-    that is half rewritten; vouchers and their child tables come from the same
-    voucher store and are written in the same run.
+    Each table goes to its own new directory (or new database table); an
+    existing one is an error, so nothing published earlier is overwritten.
+    Vouchers and their child tables come from the same voucher store and are
+    written in the same run.
     """
     for name, df in published_tables(spark, base_dir).items():
         if jdbc_url:
-            df.write.mode("overwrite").jdbc(jdbc_url, name)
+            df.write.mode("errorifexists").jdbc(jdbc_url, name)
         else:
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")

@@ -4,8 +4,10 @@ Each run reads the raw tables of ``base_dir`` and writes under ``out_dir``:
 
 * ``raw_payloads`` is appended to (the archive never loses or rewrites rows);
 * ``quarantine`` is appended to with the reason of every rejected payload;
-* business tables are written whole into their own directories, so the
-  voucher table and its three child tables always come from one run;
+* business tables are written whole into a new directory per run,
+  ``<out_dir>/<table>/run=<run id>``, so nothing written earlier is
+  overwritten and the voucher table and its three child tables always come
+  from one run; ``read_latest`` reads the newest completed run;
 * ``sync_runs`` and ``sync_checkpoints`` are the run log and checkpoints,
   folded from one start and one finish event per payload with the same
   merges the batch and streaming jobs use, so a marker never moves back and
@@ -16,6 +18,9 @@ Runs never write into ``base_dir``.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +43,27 @@ def _append(df: DataFrame, out_dir: str, name: str) -> None:
     df.write.mode("append").parquet(_path(out_dir, name))
 
 
+def _run_id() -> str:
+    return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+_RUN = {"id": None}
+
+
 def _replace(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(_path(out_dir, name))
+    """Write a table version into a new run directory; earlier runs stay."""
+    df.write.mode("errorifexists").parquet(f"{_path(out_dir, name)}/run={_RUN['id']}")
+
+
+def read_latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The newest completed run of a table written by these runs."""
+    from ledgerlake.streaming.jobs import committed_children
+    runs = committed_children(spark, _path(out_dir, name), "run=")
+    return spark.read.parquet(f"{_path(out_dir, name)}/{runs[-1]}")
+
+
+def _begin() -> None:
+    _RUN["id"] = _run_id()
 
 
 def load_events_of(verdicts: DataFrame, sync_type, rows, marker) -> DataFrame:
@@ -67,13 +91,14 @@ def load_events_of(verdicts: DataFrame, sync_type, rows, marker) -> DataFrame:
 
 def _control_tables(events: DataFrame, out_dir: str) -> None:
     _append(events, out_dir, "load_events")
-    all_events = events.sparkSession.read.parquet(_path(out_dir, "load_events"))
+    all_events = M.dedupe_events(events.sparkSession.read.parquet(_path(out_dir, "load_events")))
     _replace(M.merge_run_log(all_events), out_dir, "sync_runs")
     _replace(M.merge_checkpoints(all_events), out_dir, "sync_checkpoints")
 
 
 def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Full voucher load: archive first, quarantine, vouchers with child tables, control tables."""
+    _begin()
     wh = warehouse(spark, base_dir)
     loaded = wh.payloads.where(f("request_type").isin(FULL_LOAD_TYPES))
     _append(archive_payloads(loaded), out_dir, "raw_payloads")
@@ -98,6 +123,7 @@ def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
 
 def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Header-only load: archive, quarantine, headers merged with lines kept, counts per type."""
+    _begin()
     wh = warehouse(spark, base_dir)
     _append(archive_payloads(wh.payloads.where(f("request_type") == PROFILE_TYPE)), out_dir, "raw_payloads")
     verdict = (wh.payload_verdict.where(f("request_type") == PROFILE_TYPE)
@@ -116,6 +142,7 @@ def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
 
 def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Companies, the seven master tables and voucher types, with their control tables."""
+    _begin()
     wh = warehouse(spark, base_dir)
     from ledgerlake.operators.extract import MASTER_PAYLOAD_TYPES
     _append(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), out_dir,
@@ -142,6 +169,7 @@ def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
 
 def run_detail_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Second phase of headers-first loading: fill lines from reconciled batches."""
+    _begin()
     filled = L.backfill_details(spark, base_dir)
     _replace(filled, out_dir, "backfilled_vouchers")
     _replace(L.reconcile_detail_batches(spark, base_dir), out_dir, "detail_batch_reconciliation")
@@ -152,6 +180,7 @@ def run_detail_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dic
 def run_retention(spark: SparkSession, base_dir: str, out_dir: str, keep_latest: int = 100,
                   request_type: str | None = None, dry_run: bool = False) -> dict:
     """Rewrite the archive without removed payloads (nothing written on a dry run)."""
+    _begin()
     decision = Rp.retain_latest_payloads(spark, base_dir, keep_latest, request_type)
     counts = Rp.retention_counts(decision).first()
     if not dry_run:
@@ -162,6 +191,7 @@ def run_retention(spark: SparkSession, base_dir: str, out_dir: str, keep_latest:
 
 def run_prune_unscoped(spark: SparkSession, base_dir: str, out_dir: str, dry_run: bool = False) -> dict:
     """Rewrite the eight master tables without rows in the global scope."""
+    _begin()
     report = Rp.prune_unscoped_masters(spark, base_dir)
     if not dry_run:
         masters = Rp.all_masters(warehouse(spark, base_dir))
@@ -173,6 +203,7 @@ def run_prune_unscoped(spark: SparkSession, base_dir: str, out_dir: str, dry_run
 
 def run_audit_extract(spark: SparkSession, base_dir: str, out_dir: str, payload_limit: int = 5) -> int:
     """Write the support audit extract as JSON files."""
+    _begin()
     extract = E.export_audit_extract(spark, base_dir, payload_limit)
-    E.write_audit_extract(extract, _path(out_dir, "audit_extract"))
+    E.write_audit_extract(extract, f"{_path(out_dir, 'audit_extract')}/run={_RUN['id']}")
     return extract.count()

@@ -15,11 +15,11 @@ def test_voucher_run_writes_everything(spark, small_dir):
     for name in ("raw_payloads", "quarantine", "vouchers", "voucher_inventory_entries", "voucher_ledger_entries",
                  "voucher_unknown_sections", "sync_runs", "sync_checkpoints"):
         assert os.path.isdir(os.path.join(out, name)), name
-    v = spark.read.parquet(os.path.join(out, "vouchers"))
+    v = PL.read_latest(spark, out, "vouchers")
     assert v.count() == res["vouchers"] == L.load_vouchers(spark, small_dir).count()
-    inv = spark.read.parquet(os.path.join(out, "voucher_inventory_entries")).count()
+    inv = PL.read_latest(spark, out, "voucher_inventory_entries").count()
     assert inv == L.load_vouchers(spark, small_dir).agg({"n_inventory": "sum"}).first()[0]
-    cps = spark.read.parquet(os.path.join(out, "sync_checkpoints"))
+    cps = PL.read_latest(spark, out, "sync_checkpoints")
     assert cps.count() > 0
     # Appending the archive a second time keeps every row: the archive is never deduplicated.
     PL.run_voucher_load(spark, small_dir, out)
@@ -35,7 +35,10 @@ def test_master_run_and_retention(spark, small_dir):
         assert os.path.isdir(os.path.join(out, name)), name
     res = PL.run_retention(spark, small_dir, out, keep_latest=10)
     assert res["kept"] == 10
-    assert spark.read.parquet(os.path.join(out, "raw_payloads_retained")).count() == 10
+    assert PL.read_latest(spark, out, "raw_payloads_retained").count() == 10
     dry = PL.run_retention(spark, small_dir, tempfile.mkdtemp(prefix="ledgerlake-run-"), keep_latest=10, dry_run=True)
     assert dry["kept"] == 10
     assert PL.run_audit_extract(spark, small_dir, out) == 5
+    # A second run writes new table versions next to the first ones.
+    PL.run_master_load(spark, small_dir, out)
+    assert len([n for n in os.listdir(os.path.join(out, "groups")) if n.startswith("run=")]) == 2
