@@ -25,10 +25,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for several consumers."""
+def keep(df: DataFrame, durable: bool = True) -> DataFrame:
+    """Materialise ``df`` once for several consumers.
+
+    ``durable=False`` only persists, for short-lived stages such as those of
+    one streaming micro-batch whose durable output is written elsewhere.
+    """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession):
+    if durable and checkpoint_dir(df.sparkSession):
         # Persisting first lets the checkpoint write read the computed rows
         # instead of computing the stage a second time.
         out = cached.checkpoint(eager=True)

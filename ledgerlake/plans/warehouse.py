@@ -65,9 +65,24 @@ def latest(df: DataFrame, keys: list[str], order: list[str], cols: list[str] | N
 
 
 class Warehouse:
+    # Whether kept stages are checkpointed (when a checkpoint folder is set).
+    durable = True
+
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        out = keep(df, self.durable)
+        self._kept.append(out)
+        return out
+
+    def release(self) -> None:
+        """Drop every stage this warehouse kept in memory or on executor disk."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -81,7 +96,7 @@ class Warehouse:
     @cached_property
     def voucher_shred(self) -> DataFrame:
         """Every voucher payload parsed once: verdict, typed records, window check."""
-        return keep(X.voucher_rows(X.voucher_payloads(self.payloads)))
+        return self._keep(X.voucher_rows(X.voucher_payloads(self.payloads)))
 
     @cached_property
     def voucher_status(self) -> DataFrame:
@@ -114,7 +129,7 @@ class Warehouse:
     @cached_property
     def master_shred(self) -> DataFrame:
         """Company-list, master and voucher-type payloads parsed once: verdict plus records."""
-        return keep(X.shred_masters(self.payloads))
+        return self._keep(X.shred_masters(self.payloads))
 
     @cached_property
     def source_status(self) -> DataFrame:
@@ -124,7 +139,7 @@ class Warehouse:
 
     @cached_property
     def company_records(self) -> DataFrame:
-        return keep(X.extract_companies(self.master_shred))
+        return self._keep(X.extract_companies(self.master_shred))
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -162,7 +177,7 @@ class Warehouse:
                            F.concat(f("path"), F.lit("/"), f("s.file")).alias("path"), "company_name",
                            f("requested_at").cast("timestamp_ntz").alias("created_at")))
         todo = single.unionByName(bundles).join(files, "path", "left")
-        return keep(replay_files(todo))
+        return self._keep(replay_files(todo))
 
     @cached_property
     def replayed_masters(self) -> DataFrame:
@@ -209,7 +224,7 @@ class Warehouse:
 
     @cached_property
     def scoped_types(self) -> DataFrame:
-        return keep(scope_voucher_types(self.type_table, self.company_names))
+        return self._keep(scope_voucher_types(self.type_table, self.company_names))
 
     @cached_property
     def base_types(self) -> DataFrame:
@@ -217,7 +232,7 @@ class Warehouse:
         starts = (self.voucher_records.select("company_name", "voucher_type_name")
                   .unionByName(self.scoped_types.select("company_name", f("name").alias("voucher_type_name")))
                   .distinct())
-        return keep(resolve_base_type(starts, self.scoped_types))
+        return self._keep(resolve_base_type(starts, self.scoped_types))
 
     def with_base_type(self, df: DataFrame) -> DataFrame:
         bt = self.base_types.select("company_name", "voucher_type_name", "base_voucher_type")
@@ -236,7 +251,7 @@ class Warehouse:
         """load_vouchers: newest accepted full record per GUID, lines included."""
         recs = self.accepted_records(FULL_LOAD_TYPES).where(f("guid") != "")
         won = latest(recs, ["guid"], ["created_at", "payload_id", "voucher_pos"], self.VOUCHER_COLS)
-        return keep(self.with_base_type(won))
+        return self._keep(self.with_base_type(won))
 
     @cached_property
     def legacy_upgraded(self) -> DataFrame:
@@ -252,7 +267,7 @@ class Warehouse:
         """
         from ledgerlake.operators.merge import apply_voucher_events
         recs = self.accepted_records().where(f("guid") != "")
-        return keep(apply_voucher_events(self.legacy_upgraded, self.with_base_type(recs)))
+        return self._keep(apply_voucher_events(self.legacy_upgraded, self.with_base_type(recs)))
 
     # ------------------------------------------------------------ masters
 
