@@ -207,3 +207,74 @@ def run_audit_extract(spark: SparkSession, base_dir: str, out_dir: str, payload_
     extract = E.export_audit_extract(spark, base_dir, payload_limit)
     E.write_audit_extract(extract, f"{_path(out_dir, 'audit_extract')}/run={_RUN['id']}")
     return extract.count()
+
+
+def run_single_fetches(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Single-voucher fetches by GUID and by master id: archive, merge accepted, log failures."""
+    _begin()
+    wh = warehouse(spark, base_dir)
+    kinds = ["voucher_detail_by_guid", "voucher_detail_by_master_id"]
+    _append(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), out_dir, "raw_payloads")
+    by_guid = L.fetch_voucher_by_guid(spark, base_dir).select("payload_id", "status", "guid")
+    by_id = L.fetch_voucher_by_master_id(spark, base_dir).select("payload_id", "status", "guid")
+    results = by_guid.unionByName(by_id)
+    ok = results.where(f("status") == "ok")
+    recs = (wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"))
+    merged = M.apply_voucher_events(wh.legacy_upgraded.limit(0), wh.with_base_type(recs), header_only=[])
+    _replace(merged.drop("inventory", "ledger", "unknown"), out_dir, "fetched_vouchers")
+    for name, df in L.child_tables(merged).items():
+        _replace(df, out_dir, f"fetched_{name}")
+    verdict = (wh.payload_verdict.where(f("request_type").isin(kinds)).drop("status", "accepted")
+               .join(results, "payload_id")
+               .withColumn("accepted", f("status") == "ok")
+               .withColumn("reason", F.when(f("status") != "ok", f("status"))))
+    ev = load_events_of(verdict, f("request_type"), F.when(f("accepted"), F.lit(1)).otherwise(0),
+                        F.lit(None).cast("date"))
+    _control_tables(ev, out_dir)
+    return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
+
+
+def run_replays(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Replay requests: archive each file read, write replayed master rows, log 'replay:<kind>' runs."""
+    _begin()
+    wh = warehouse(spark, base_dir)
+    files = L.replayed_payloads(spark, base_dir)
+    _append(files.select(
+        (F.lit(-1) * (f("request_id") * 100 + f("step"))).alias("id"), F.lit(None).cast("bigint").alias("sync_run_id"),
+        "request_type", "company_name", "request_xml", "response_xml",
+        F.sha2("response_xml", 256).alias("response_sha256"), "created_at"), out_dir, "raw_payloads")
+    _replace(wh.replayed_masters, out_dir, "replayed_masters")
+    results = wh.replays.select(
+        (f("request_id") * 100 + f("step")).alias("payload_id"), "request_id",
+        F.concat(F.lit("replay:"), f("kind")).alias("sync_type"), "company_name", "created_at", "status", "rows")
+    verdict = (results.withColumn("run_id", f("request_id"))
+               .withColumn("accepted", f("status") == "ok")
+               .withColumn("reason", F.when(f("status") != "ok", f("status")))
+               .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
+    _control_tables(load_events_of(verdict, f("sync_type"), f("rows"), F.lit(None).cast("date")), out_dir)
+    return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
+
+
+def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Incremental loads: window results written, checkpoint markers advanced by loaded windows."""
+    _begin()
+    plan = L.load_incremental(spark, base_dir)
+    _replace(plan, out_dir, "incremental_requests")
+    wh = warehouse(spark, base_dir)
+    req = (plan.where(f("status") == "loaded")
+           .join(wh.table("load_requests").select(
+               "request_id", F.coalesce("chunk_days", F.lit(L.DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"),
+               "request_id")
+           .select("request_id", "company_name", "voucher_type", "start_date", "end_date", "chunk", "newest_first"))
+    windows = L.window_loads(wh, req)
+    _replace(windows, out_dir, "incremental_windows")
+    # One finish event per window: a failed window caps the marker at the day before it.
+    ev_src = windows.where(f("window_no") > 0).select(
+        (F.hash("request_id", "window_no").cast("bigint")).alias("payload_id"), f("request_id").alias("run_id"),
+        "company_name", f("window_start").alias("from_date"), f("window_end").alias("to_date"),
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"), (f("status") == "success").alias("accepted"),
+        "reason", "saved", "voucher_type", "window_end")
+    ev = load_events_of(ev_src, F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
+                        f("window_end"))
+    _control_tables(ev, out_dir)
+    return {"windows": windows.count()}

@@ -42,3 +42,16 @@ def test_master_run_and_retention(spark, small_dir):
     # A second run writes new table versions next to the first ones.
     PL.run_master_load(spark, small_dir, out)
     assert len([n for n in os.listdir(os.path.join(out, "groups")) if n.startswith("run=")]) == 2
+
+
+def test_fetch_replay_and_incremental_runs(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    fetched = PL.run_single_fetches(spark, small_dir, out)
+    assert sum(fetched.values()) == spark.read.parquet(os.path.join(small_dir, "payloads.parquet")).where(
+        "request_type in ('voucher_detail_by_guid', 'voucher_detail_by_master_id')").count()
+    replays = PL.run_replays(spark, small_dir, out)
+    assert sum(replays.values()) == L.replay_export_file(spark, small_dir).count() + \
+        L.load_export_bundle(spark, small_dir).count()
+    PL.run_incremental(spark, small_dir, out)
+    for name in ("fetched_vouchers", "replayed_masters", "incremental_windows", "sync_runs", "sync_checkpoints"):
+        assert os.path.isdir(os.path.join(out, name)), name
