@@ -134,8 +134,12 @@ class Warehouse:
     @cached_property
     def source_status(self) -> DataFrame:
         """Source-error verdict of every payload, from the two parsed stages."""
+        from ledgerlake.sources.payloads import detect_source_errors
         cols = ["payload_id", "request_type", "company_name", "status", "line_error"]
-        return self.voucher_status.select(*cols).unionByName(self.master_shred.select(*cols))
+        known = R.VOUCHER_REQUEST_TYPES + X.MASTER_PAYLOAD_TYPES
+        other = detect_source_errors(self.payloads.where(~f("request_type").isin(known)))
+        return (self.voucher_status.select(*cols).unionByName(self.master_shred.select(*cols))
+                .unionByName(other.select(*cols)))
 
     @cached_property
     def company_records(self) -> DataFrame:
