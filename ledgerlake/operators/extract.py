@@ -187,13 +187,13 @@ def extract_companies(shredded: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- masters
 
-def _base(kind_df: DataFrame) -> list:
-    return ["payload_id", "record_pos", "company_name", "name"]
+# Leading columns of every master record table.
+MASTER_KEY_COLUMNS = ["payload_id", "record_pos", "company_name", "name"]
 
 
 def extract_groups(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "groups")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
                     R.flag("r.f_ISREVENUE").alias("is_revenue"),
                     R.flag("r.f_ISDEEMEDPOSITIVE").alias("is_deemed_positive"),
                     R.flag("r.f_AFFECTSGROSSPROFIT").alias("affects_gross_profit"),
@@ -234,18 +234,18 @@ def ledger_columns(r: str = "r") -> list:
 
 def extract_ledgers(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "ledgers")
-    return r.select(*_base(r), *ledger_columns(), "created_at")
+    return r.select(*MASTER_KEY_COLUMNS, *ledger_columns(), "created_at")
 
 
 def extract_stock_groups(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "stock_groups")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"), R.text("r.f_GUID").alias("guid"),
                     "created_at")
 
 
 def extract_stock_items(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "stock_items")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"),
                     R.text("r.f_BASEUNITS").alias("base_units"),
                     R.number("r.f_OPENINGBALANCE").alias("opening_balance"),
                     R.number("r.f_OPENINGQUANTITY").alias("opening_quantity"),
@@ -258,7 +258,7 @@ def extract_stock_items(shredded: DataFrame) -> DataFrame:
 def extract_stock_balances(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "stock_balances")
     q = R.quantity("r.f_CLOSINGBALANCE")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"),
                     q["value"].alias("closing_quantity"), q["unit"].alias("closing_uom"),
                     R.rate("r.f_CLOSINGRATE")["value"].alias("closing_rate"),
                     F.abs(R.number("r.f_CLOSINGVALUE")).alias("closing_value"), "created_at")
@@ -266,25 +266,25 @@ def extract_stock_balances(shredded: DataFrame) -> DataFrame:
 
 def extract_units(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "units")
-    return r.select(*_base(r), R.text("r.f_ORIGINALNAME").alias("original_name"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_ORIGINALNAME").alias("original_name"),
                     R.flag("r.f_ISSIMPLEUNIT").alias("is_simple_unit"), "created_at")
 
 
 def extract_godowns(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "godowns")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"), "created_at")
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"), "created_at")
 
 
 def extract_cost_centres(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "cost_centres")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"),
                     R.flag("r.f_FORPAYROLL").alias("for_payroll"),
                     R.flag("r.f_ISEMPLOYEEGROUP").alias("is_employee_group"), "created_at")
 
 
 def extract_voucher_types(shredded: DataFrame) -> DataFrame:
     r = master_records(shredded, "voucher_types")
-    return r.select(*_base(r), R.text("r.f_PARENT").alias("parent"),
+    return r.select(*MASTER_KEY_COLUMNS, R.text("r.f_PARENT").alias("parent"),
                     R.text("r.f_NUMBERINGMETHOD").alias("numbering_method"), "created_at",
                     f("r.has_children").alias("has_children"))
 

@@ -15,7 +15,7 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, select_company_family
-from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, latest, warehouse
+from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
 f = F.col
 AS_OF = "2026-06-30"
