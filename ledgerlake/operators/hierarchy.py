@@ -102,3 +102,17 @@ def ancestors(scoped: DataFrame) -> DataFrame:
         )
         SELECT DISTINCT company_name, start AS voucher_type_name, cur AS ancestor FROM up
     """)
+
+
+def attach_base_type(df: DataFrame, resolved: DataFrame, type_col: str = "voucher_type_name") -> DataFrame:
+    """Add base_voucher_type to rows keyed by (company_name, ``type_col``).
+
+    Companies compare null-safely; a pair missing from ``resolved`` (a name
+    no type table knows) takes the substring fallback, else the name itself.
+    """
+    bt = resolved.select(F.col("company_name").alias("_bt_company"), F.col("voucher_type_name").alias("_bt_type"),
+                         F.col("base_voucher_type").alias("_bt_base"))
+    cond = df["company_name"].eqNullSafe(bt["_bt_company"]) & (df[type_col] == bt["_bt_type"])
+    out = df.join(bt, cond, "left")
+    base = F.coalesce(F.col("_bt_base"), _fallback(F.col(type_col)), F.col(type_col))
+    return out.withColumn("base_voucher_type", base).drop("_bt_company", "_bt_type", "_bt_base")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators import merge as M
+from ledgerlake.operators.hierarchy import attach_base_type
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, select_company_family
 from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
@@ -492,9 +493,7 @@ def profile_table(wh, recs: DataFrame, keys: list[str]) -> DataFrame:
     agg = recs.groupBy(*keys, "company_name", "type_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("vouchers"),
         F.min("voucher_date").alias("first_date"), F.max("voucher_date").alias("last_date"))
-    bt = wh.base_types.select("company_name", f("voucher_type_name").alias("type_name"), "base_voucher_type")
-    agg = agg.join(bt, ["company_name", "type_name"], "left").withColumn(
-        "base_voucher_type", F.coalesce("base_voucher_type", "type_name"))
+    agg = attach_base_type(agg, wh.base_types, "type_name")
     w = Window.partitionBy(*keys, "company_name").orderBy(f("vouchers").desc(), "type_name")
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
-from ledgerlake.operators.hierarchy import resolve_base_type, scope_voucher_types
+from ledgerlake.operators.hierarchy import attach_base_type, resolve_base_type, scope_voucher_types
 from ledgerlake.plans.stage import keep
 from ledgerlake.sources.exports import BUNDLE_FILES, replay_files
 from ledgerlake.sources.tables import read_table
@@ -239,9 +239,8 @@ class Warehouse:
         return self._keep(resolve_base_type(starts, self.scoped_types))
 
     def with_base_type(self, df: DataFrame) -> DataFrame:
-        bt = self.base_types.select("company_name", "voucher_type_name", "base_voucher_type")
-        return df.join(bt, ["company_name", "voucher_type_name"], "left").withColumn(
-            "base_voucher_type", F.coalesce("base_voucher_type", "voucher_type_name"))
+        return attach_base_type(df.drop("base_voucher_type") if "base_voucher_type" in df.columns else df,
+                                self.base_types)
 
     # ------------------------------------------------------------ vouchers
 
