@@ -15,7 +15,7 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.hierarchy import attach_base_type
-from ledgerlake.operators.families import date_windows, derive_fiscal_years, select_company_family
+from ledgerlake.operators.families import date_windows, derive_fiscal_years, fiscal_columns, select_company_family
 from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
 f = F.col
@@ -427,9 +427,8 @@ def load_incremental(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
           .where(f("entity_type").startswith("vouchers:") & f("entity_type").endswith(":range"))
           .select("company_name", F.regexp_extract("entity_type", r"^vouchers:(.*):range$", 1).alias("voucher_type"),
                   "last_marker"))
-    fy = fiscal_years(wh).select("company_name", "fy_start")
     r = (req.join(known, "company_name", "left").join(cp, ["company_name", "voucher_type"], "left")
-         .join(fy, "company_name", "left"))
+         .withColumn("fy_start", fiscal_columns(f("company_name"), as_of)[5]))
     start = F.coalesce("from_date", F.date_add("last_marker", 1), "fy_start")
     source = (F.when(f("from_date").isNotNull(), "since").when(f("last_marker").isNotNull(), "marker")
               .when(f("fy_start").isNotNull(), "fiscal_year"))
