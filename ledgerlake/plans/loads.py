@@ -64,8 +64,13 @@ def merged_masters(wh) -> dict:
 
 def load_masters(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven master tables of every company, from masters runs that apply."""
+    return _wh(spark, base_dir).loaded_masters
+
+
+def master_keys(wh) -> DataFrame:
+    """(master_table, company_name, name, parent, guid) of the seven merged master tables."""
     parts = []
-    for table, df in merged_masters(_wh(spark, base_dir)).items():
+    for table, df in merged_masters(wh).items():
         parent = f("parent") if "parent" in df.columns else F.lit("")
         guid = f("guid") if "guid" in df.columns else F.lit("")
         parts.append(df.select(F.lit(table).alias("master_table"), "company_name", "name",

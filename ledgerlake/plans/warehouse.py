@@ -285,6 +285,12 @@ class Warehouse:
         return (runs.join(named, "run_id", "left")
                 .select("run_id", (f("all_usable") & F.coalesce("has_named", F.lit(False))).alias("applies")))
 
+    @cached_property
+    def loaded_masters(self) -> DataFrame:
+        """The seven merged master tables as (master_table, company_name, name, parent, guid)."""
+        from ledgerlake.plans.loads import master_keys
+        return self._keep(master_keys(self))
+
     def master_rows(self, kind: str) -> DataFrame:
         """Typed records of one master kind from masters runs that apply."""
         fn = {
