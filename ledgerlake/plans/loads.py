@@ -418,11 +418,6 @@ def fiscal_years(wh) -> DataFrame:
     return derive_fiscal_years(wh.company_names, AS_OF)
 
 
-def derive_fiscal_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stem, normalised stem, fiscal year and load range of each known company."""
-    return fiscal_years(_wh(spark, base_dir))
-
-
 def load_incremental(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Incremental loads whose start comes from the request, the marker or the fiscal year."""
     wh = _wh(spark, base_dir)
