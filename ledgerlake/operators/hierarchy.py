@@ -37,6 +37,23 @@ def scope_voucher_types(types: DataFrame, companies: DataFrame) -> DataFrame:
     return own.select(*cols).unionByName(inherited.select(*cols))
 
 
+def _allow_walk(starts: DataFrame, types: DataFrame) -> None:
+    """Make the recursion limits fit the walk, which always terminates.
+
+    A walk never revisits a name, so it has at most (types of its company + 1)
+    steps; the rows it produces are bounded by starts x that.  The session
+    limits are raised to this bound only when they are lower.
+    """
+    spark = starts.sparkSession
+    longest = types.groupBy("company_name").count().agg(F.max("count")).first()[0] or 0
+    levels = int(longest) + 2
+    rows = starts.count() * levels
+    for key, need in (("spark.sql.cteRecursionLevelLimit", levels), ("spark.sql.cteRecursionRowLimit", rows)):
+        current = int(str(spark.conf.get(key, "-1")).rstrip("b"))
+        if current != -1 and current < need:
+            spark.conf.set(key, str(need))
+
+
 def _fallback(name_col):
     """Longest base type contained in the name ignoring case, ties alphabetical."""
     bases = F.array(*[F.lit(b) for b in BASE_TYPES])
@@ -55,7 +72,9 @@ def resolve_base_type(starts: DataFrame, scoped: DataFrame) -> DataFrame:
     spark = starts.sparkSession
     tag = uuid.uuid4().hex[:12]
     s_view, t_view = f"walk_starts_{tag}", f"walk_types_{tag}"
-    starts.select("company_name", "voucher_type_name").distinct().createOrReplaceTempView(s_view)
+    starts = starts.select("company_name", "voucher_type_name").distinct()
+    _allow_walk(starts, scoped)
+    starts.createOrReplaceTempView(s_view)
     scoped.select("company_name", "name", "parent").createOrReplaceTempView(t_view)
     base_list = ", ".join("'" + b.replace("'", "''") + "'" for b in BASE_TYPES)
     walk = spark.sql(f"""
@@ -91,6 +110,7 @@ def ancestors(scoped: DataFrame) -> DataFrame:
     """
     spark = scoped.sparkSession
     view = f"ancestor_types_{uuid.uuid4().hex[:12]}"
+    _allow_walk(scoped.select("company_name", "name"), scoped)
     scoped.select("company_name", "name", "parent").createOrReplaceTempView(view)
     return spark.sql(f"""
         WITH RECURSIVE up(company_name, start, cur, visited) AS (
