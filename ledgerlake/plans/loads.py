@@ -15,6 +15,7 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.hierarchy import attach_base_type
+from ledgerlake.operators.ranking import rank_within
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, fiscal_columns, select_company_family
 from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
@@ -243,9 +244,11 @@ def find_missing_detail(spark: SparkSession, base_dir: str, voucher_type: str |
     c = store.where(f("master_id").isNotNull() & (f("n_inventory") + f("n_ledger") + f("n_unknown") == 0))
     if voucher_type is not None:
         c = c.where(f("voucher_type_name") == voucher_type)
-    w = Window.partitionBy("company_name").orderBy(f("voucher_date").asc_nulls_first(), "voucher_number", "guid")
-    return c.select("company_name", F.row_number().over(w).cast("bigint").alias("rank"), "guid", "master_id",
-                    "voucher_date", "voucher_number", "voucher_type_name")
+    ranked = rank_within(c.select("company_name", "guid", "master_id", "voucher_date", "voucher_number",
+                                  "voucher_type_name"),
+                         "company_name", [f("voucher_date").asc_nulls_first(), f("voucher_number"), f("guid")])
+    return ranked.select("company_name", "rank", "guid", "master_id", "voucher_date", "voucher_number",
+                         "voucher_type_name")
 
 
 def batch_detail_worklist(spark: SparkSession, base_dir: str, batch_size: int = 1) -> DataFrame:

@@ -122,3 +122,18 @@ def test_stock_balance_merge(spark):
     got = {r["name"]: r for r in M.merge_stock_balances(items, bal).collect()}
     assert (got["Bolt"]["parent"], got["Bolt"]["base_units"], got["Bolt"]["closing_value"]) == ("G2", "Nos", 7.5)
     assert (got["Nut"]["opening_balance"], got["Nut"]["guid"], got["Nut"]["closing_uom"]) == (0.0, None, "Kg")
+
+
+def test_rank_within_skewed_group_matches_window(spark):
+    from pyspark.sql import Window
+    from ledgerlake.operators.ranking import rank_within
+    # One company holds most rows; dates include nulls and ties broken by guid.
+    rows = [("hot", None if i % 17 == 0 else dt.date(2025, 1, 1 + i % 28), f"{i % 50:03d}", f"g{i}")
+            for i in range(3000)]
+    rows += [(f"c{j}", dt.date(2025, 2, 1 + j % 20), "1", f"h{j}") for j in range(200)]
+    df = spark.createDataFrame(rows, "company_name string, voucher_date date, voucher_number string, guid string")
+    order = [F.col("voucher_date").asc_nulls_first(), F.col("voucher_number"), F.col("guid")]
+    got = {r["guid"]: r["rank"] for r in rank_within(df, "company_name", order, parts=7).collect()}
+    w = Window.partitionBy("company_name").orderBy(*order)
+    want = {r["guid"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
