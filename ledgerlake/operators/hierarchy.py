@@ -22,15 +22,16 @@ def scope_voucher_types(types: DataFrame, companies: DataFrame) -> DataFrame:
     the companies; each company's own types win on the same name.
     """
     own = types.where(F.col("company_name") != "").withColumn("source", F.lit("own"))
-    glob = types.where(F.col("company_name") == "").drop("company_name")
+    glob = types.where(F.col("company_name") == "").withColumnRenamed("company_name", "scope")
+    # Every company inherits from one parent scope, the global scope ''.
     names = (companies.select("company_name")
              .union(own.select("company_name"))
              .where(F.col("company_name").isNotNull() & (F.col("company_name") != ""))
-             .distinct())
-    # Every company sees every global type, so this product is the output
-    # itself.  The global side is broadcast only below a checked row count.
+             .distinct()
+             .withColumn("scope", F.lit("")))
+    # The global side is broadcast only below a checked row count.
     small = glob.limit(GLOBAL_BROADCAST_ROWS + 1).count() <= GLOBAL_BROADCAST_ROWS
-    seen = names.crossJoin(F.broadcast(glob) if small else glob)
+    seen = names.join(F.broadcast(glob) if small else glob, "scope").drop("scope")
     inherited = (seen.join(own.select("company_name", "name"), ["company_name", "name"], "left_anti")
                  .withColumn("source", F.lit("global")))
     cols = ["company_name", "name", "parent", "numbering_method", "source"]
