@@ -73,8 +73,10 @@ class Warehouse:
         self.base_dir = base_dir
         self._kept: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        out = keep(df, self.durable)
+    def _keep(self, df: DataFrame, small: bool = False) -> DataFrame:
+        """Keep a stage; small derived stages are only persisted, since they
+        recompute cheaply from the checkpointed parse stages."""
+        out = keep(df, self.durable and not small)
         self._kept.append(out)
         return out
 
@@ -143,7 +145,7 @@ class Warehouse:
 
     @cached_property
     def company_records(self) -> DataFrame:
-        return self._keep(X.extract_companies(self.master_shred))
+        return self._keep(X.extract_companies(self.master_shred), small=True)
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -228,7 +230,7 @@ class Warehouse:
 
     @cached_property
     def scoped_types(self) -> DataFrame:
-        return self._keep(scope_voucher_types(self.type_table, self.company_names))
+        return self._keep(scope_voucher_types(self.type_table, self.company_names), small=True)
 
     @cached_property
     def base_types(self) -> DataFrame:
@@ -236,7 +238,7 @@ class Warehouse:
         starts = (self.voucher_records.select("company_name", "voucher_type_name")
                   .unionByName(self.scoped_types.select("company_name", f("name").alias("voucher_type_name")))
                   .distinct())
-        return self._keep(resolve_base_type(starts, self.scoped_types))
+        return self._keep(resolve_base_type(starts, self.scoped_types), small=True)
 
     def with_base_type(self, df: DataFrame) -> DataFrame:
         return attach_base_type(df.drop("base_voucher_type") if "base_voucher_type" in df.columns else df,
@@ -289,7 +291,7 @@ class Warehouse:
     def loaded_masters(self) -> DataFrame:
         """The seven merged master tables as (master_table, company_name, name, parent, guid)."""
         from ledgerlake.plans.loads import master_keys
-        return self._keep(master_keys(self))
+        return self._keep(master_keys(self), small=True)
 
     def master_rows(self, kind: str) -> DataFrame:
         """Typed records of one master kind from masters runs that apply."""
