@@ -9,8 +9,10 @@ from ledgerlake.functions.rules import col, trim_ws
 
 # Character references to code points 0-31 other than 9 (tab) and 13 (CR):
 # decimal with optional leading zeros, or hexadecimal.
-_BAD_DEC_REF = r"&#0*([0-8]|1[0-24-9]|2[0-9]|3[01]);"
-_BAD_HEX_REF = r"&#[xX]0*([0-8]|[aAbBcCeEfF]|1[0-9a-fA-F]);"
+_BAD_DEC_REF = r"&#0*(?:[0-8]|1[0-24-9]|2[0-9]|3[01]);"
+_BAD_HEX_REF = r"&#[xX]0*(?:[0-8]|[aAbBcCeEfF]|1[0-9a-fA-F]);"
+# Both reference forms are one cleaning step, removed in one pass.
+_BAD_REF = _BAD_DEC_REF + "|" + _BAD_HEX_REF
 # Raw control characters other than tab, line feed and carriage return.
 _RAW_CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
 # 'p:name' in opening and closing tags.
@@ -29,8 +31,7 @@ REDACTED_TAGS = [
 
 def clean_xml(c) -> Column:
     """Make a response parseable; applying it twice equals applying it once."""
-    x = F.regexp_replace(col(c), _BAD_DEC_REF, "")
-    x = F.regexp_replace(x, _BAD_HEX_REF, "")
+    x = F.regexp_replace(col(c), _BAD_REF, "")
     x = F.regexp_replace(x, _RAW_CONTROL, "")
     x = F.regexp_replace(x, _PREFIXED_TAG, "<$1$2__$3")
     x = F.regexp_replace(x, _PREFIXED_ATTR, "$1__$2")
