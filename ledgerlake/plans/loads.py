@@ -255,9 +255,8 @@ def batch_detail_worklist(spark: SparkSession, base_dir: str, batch_size: int =
     """Each company's missing-detail worklist cut into consecutive id batches."""
     wl = find_missing_detail(spark, base_dir)
     if batch_size < 1:
-        return wl.limit(0).select("company_name", F.lit(0).cast("bigint").alias("batch_no"),
-                                  F.array().cast("array<string>").alias("master_ids"),
-                                  F.array().cast("array<string>").alias("guids"))
+        return spark.createDataFrame(
+            [], "company_name string, batch_no bigint, master_ids array<string>, guids array<string>")
     b = wl.withColumn("batch_no", (F.floor((f("rank") - 1) / batch_size) + 1).cast("bigint"))
     agg = b.groupBy("company_name", "batch_no").agg(
         F.sort_array(F.collect_list(F.struct("rank", "master_id", "guid"))).alias("e"))

@@ -220,7 +220,8 @@ def run_single_fetches(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     results = by_guid.unionByName(by_id)
     ok = results.where(f("status") == "ok")
     recs = (wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"))
-    merged = M.apply_voucher_events(wh.legacy_upgraded.limit(0), wh.with_base_type(recs), header_only=[])
+    empty_target = spark.createDataFrame([], wh.legacy_upgraded.schema)
+    merged = M.apply_voucher_events(empty_target, wh.with_base_type(recs), header_only=[])
     _replace(merged.drop("inventory", "ledger", "unknown"), out_dir, "fetched_vouchers")
     for name, df in L.child_tables(merged).items():
         _replace(df, out_dir, f"fetched_{name}")
