@@ -42,6 +42,7 @@ ARTICLE = {"article", "post", "entry", "story"}
 class Element:
     tag: str
     skipped: bool
+    article: bool
     number: int
 
 
@@ -83,20 +84,22 @@ class PageReader(HTMLParser):
         if tag in ("p", "li"):
             self.leave(tag, within=("ul", "ol") if tag == "li" else ("article", "blockquote", "div", "li", "section", "td"))
         self.count += 1
-        skipped = bool(self.open and self.open[-1].skipped) or self.is_around(tag, dict(attrs))
-        self.open.append(Element(tag, skipped, self.count))
-        if tag in ("article", "main"):
+        outer = self.open[-1] if self.open else Element("", False, False, 0)
+        names = set(re.findall(r"[a-z0-9]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+        named = tag in ("article", "main") or tag not in ("html", "body") and bool(names & ARTICLE)
+        skipped = outer.skipped or self.is_around(tag, names, dict(attrs), outer.article or named)
+        self.open.append(Element(tag, skipped, outer.article or named, self.count))
+        if named:
             self.named.add(self.count)
 
-    def is_around(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        inside = any(e.tag in ("article", "main") for e in self.open)
-        if tag in NEVER or tag == "header" and not inside or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+    def is_around(self, tag: str, names: set[str], attrs: dict[str, str | None], in_article: bool) -> bool:
+        """Whether markup names this element as a part around the article."""
+        if tag in NEVER or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        if tag in ("html", "body", "main") or not attrs:
+        if tag in ("html", "body", "main"):
             return False
-        names = set(re.findall(r"[a-z0-9]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()))
-        hidden = re.search(r"display\s*:\s*none", attrs.get("style") or "")
-        return bool(names & AROUND or hidden or not inside and names & PAGE_ENDS and not names & ARTICLE)
+        return bool(names & AROUND or re.search(r"display\s*:\s*none", attrs.get("style") or "")
+                    or not in_article and (tag == "header" or names & PAGE_ENDS))
 
     def leave(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Close the innermost open ``tag`` and all inside it, without leaving an element of ``within``."""
