@@ -15,11 +15,13 @@ _BAD_HEX_REF = r"&#[xX]0*(?:[0-8]|[aAbBcCeEfF]|1[0-9a-fA-F]);"
 _BAD_REF = _BAD_DEC_REF + "|" + _BAD_HEX_REF
 # Raw control characters other than tab, line feed and carriage return.
 _RAW_CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
-# 'p:name' in opening and closing tags.
-_PREFIXED_TAG = r"<(/?)([A-Za-z_][\w.\-]*):([A-Za-z_][\w.\-]*)"
-# 'p:name=' attribute names, except xmlns declarations; the lookahead keeps the
-# match inside a tag (a '>' comes before any '<').
-_PREFIXED_ATTR = r"(?<=\s)(?!xmlns:)([A-Za-z_][\w.\-]*):([A-Za-z_][\w.\-]*)(?=\s*=[^<>]*>)"
+# The pieces of a document: sections that are copied as they are, whole tags, text.
+_PIECE = (r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<[?!][^>]*+>"
+          r"""|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>|[^<]++|<""")
+# The pieces of a tag: quoted values, and the names between them.
+_TAG_PART = r""""[^"]*+"|'[^']*+'|[^"']++"""
+# A colon between two parts of a name, namespace declarations aside.
+_NAME_COLON = r"(?<=[\p{L}\p{N}\p{M}_.\-])(?<!\sxmlns):(?=[\p{L}_])"
 
 # Tags whose bodies are masked before payloads leave the archive.
 REDACTED_TAGS = [
@@ -29,13 +31,21 @@ REDACTED_TAGS = [
 ]
 
 
+def _plain_names(tag: Column) -> Column:
+    """A tag with 'p:name' turned into 'p__name' in its own and its attributes' names, quoted values untouched."""
+    parts = F.regexp_extract_all(tag, F.lit(_TAG_PART), F.lit(0))
+    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^[\"']"), p).otherwise(
+        F.regexp_replace(p, _NAME_COLON, "__"))), "")
+
+
 def clean_xml(c) -> Column:
     """Make a response parseable; applying it twice equals applying it once."""
     x = F.regexp_replace(col(c), _BAD_REF, "")
     x = F.regexp_replace(x, _RAW_CONTROL, "")
-    x = F.regexp_replace(x, _PREFIXED_TAG, "<$1$2__$3")
-    x = F.regexp_replace(x, _PREFIXED_ATTR, "$1__$2")
-    return F.regexp_replace(x, "\r", "")
+    pieces = F.regexp_extract_all(x, F.lit(_PIECE), F.lit(0))
+    renamed = F.array_join(F.transform(pieces, lambda p: F.when(
+        p.rlike("^<[^!?]") & p.contains(":"), _plain_names(p)).otherwise(p)), "")
+    return F.regexp_replace(F.when(x.rlike("<[^<>]*:"), renamed).otherwise(x), "\r", "")
 
 
 def line_error(c) -> Column:

@@ -140,7 +140,7 @@ def chart_of_accounts_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Currency records of list-of-accounts files."""
+    """Currency records of list-of-accounts files; decimal places beyond an int count as missing."""
     sh = _account_files(spark, base_dir, CURRENCY_DOC)
     recs = sh.select("path", F.explode("records").alias("r")).withColumn("name", R.text("r.a_NAME"))
     dp = R.trim_ws(f("r.f_DECIMALPLACES"))
@@ -148,7 +148,7 @@ def extract_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
         "path", "name",
         R.text("r.f_MAILINGNAME").alias("mailing_name"),
         R.text("r.f_EXPANDEDSYMBOL").alias("expanded_symbol"),
-        F.when(R.is_number(dp), dp.try_cast("double").cast("int")).otherwise(F.lit(2)).alias("decimal_places"),
+        F.when(R.is_number(dp), F.coalesce(dp.try_cast("double").try_cast("int"), F.lit(2))).otherwise(F.lit(2)).alias("decimal_places"),
         R.text("r.f_ISOCURRENCYCODE").alias("iso_code"),
     )
 

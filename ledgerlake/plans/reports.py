@@ -192,7 +192,10 @@ def run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = (M.merge_run_log(_wh(spark, base_dir).table("load_events"))
             .where(f("started_at").isNotNull() & f("finished_at").isNotNull()))
     kind = F.when(f("sync_type").rlike(r"^vouchers:.*:range$"), "vouchers").otherwise(f("sync_type"))
-    dur = (F.unix_micros(f("finished_at").cast("timestamp")) - F.unix_micros(f("started_at").cast("timestamp"))) / 1e6
+    # Both are wall-clock times without a zone: their difference must not pass through the session's.
+    took = f("finished_at") - f("started_at")
+    dur = sum((F.extract(F.lit(unit), took).cast("double") * seconds
+               for unit, seconds in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))), F.lit(0.0))
     q = F.percentile_approx(dur, [0.5, 0.95], 10000)
     return (runs.groupBy(kind.alias("sync_type")).agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(f("status").isin("failed", "partial")).alias("failed"),
@@ -313,10 +316,13 @@ def estimate_distinct_vouchers(spark: SparkSession, base_dir: str, exact_below:
     keys = ["company_name", "base_voucher_type"]
     est = recs.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"),
                                   F.approx_count_distinct("guid", 0.01).alias("approx"))
-    small = est.where(f("approx") < exact_below * 1.2).select(*keys)
-    exact = (recs.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("guid").alias("exact")))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, f("records").cast("bigint"),
+    def same(a: DataFrame, b: DataFrame):
+        return a[keys[0]].eqNullSafe(b[keys[0]]) & a[keys[1]].eqNullSafe(b[keys[1]])
+
+    small = est.where(f("approx") < exact_below * 1.2).select(*keys).alias("small")
+    exact = recs.join(small, same(recs, small), "left_semi").groupBy(*keys).agg(F.count_distinct("guid").alias("exact"))
+    out = est.join(exact, same(est, exact), "left")
+    return out.select(*[est[k] for k in keys], f("records").cast("bigint"),
                       F.least(F.coalesce("exact", "approx"), f("records")).cast("bigint").alias("distinct_guids"))
 
 

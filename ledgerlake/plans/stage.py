@@ -1,14 +1,16 @@
 """Keeping an intermediate result for reuse inside one job.
 
 When the cluster names a shared checkpoint folder (``spark.checkpoint.dir``)
-the result is checkpointed there, which also cuts its lineage so a lost
-executor does not force a re-parse of the whole archive.  Without one, the
-result is persisted in memory and on local executor disk and recomputed from
-lineage if lost.
+the result is written there as Parquet and read back: later jobs read only the
+columns and partitions they need, and a lost executor does not force a re-parse
+of the whole archive.  Without one, the result is persisted in memory and on
+local executor disk and recomputed from lineage if lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +27,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def keep(df: DataFrame, durable: bool = True) -> DataFrame:
-    """Materialise ``df`` once for several consumers.
+def keep(df: DataFrame, durable: bool = True, by: str | None = None) -> DataFrame:
+    """Materialise ``df`` once for several consumers, in folders by column ``by`` if given.
 
     ``durable=False`` only persists, for short-lived stages such as those of
     one streaming micro-batch whose durable output is written elsewhere.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if durable and checkpoint_dir(df.sparkSession):
-        # Persisting first lets the checkpoint write read the computed rows
-        # instead of computing the stage a second time.
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return cached
+    folder = checkpoint_dir(df.sparkSession) if durable else None
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.partitionBy(*[by] if by else []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -44,8 +44,10 @@ REPLAY_TABLE = {
 
 
 def warehouse(spark: SparkSession, base_dir: str) -> "Warehouse":
-    """The memoised warehouse of ``base_dir`` for this Spark application."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    """The memoised warehouse of ``base_dir`` as it now is, for this Spark application."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
+    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    key = (spark.sparkContext.applicationId, base_dir, held.getFileCount(), held.getLength())
     if key not in _CACHE:
         _CACHE[key] = Warehouse(spark, base_dir)
     return _CACHE[key]
@@ -73,10 +75,10 @@ class Warehouse:
         self.base_dir = base_dir
         self._kept: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame, small: bool = False) -> DataFrame:
+    def _keep(self, df: DataFrame, small: bool = False, by: str | None = None) -> DataFrame:
         """Keep a stage; small derived stages are only persisted, since they
-        recompute cheaply from the checkpointed parse stages."""
-        out = keep(df, self.durable and not small)
+        recompute cheaply from the stored parse stages."""
+        out = keep(df, self.durable and not small, by)
         self._kept.append(out)
         return out
 
@@ -98,7 +100,7 @@ class Warehouse:
     @cached_property
     def voucher_shred(self) -> DataFrame:
         """Every voucher payload parsed once: verdict, typed records, window check."""
-        return self._keep(X.voucher_rows(X.voucher_payloads(self.payloads)))
+        return self._keep(X.voucher_rows(X.voucher_payloads(self.payloads)), by="request_type")
 
     @cached_property
     def voucher_status(self) -> DataFrame:
@@ -131,7 +133,7 @@ class Warehouse:
     @cached_property
     def master_shred(self) -> DataFrame:
         """Company-list, master and voucher-type payloads parsed once: verdict plus records."""
-        return self._keep(X.shred_masters(self.payloads))
+        return self._keep(X.shred_masters(self.payloads), by="request_type")
 
     @cached_property
     def source_status(self) -> DataFrame:
