@@ -68,13 +68,16 @@ def apply_voucher_events(target: DataFrame, events: DataFrame, header_only: list
                       F.size("unknown").cast("bigint").alias("n_unknown"))
 
 
-def merge_companies(records: DataFrame, touches: DataFrame) -> DataFrame:
+COMPANY_FIELDS = ["formal_name", "currency_code", "country", "state_name", "pincode", "phone", "email", "gstn",
+                  "income_tax_number"]
+
+
+def merge_companies(records: DataFrame, touches: DataFrame, fields: list[str]) -> DataFrame:
     """Company list records upserted by name; masters loads only touch.
 
     ``records``: name, fields..., created_at, payload_id, record_pos.
     ``touches``: name, created_at, payload_id.
     """
-    fields = ["formal_name", "currency_code", "state_name", "gstn"]
     ev = (records.select("name", *fields, "created_at", "payload_id", "record_pos",
                          F.lit(True).alias("is_record"))
           .unionByName(touches.select("name", *[F.lit(None).cast("string").alias(c) for c in fields],

@@ -17,6 +17,7 @@ from ledgerlake.operators import merge as M
 from ledgerlake.operators.hierarchy import attach_base_type
 from ledgerlake.operators.ranking import rank_within
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, fiscal_columns, select_company_family
+from ledgerlake.plans.stage import new_state_dir
 from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
 f = F.col
@@ -37,28 +38,25 @@ def load_companies(spark: SparkSession, base_dir: str) -> DataFrame:
         "gstn", "income_tax_number", "last_synced_at")
 
 
-def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Company lists upserted by name; masters loads add name-only rows or refresh the time."""
-    wh = _wh(spark, base_dir)
+def stored_companies(wh, fields: list[str] = M.COMPANY_FIELDS) -> DataFrame:
+    """The companies table: lists upserted by name, masters loads adding names or refreshing the time."""
     touches = (wh.master_shred.where(f("request_type").isin(R.MASTER_REQUEST_TYPES) & f("usable"))
                .select(R.trim_ws("company_name").alias("name"), "created_at", "payload_id")
                .where(f("name").isNotNull() & (f("name") != "")))
-    return M.merge_companies(wh.company_records, touches)
+    return M.merge_companies(wh.company_records, touches, fields)
 
 
-MASTER_MERGE_COLS = {
-    "groups": ["parent", "guid"],
-    "ledgers": ["parent", "guid"],
-    "stock_groups": ["parent", "guid"],
-    "units": [],
-    "godowns": ["parent"],
-    "cost_centres": ["parent"],
-}
+def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company lists upserted by name; masters loads add name-only rows or refresh the time."""
+    return stored_companies(_wh(spark, base_dir), ["formal_name", "currency_code", "state_name", "gstn"])
 
 
 def merged_masters(wh) -> dict:
-    """The seven master tables of load_masters, merged per (company, name)."""
-    out = {k: M.merge_masters(wh.master_rows(k), cols) for k, cols in MASTER_MERGE_COLS.items()}
+    """The seven master tables of load_masters with all their columns, merged per (company, name)."""
+    out = {}
+    for table in ("groups", "ledgers", "stock_groups", "units", "godowns", "cost_centres"):
+        rows = wh.master_rows(table)
+        out[table] = M.merge_masters(rows, [c for c in rows.columns if c not in {*X.MASTER_KEY_COLUMNS, "created_at"}])
     out["stock_items"] = M.merge_stock_balances(wh.master_rows("stock_items"), wh.master_rows("stock_balances"))
     return out
 
@@ -355,6 +353,11 @@ def _company_requests(wh) -> DataFrame:
     return req.join(known_companies(wh), "company_name", "left_semi")
 
 
+def window_days(windows: DataFrame) -> DataFrame:
+    """A row per day of each window, so that dated records join by equality and none meets a foreign window."""
+    return windows.withColumn("voucher_date", F.explode(F.sequence("window_start", "window_end")))
+
+
 def assign_date_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each requested range cut into fixed-size windows, with stored vouchers counted."""
     wh = _wh(spark, base_dir)
@@ -364,8 +367,7 @@ def assign_date_windows(spark: SparkSession, base_dir: str) -> DataFrame:
         "newest_first")
     w = date_windows(req)
     v = wh.vouchers.select("company_name", "voucher_date").where(f("voucher_date").isNotNull())
-    counts = (w.where(f("status") == "ok").join(v, "company_name")
-              .where(f("voucher_date").between(f("window_start"), f("window_end")))
+    counts = (window_days(w.where(f("status") == "ok")).join(v, ["company_name", "voucher_date"])
               .groupBy("request_id", "window_no").agg(F.count(F.lit(1)).alias("vouchers")))
     return (w.join(counts, ["request_id", "window_no"], "left")
             .select("request_id", "window_no", "window_start", "window_end",
@@ -395,8 +397,7 @@ def window_loads(wh, req: DataFrame) -> DataFrame:
              .groupBy(*wk).agg(F.min_by("reason", F.struct("created_at", "payload_id")).alias("reason")))
     recs = (wh.accepted_records(["vouchers_collection_range"]).where(f("guid") != "")
             .select("company_name", "voucher_type", "voucher_date", "guid"))
-    saved = (ok_w.join(recs, ["company_name", "voucher_type"])
-             .where(f("voucher_date").between(f("window_start"), f("window_end")))
+    saved = (window_days(ok_w).join(recs, ["company_name", "voucher_type", "voucher_date"])
              .groupBy(*wk).agg(F.count_distinct("guid").alias("n")))
     out = w.join(fails, wk, "left").join(saved, wk, "left")
     status = F.when(f("status") == "invalid", "invalid").when(f("reason").isNotNull(), "failed").otherwise("success")
@@ -420,12 +421,16 @@ def fiscal_years(wh) -> DataFrame:
     return derive_fiscal_years(wh.company_names, AS_OF)
 
 
-def load_incremental(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Incremental loads whose start comes from the request, the marker or the fiscal year."""
+def load_incremental(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
+                     events: DataFrame | None = None) -> DataFrame:
+    """Incremental loads whose start comes from the request, the marker or the fiscal year.
+
+    Markers are those of ``events``, by default the load events of ``base_dir``.
+    """
     wh = _wh(spark, base_dir)
     req = wh.table("load_requests").withColumn("company_name", R.trim_ws("selector"))
     known = known_companies(wh).withColumn("is_company", F.lit(True))
-    cp = (M.merge_checkpoints(wh.table("load_events"))
+    cp = (M.merge_checkpoints(wh.table("load_events") if events is None else events)
           .where(f("entity_type").startswith("vouchers:") & f("entity_type").endswith(":range"))
           .select("company_name", F.regexp_extract("entity_type", r"^vouchers:(.*):range$", 1).alias("voucher_type"),
                   "last_marker"))
@@ -672,7 +677,7 @@ def published_tables(spark: SparkSession, base_dir: str) -> dict:
     """The relational layout: name -> DataFrame, child tables flattened from vouchers."""
     from ledgerlake.sources.payloads import archive_payloads
     wh = _wh(spark, base_dir)
-    tables = {"companies": load_companies(spark, base_dir)}
+    tables = {"companies": stored_companies(wh)}
     for name, df in merged_masters(wh).items():
         tables[name] = df
     tables["voucher_types"] = load_voucher_types(spark, base_dir)
@@ -686,9 +691,13 @@ def published_tables(spark: SparkSession, base_dir: str) -> dict:
 
 
 def write_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The publishable tables with their column lists (see publish_tables to write them)."""
-    rows = [(name, ",".join(df.columns)) for name, df in published_tables(spark, base_dir).items()]
-    return spark.createDataFrame(rows, "table_name string, columns string")
+    """Publish every table into a new folder of the shared storage; one row per table with its path and row count."""
+    out_dir = new_state_dir(spark, "published")
+    publish_tables(spark, base_dir, out_dir)
+    written = [(name, f"{out_dir}/{name}") for name in published_tables(spark, base_dir)]
+    rows = [(name, path, df.count(), ",".join(df.columns)) for name, path in written
+            for df in [spark.read.parquet(path)]]
+    return spark.createDataFrame(rows, "table_name string, path string, row_count bigint, columns string")
 
 
 def publish_tables(spark: SparkSession, base_dir: str, out_dir: str, jdbc_url: str | None = None) -> None:

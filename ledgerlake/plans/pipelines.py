@@ -29,6 +29,7 @@ from ledgerlake.operators import merge as M
 from ledgerlake.plans import extraction as E
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import reports as Rp
+from ledgerlake.plans.stage import keep
 from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, warehouse
 from ledgerlake.sources.payloads import archive_payloads
 
@@ -50,6 +51,31 @@ def _run_id() -> str:
 _RUN = {"id": None}
 
 
+def _append_new(df: DataFrame, out_dir: str, name: str, key: str = "id") -> None:
+    """Append the rows whose key the table lacks, so that a repeated run adds nothing."""
+    from ledgerlake.streaming.jobs import _exists
+    if _exists(df.sparkSession, _path(out_dir, name)):
+        held = df.sparkSession.read.parquet(_path(out_dir, name)).select(f(key).alias("_held"))
+        df = df.join(held, f(key) == f("_held"), "left_anti")
+    _append(df, out_dir, name)
+
+
+def _merge_vouchers(wh, records: DataFrame, out_dir: str) -> DataFrame:
+    """Merge voucher records into the one vouchers table and its child tables.
+
+    The table is always the merge of every record accepted by any load so
+    far: header-only records keep the lines, others replace them.
+    """
+    _append(records.select("payload_id", "guid").where(f("guid") != "").distinct(), out_dir, "merged_records")
+    merged = wh.spark.read.parquet(_path(out_dir, "merged_records")).distinct()
+    events = wh.with_base_type(wh.voucher_records.join(merged, ["payload_id", "guid"], "left_semi"))
+    store = keep(M.apply_voucher_events(wh.spark.createDataFrame([], wh.legacy_upgraded.schema), events))
+    _replace(store.drop("inventory", "ledger", "unknown", "origin"), out_dir, "vouchers")
+    for name, df in L.child_tables(store).items():
+        _replace(df, out_dir, name)
+    return store
+
+
 def _replace(df: DataFrame, out_dir: str, name: str) -> None:
     """Write a table version into a new run directory; earlier runs stay."""
     df.write.mode("errorifexists").parquet(f"{_path(out_dir, name)}/run={_RUN['id']}")
@@ -66,22 +92,23 @@ def _begin() -> None:
     _RUN["id"] = _run_id()
 
 
-def load_events_of(verdicts: DataFrame, sync_type, rows, marker) -> DataFrame:
+def load_events_of(verdicts: DataFrame, load: str, sync_type, rows, marker) -> DataFrame:
     """A start and a finish event for every payload of a load.
 
     ``verdicts`` carries payload_id, run_id, company_name, from_date,
     to_date, created_at, accepted and reason; the other arguments are column
-    expressions over it.  Event ids are derived from payload ids, so writing
-    the same run twice yields the same events.
+    expressions over it.  Event ids are hashed from ``load`` and payload
+    ids: writing the same run twice yields the same events, and different
+    loads never share one.
     """
     base = verdicts.select(
         "payload_id", "run_id", sync_type.alias("sync_type"), "company_name", "from_date", "to_date",
         "created_at", "accepted", "reason", rows.alias("rows"), marker.alias("m"))
-    start = base.select((f("payload_id") * 2).alias("event_id"), "run_id", "sync_type", "company_name",
+    start = base.select(F.xxhash64(F.lit(load), "payload_id", F.lit("start")).alias("event_id"), "run_id", "sync_type", "company_name",
                         "from_date", "to_date", F.lit("running").alias("status"),
                         F.lit(None).cast("bigint").alias("row_count"), F.lit(None).cast("date").alias("marker"),
                         F.lit(None).cast("string").alias("error_message"), f("created_at").alias("ts"))
-    finish = base.select((f("payload_id") * 2 + 1).alias("event_id"), "run_id", "sync_type", "company_name",
+    finish = base.select(F.xxhash64(F.lit(load), "payload_id", F.lit("finish")).alias("event_id"), "run_id", "sync_type", "company_name",
                          "from_date", "to_date", F.when(f("accepted"), "success").otherwise("failed").alias("status"),
                          F.when(f("accepted"), f("rows")).otherwise(0).cast("bigint").alias("row_count"),
                          F.when(f("accepted"), f("m")).alias("marker"),
@@ -101,19 +128,16 @@ def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     _begin()
     wh = warehouse(spark, base_dir)
     loaded = wh.payloads.where(f("request_type").isin(FULL_LOAD_TYPES))
-    _append(archive_payloads(loaded), out_dir, "raw_payloads")
+    _append_new(archive_payloads(loaded), out_dir, "raw_payloads")
     verdict = (wh.payload_verdict.where(f("request_type").isin(FULL_LOAD_TYPES))
                .withColumn("reason", F.when(~f("usable"), f("status"))
                            .when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
                                                  "line_error", "bad_dates", "created_at"), out_dir, "quarantine")
-    v = wh.vouchers
-    _replace(v.drop("inventory", "ledger", "unknown"), out_dir, "vouchers")
-    for name, df in L.child_tables(v).items():
-        _replace(df, out_dir, name)
+    v = _merge_vouchers(wh, wh.accepted_records(FULL_LOAD_TYPES), out_dir)
     summary = Rp.summarize_load(spark, base_dir).select("payload_id", "saved", "latest_date")
     ev = load_events_of(
-        verdict.join(summary, "payload_id", "left"),
+        verdict.join(summary, "payload_id", "left"), "vouchers",
         F.when(f("request_type") == "vouchers_daybook", F.lit("vouchers:daybook"))
         .otherwise(F.concat(F.lit("vouchers:"), F.coalesce("voucher_type", F.lit("")), F.lit(":range"))),
         F.coalesce("saved", F.lit(0)), f("latest_date"))
@@ -125,16 +149,16 @@ def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Header-only load: archive, quarantine, headers merged with lines kept, counts per type."""
     _begin()
     wh = warehouse(spark, base_dir)
-    _append(archive_payloads(wh.payloads.where(f("request_type") == PROFILE_TYPE)), out_dir, "raw_payloads")
+    _append_new(archive_payloads(wh.payloads.where(f("request_type") == PROFILE_TYPE)), out_dir, "raw_payloads")
     verdict = (wh.payload_verdict.where(f("request_type") == PROFILE_TYPE)
                .withColumn("reason", F.when(~f("usable"), f("status")).when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
                                                  "line_error", "bad_dates", "created_at"), out_dir, "quarantine")
-    _replace(L.load_voucher_headers(spark, base_dir), out_dir, "vouchers")
+    _merge_vouchers(wh, wh.accepted_records([PROFILE_TYPE]), out_dir)
     counts = Rp.count_headers_by_type(spark, base_dir)
     _replace(counts, out_dir, "headers_by_type")
     saved = counts.groupBy("payload_id").agg(F.sum("headers").alias("saved"))
-    ev = load_events_of(verdict.join(saved, "payload_id", "left"), F.lit("voucher_headers"),
+    ev = load_events_of(verdict.join(saved, "payload_id", "left"), "headers", F.lit("voucher_headers"),
                         F.coalesce("saved", F.lit(0)), F.lit(None).cast("date"))
     _control_tables(ev, out_dir)
     return {"headers": counts.agg(F.sum("headers")).first()[0] or 0}
@@ -145,9 +169,9 @@ def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     _begin()
     wh = warehouse(spark, base_dir)
     from ledgerlake.operators.extract import MASTER_PAYLOAD_TYPES
-    _append(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), out_dir,
-            "raw_payloads")
-    _replace(L.merge_companies(spark, base_dir), out_dir, "companies")
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), out_dir,
+                "raw_payloads")
+    _replace(L.stored_companies(wh), out_dir, "companies")
     for name, df in L.merged_masters(wh).items():
         _replace(df, out_dir, name)
     _replace(L.load_voucher_types(spark, base_dir), out_dir, "voucher_types")
@@ -163,7 +187,7 @@ def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
                .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
     sync = (F.when(f("request_type").isin(R.MASTER_REQUEST_TYPES), F.lit("masters"))
             .otherwise(f("request_type")))
-    _control_tables(load_events_of(verdict, sync, f("n"), F.lit(None).cast("date")), out_dir)
+    _control_tables(load_events_of(verdict, "masters", sync, f("n"), F.lit(None).cast("date")), out_dir)
     return {"runs": runs.count()}
 
 
@@ -194,10 +218,8 @@ def run_prune_unscoped(spark: SparkSession, base_dir: str, out_dir: str, dry_run
     _begin()
     report = Rp.prune_unscoped_masters(spark, base_dir)
     if not dry_run:
-        masters = Rp.all_masters(warehouse(spark, base_dir))
-        for table in Rp.MASTER_TABLES:
-            _replace(Rp.prune_master_table(masters.where(f("master_table") == table)), out_dir,
-                     f"pruned_{table}")
+        for table, rows in Rp.stored_masters(warehouse(spark, base_dir)).items():
+            _replace(Rp.prune_master_table(rows), out_dir, f"pruned_{table}")
     return {r["master_table"]: (r["removed"], r["kept"]) for r in report.collect()}
 
 
@@ -214,22 +236,17 @@ def run_single_fetches(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     _begin()
     wh = warehouse(spark, base_dir)
     kinds = ["voucher_detail_by_guid", "voucher_detail_by_master_id"]
-    _append(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), out_dir, "raw_payloads")
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), out_dir, "raw_payloads")
     by_guid = L.fetch_voucher_by_guid(spark, base_dir).select("payload_id", "status", "guid")
     by_id = L.fetch_voucher_by_master_id(spark, base_dir).select("payload_id", "status", "guid")
     results = by_guid.unionByName(by_id)
     ok = results.where(f("status") == "ok")
-    recs = (wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"))
-    empty_target = spark.createDataFrame([], wh.legacy_upgraded.schema)
-    merged = M.apply_voucher_events(empty_target, wh.with_base_type(recs), header_only=[])
-    _replace(merged.drop("inventory", "ledger", "unknown"), out_dir, "fetched_vouchers")
-    for name, df in L.child_tables(merged).items():
-        _replace(df, out_dir, f"fetched_{name}")
+    _merge_vouchers(wh, wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"), out_dir)
     verdict = (wh.payload_verdict.where(f("request_type").isin(kinds)).drop("status", "accepted")
                .join(results, "payload_id")
                .withColumn("accepted", f("status") == "ok")
                .withColumn("reason", F.when(f("status") != "ok", f("status"))))
-    ev = load_events_of(verdict, f("request_type"), F.when(f("accepted"), F.lit(1)).otherwise(0),
+    ev = load_events_of(verdict, "single", f("request_type"), F.when(f("accepted"), F.lit(1)).otherwise(0),
                         F.lit(None).cast("date"))
     _control_tables(ev, out_dir)
     return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
@@ -240,7 +257,7 @@ def run_replays(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     _begin()
     wh = warehouse(spark, base_dir)
     files = L.replayed_payloads(spark, base_dir)
-    _append(files.select(
+    _append_new(files.select(
         (F.lit(-1) * (f("request_id") * 100 + f("step"))).alias("id"), F.lit(None).cast("bigint").alias("sync_run_id"),
         "request_type", "company_name", "request_xml", "response_xml",
         F.sha2("response_xml", 256).alias("response_sha256"), "created_at"), out_dir, "raw_payloads")
@@ -248,34 +265,46 @@ def run_replays(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     results = wh.replays.select(
         (f("request_id") * 100 + f("step")).alias("payload_id"), "request_id",
         F.concat(F.lit("replay:"), f("kind")).alias("sync_type"), "company_name", "created_at", "status", "rows")
-    verdict = (results.withColumn("run_id", f("request_id"))
+    verdict = (results.withColumn("run_id", F.xxhash64(F.lit("replay"), "request_id"))
                .withColumn("accepted", f("status") == "ok")
                .withColumn("reason", F.when(f("status") != "ok", f("status")))
                .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
-    _control_tables(load_events_of(verdict, f("sync_type"), f("rows"), F.lit(None).cast("date")), out_dir)
+    _control_tables(load_events_of(verdict, "replay", f("sync_type"), f("rows"), F.lit(None).cast("date")), out_dir)
     return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
 
 
 def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Incremental loads: window results written, checkpoint markers advanced by loaded windows."""
+    """Incremental loads: the vouchers of loaded windows merged, then the markers advanced.
+
+    Markers written by earlier runs into ``out_dir`` count beside those of
+    ``base_dir``, so the next run goes on where this one ended.
+    """
+    from ledgerlake.streaming.jobs import _exists
     _begin()
-    plan = L.load_incremental(spark, base_dir)
-    _replace(plan, out_dir, "incremental_requests")
     wh = warehouse(spark, base_dir)
+    events = wh.table("load_events")
+    if _exists(spark, _path(out_dir, "load_events")):
+        events = events.unionByName(spark.read.parquet(_path(out_dir, "load_events")), allowMissingColumns=True)
+    plan = keep(L.load_incremental(spark, base_dir, events=events))
+    _replace(plan, out_dir, "incremental_requests")
     req = (plan.where(f("status") == "loaded")
            .join(wh.table("load_requests").select(
                "request_id", F.coalesce("chunk_days", F.lit(L.DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"),
                "request_id")
            .select("request_id", "company_name", "voucher_type", "start_date", "end_date", "chunk", "newest_first"))
-    windows = L.window_loads(wh, req)
+    windows = keep(L.window_loads(wh, req))
     _replace(windows, out_dir, "incremental_windows")
+    days = L.window_days(windows.where(f("status") == "success")).select("company_name", "voucher_type", "voucher_date")
+    _merge_vouchers(wh, wh.accepted_records(["vouchers_collection_range"])
+                    .join(days.distinct(), days.columns, "left_semi"), out_dir)
     # One finish event per window: a failed window caps the marker at the day before it.
     ev_src = windows.where(f("window_no") > 0).select(
-        (F.hash("request_id", "window_no").cast("bigint")).alias("payload_id"), f("request_id").alias("run_id"),
+        F.xxhash64(F.lit(_RUN["id"]), "request_id", "window_no").alias("payload_id"),
+        F.xxhash64(F.lit(_RUN["id"]), "request_id").alias("run_id"),
         "company_name", f("window_start").alias("from_date"), f("window_end").alias("to_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"), (f("status") == "success").alias("accepted"),
         "reason", "saved", "voucher_type", "window_end")
-    ev = load_events_of(ev_src, F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
+    ev = load_events_of(ev_src, "incremental", F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
                         f("window_end"))
     _control_tables(ev, out_dir)
     return {"windows": windows.count()}

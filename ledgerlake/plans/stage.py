@@ -9,6 +9,8 @@ local executor disk and recomputed from lineage if lost.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -27,6 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def new_state_dir(spark: SparkSession, name: str) -> str:
+    """A fresh shared folder for what one job writes, such as a stream's state and checkpoint."""
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/jobs/{name}-{uuid.uuid4().hex[:12]}"
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix=f"{name}-")
+
+
 def keep(df: DataFrame, durable: bool = True, by: str | None = None) -> DataFrame:
     """Materialise ``df`` once for several consumers, in folders by column ``by`` if given.
 

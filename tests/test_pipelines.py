@@ -21,10 +21,10 @@ def test_voucher_run_writes_everything(spark, small_dir):
     assert inv == L.load_vouchers(spark, small_dir).agg({"n_inventory": "sum"}).first()[0]
     cps = PL.read_latest(spark, out, "sync_checkpoints")
     assert cps.count() > 0
-    # Appending the archive a second time keeps every row: the archive is never deduplicated.
+    # A repeated run archives no payload again.
     PL.run_voucher_load(spark, small_dir, out)
     arch = spark.read.parquet(os.path.join(out, "raw_payloads")).count()
-    assert arch == 2 * spark.read.parquet(os.path.join(small_dir, "payloads.parquet")) \
+    assert arch == spark.read.parquet(os.path.join(small_dir, "payloads.parquet")) \
         .where("request_type in ('vouchers_collection_range', 'vouchers_daybook')").count()
 
 
@@ -53,5 +53,43 @@ def test_fetch_replay_and_incremental_runs(spark, small_dir):
     assert sum(replays.values()) == L.replay_export_file(spark, small_dir).count() + \
         L.load_export_bundle(spark, small_dir).count()
     PL.run_incremental(spark, small_dir, out)
-    for name in ("fetched_vouchers", "replayed_masters", "incremental_windows", "sync_runs", "sync_checkpoints"):
+    for name in ("vouchers", "replayed_masters", "incremental_windows", "sync_runs", "sync_checkpoints"):
         assert os.path.isdir(os.path.join(out, name)), name
+
+
+def test_loads_share_one_complete_vouchers_table(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_voucher_load(spark, small_dir, out)
+    before = PL.read_latest(spark, out, "vouchers")
+    lines = PL.read_latest(spark, out, "voucher_ledger_entries").count()
+    PL.run_header_load(spark, small_dir, out)
+    after = PL.read_latest(spark, out, "vouchers")
+    assert after.columns == before.columns and "narration" in after.columns
+    assert before.join(after, "guid", "left_anti").count() == 0
+    assert PL.read_latest(spark, out, "voucher_ledger_entries").count() == lines
+    events = spark.read.parquet(os.path.join(out, "load_events"))
+    assert events.count() == events.select("event_id").distinct().count()
+
+
+def test_incremental_runs_merge_and_resume(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_incremental(spark, small_dir, out)
+    saved = PL.read_latest(spark, out, "incremental_windows").agg({"saved": "max"}).first()[0]
+    assert PL.read_latest(spark, out, "vouchers").count() >= saved
+    first = {r["request_id"]: r for r in PL.read_latest(spark, out, "incremental_requests").collect()}
+    PL.run_incremental(spark, small_dir, out)
+    for r in PL.read_latest(spark, out, "incremental_requests").collect():
+        if r["start_source"] == "marker" and first[r["request_id"]]["start_source"] == "marker":
+            assert r["start_date"] >= first[r["request_id"]]["start_date"]
+
+
+def test_written_masters_keep_their_columns(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_master_load(spark, small_dir, out)
+    assert {"email", "phone", "pincode", "country", "income_tax_number"} <= set(PL.read_latest(spark, out, "companies").columns)
+    assert {"address", "gstin", "opening_balance", "created_by"} <= set(PL.read_latest(spark, out, "ledgers").columns)
+    report = PL.run_prune_unscoped(spark, small_dir, out)
+    for table, (_, kept) in report.items():
+        pruned = PL.read_latest(spark, out, f"pruned_{table}")
+        assert pruned.count() == kept and pruned.where("company_name = ''").count() == 0
+        assert set(PL.read_latest(spark, out, table).columns) <= set(pruned.columns)
