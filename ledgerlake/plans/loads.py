@@ -163,13 +163,15 @@ def _latest_profile_payload(wh) -> DataFrame:
     return latest(st, ["company_name"], ["created_at", "payload_id"], ["payload_id", "usable", "status"])
 
 
+def latest_header_records(wh) -> DataFrame:
+    """Named header records of each company's newest header-only payload, where that is usable."""
+    chosen = _latest_profile_payload(wh).where("usable").select("company_name", "payload_id")
+    return wh.voucher_records.join(chosen, ["company_name", "payload_id"], "left_semi").where(f("guid") != "")
+
+
 def headers_from_latest_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each company's headers re-read from its newest header-only range payload."""
-    wh = _wh(spark, base_dir)
-    chosen = _latest_profile_payload(wh).where("usable").select("company_name", "payload_id")
-    recs = (wh.voucher_records.join(chosen, ["company_name", "payload_id"], "left_semi")
-            .where(f("guid") != ""))
-    won = latest(recs, ["company_name", "guid"], ["voucher_pos"],
+    won = latest(latest_header_records(_wh(spark, base_dir)), ["company_name", "guid"], ["voucher_pos"],
                  ["payload_id", "voucher_type_name", "voucher_date", "voucher_number", "party_name", "master_id"])
     return won.select("company_name", "payload_id", "guid", "voucher_type_name", "voucher_date",
                       "voucher_number", "party_name", "master_id")
@@ -311,10 +313,8 @@ def lookup_by_master_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def backfill_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines filled into header-only vouchers from reconciled batches and single-id fetches."""
-    wh = _wh(spark, base_dir)
-    wl = find_missing_detail(spark, base_dir).select("guid", "company_name", "master_id")
+def backfill_records(wh, worklist: DataFrame) -> DataFrame:
+    """Full records of the worklist's vouchers, from reconciled batches and single-id fetches."""
     acc_batches = reconcile(wh).where("accepted").select("payload_id")
     acc_single = (_single_fetch(wh, _by_master_id(wh), "master_id", ~f("requested").rlike("^[0-9]+$"))
                   .where(f("status") == "ok").select("payload_id", "requested"))
@@ -322,8 +322,13 @@ def backfill_details(spark: SparkSession, base_dir: str) -> DataFrame:
     from_batches = recs.join(acc_batches, "payload_id", "left_semi")
     from_single = (recs.join(acc_single, "payload_id")
                    .where(R.trim_ws("master_id") == f("requested")).drop("requested"))
-    src = from_batches.unionByName(from_single).join(wl.select("guid"), "guid", "left_semi")
-    won = latest(src, ["guid"], ["created_at", "payload_id", "voucher_pos"], ["inventory", "ledger", "unknown"])
+    return from_batches.unionByName(from_single).join(worklist.select("guid"), "guid", "left_semi")
+
+
+def backfill_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines filled into header-only vouchers from reconciled batches and single-id fetches."""
+    wl = find_missing_detail(spark, base_dir).select("guid", "company_name", "master_id")
+    won = latest(backfill_records(_wh(spark, base_dir), wl), ["guid"], ["created_at", "payload_id", "voucher_pos"], ["inventory", "ledger", "unknown"])
     out = wl.join(won, "guid", "left")
     n_led = F.coalesce(F.size("ledger"), F.lit(0)).cast("bigint")
     n_inv = F.coalesce(F.size("inventory"), F.lit(0)).cast("bigint")
@@ -406,15 +411,19 @@ def window_loads(wh, req: DataFrame) -> DataFrame:
                       "reason")
 
 
-def backfill_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each load request loaded window by window; failed windows save nothing."""
-    wh = _wh(spark, base_dir)
+def requested_windows(wh) -> DataFrame:
+    """The windows of all load requests that name a company and a voucher type, with their outcomes."""
     req = (_company_requests(wh).where(f("voucher_type").isNotNull())
            .select("request_id", "company_name", "voucher_type", f("from_date").alias("start_date"),
                    f("to_date").alias("end_date"),
                    F.coalesce("chunk_days", F.lit(DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"))
-    return window_loads(wh, req).select("request_id", "window_no", "window_start", "window_end", "status",
-                                        "saved", "reason")
+    return window_loads(wh, req)
+
+
+def backfill_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each load request loaded window by window; failed windows save nothing."""
+    return requested_windows(_wh(spark, base_dir)).select("request_id", "window_no", "window_start", "window_end",
+                                                          "status", "saved", "reason")
 
 
 def fiscal_years(wh) -> DataFrame:

@@ -194,6 +194,8 @@ def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
 def run_detail_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Second phase of headers-first loading: fill lines from reconciled batches."""
     _begin()
+    wh = warehouse(spark, base_dir)
+    _merge_vouchers(wh, L.backfill_records(wh, L.find_missing_detail(spark, base_dir)), out_dir)
     filled = L.backfill_details(spark, base_dir)
     _replace(filled, out_dir, "backfilled_vouchers")
     _replace(L.reconcile_detail_batches(spark, base_dir), out_dir, "detail_batch_reconciliation")
@@ -292,8 +294,34 @@ def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
                "request_id", F.coalesce("chunk_days", F.lit(L.DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"),
                "request_id")
            .select("request_id", "company_name", "voucher_type", "start_date", "end_date", "chunk", "newest_first"))
-    windows = keep(L.window_loads(wh, req))
-    _replace(windows, out_dir, "incremental_windows")
+    return {"windows": _load_windows(wh, L.window_loads(wh, req), "incremental", out_dir)}
+
+
+def run_window_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Every load request loaded window by window: vouchers merged, then the markers advanced."""
+    _begin()
+    wh = warehouse(spark, base_dir)
+    return {"windows": _load_windows(wh, L.requested_windows(wh), "backfill", out_dir)}
+
+
+def run_latest_headers(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Headers of each company's newest header-only payload merged into vouchers, lines kept, and logged."""
+    _begin()
+    wh = warehouse(spark, base_dir)
+    records = keep(L.latest_header_records(wh))
+    _merge_vouchers(wh, records, out_dir)
+    saved = records.groupBy("payload_id").agg(F.count_distinct("guid").alias("saved"))
+    events = load_events_of(wh.payload_verdict.join(saved, "payload_id").withColumn("accepted", F.lit(True))
+                            .withColumn("reason", F.lit(None).cast("string")),
+                            "latest headers", F.lit("voucher_headers"), f("saved"), F.lit(None).cast("date"))
+    _control_tables(events, out_dir)
+    return {"payloads": saved.count()}
+
+
+def _load_windows(wh, outcomes: DataFrame, load: str, out_dir: str) -> int:
+    """Merge the vouchers of the successful windows, then log every window and advance the markers."""
+    windows = keep(outcomes)
+    _replace(windows, out_dir, f"{load}_windows")
     days = L.window_days(windows.where(f("status") == "success")).select("company_name", "voucher_type", "voucher_date")
     _merge_vouchers(wh, wh.accepted_records(["vouchers_collection_range"])
                     .join(days.distinct(), days.columns, "left_semi"), out_dir)
@@ -304,7 +332,7 @@ def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
         "company_name", f("window_start").alias("from_date"), f("window_end").alias("to_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"), (f("status") == "success").alias("accepted"),
         "reason", "saved", "voucher_type", "window_end")
-    ev = load_events_of(ev_src, "incremental", F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
+    ev = load_events_of(ev_src, load, F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
                         f("window_end"))
     _control_tables(ev, out_dir)
-    return {"windows": windows.count()}
+    return windows.count()

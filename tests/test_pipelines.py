@@ -93,3 +93,17 @@ def test_written_masters_keep_their_columns(spark, small_dir):
         pruned = PL.read_latest(spark, out, f"pruned_{table}")
         assert pruned.count() == kept and pruned.where("company_name = ''").count() == 0
         assert set(PL.read_latest(spark, out, table).columns) <= set(pruned.columns)
+
+
+def test_backfills_store_what_they_load(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_latest_headers(spark, small_dir, out)
+    headers = PL.read_latest(spark, out, "vouchers")
+    assert headers.count() == L.headers_from_latest_payload(spark, small_dir).select("guid").distinct().count()
+    PL.run_detail_backfill(spark, small_dir, out)
+    vouchers = PL.read_latest(spark, out, "vouchers")
+    filled = L.backfill_details(spark, small_dir).where("filled").select("guid")
+    assert filled.join(vouchers.where("n_ledger + n_inventory + n_unknown > 0"), "guid", "left_anti").count() == 0
+    PL.run_window_backfill(spark, small_dir, out)
+    assert headers.join(PL.read_latest(spark, out, "vouchers"), "guid", "left_anti").count() == 0
+    assert PL.read_latest(spark, out, "backfill_windows").count() == L.backfill_by_window(spark, small_dir).count()
