@@ -39,7 +39,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def good_line(line: Column, least_words: int = 8, most_marks: float = 0.12, most_separators: int = 2) -> Column:
     """Whether a line reads as prose: finished or long enough, few marks, no menu, no boilerplate phrase."""
-    finished = F.substring(line, -12, 12).rlike(LINE_END) | line.rlike(rf"({WORD}+{SPACE}){{{least_words}}}")
+    finished = F.substring(line, -12, 12).rlike(LINE_END) | line.rlike(rf"^(?:{SPACE})?(?:{WORD}++{SPACE}){{{least_words}}}")
     few_marks = _let(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""), lambda marks: (
         (F.length(marks) <= F.greatest(F.lit(2), F.length(line) * most_marks))
         & (F.regexp_count(marks, F.lit(SEPARATOR)) <= most_separators)))
