@@ -40,27 +40,30 @@ def _empty(dtype: T.DataType):
     return F.array().cast(dtype)
 
 
-def apply_voucher_events(target: DataFrame, events: DataFrame, header_only: list[str] | None = None) -> DataFrame:
+def apply_voucher_events(target: DataFrame, events: DataFrame, header_only: list[str] | None = None,
+                         header: list[str] = HEADER_FIELDS) -> DataFrame:
     """Apply voucher records to the upgraded target, latest first per GUID.
 
     Every event overwrites the header (company included).  Events whose
     request_type is in ``header_only`` keep the lines; the others replace all
     three child lists, even with empty ones.  Target rows without events stay
     as they are, with no lines.  ``events`` must carry base_voucher_type.
+    Of records received at the same time, those of replayed files come last.
+    ``header`` names the fields that move with the header.
     """
     header_only = [PROFILE_TYPE] if header_only is None else header_only
-    seq = F.struct("created_at", "payload_id", "voucher_pos")
+    seq = F.struct("created_at", f("request_type").startswith("replay:").alias("replayed"), "payload_id", "voucher_pos")
     full = ~f("request_type").isin(header_only) if header_only else F.lit(True)
     batch = events.groupBy("guid").agg(
-        F.max_by(F.struct(*HEADER_FIELDS), seq).alias("h"),
+        F.max_by(F.struct(*header), seq).alias("h"),
         F.max_by(F.struct(*LINE_FIELDS), F.when(full, seq)).alias("l"),
     )
     line_types = {c: events.schema[c].dataType for c in LINE_FIELDS}
     tgt = (target.groupBy("guid")
-           .agg(F.max_by(F.struct(*HEADER_FIELDS), F.struct("last_synced_at", "id")).alias("t")))
+           .agg(F.max_by(F.struct(*header), F.struct("last_synced_at", "id")).alias("t")))
     joined = tgt.join(batch, "guid", "full_outer")
     in_batch = f("h").isNotNull()
-    cols = [F.when(in_batch, f(f"h.{c}")).otherwise(f(f"t.{c}")).alias(c) for c in HEADER_FIELDS]
+    cols = [F.when(in_batch, f(f"h.{c}")).otherwise(f(f"t.{c}")).alias(c) for c in header]
     cols += [F.coalesce(f(f"l.{c}"), _empty(t)).alias(c) for c, t in line_types.items()]
     out = joined.select("guid", *cols, F.when(in_batch, "batch").otherwise("target").alias("origin"))
     return out.select("*", F.size("inventory").cast("bigint").alias("n_inventory"),

@@ -17,7 +17,7 @@ from ledgerlake.operators import merge as M
 from ledgerlake.operators.hierarchy import attach_base_type
 from ledgerlake.operators.ranking import rank_within
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, fiscal_columns, select_company_family
-from ledgerlake.plans.stage import new_state_dir
+from ledgerlake.plans.stage import keep
 from ledgerlake.plans.warehouse import PROFILE_TYPE, latest, warehouse
 
 f = F.col
@@ -51,13 +51,17 @@ def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_companies(_wh(spark, base_dir), ["formal_name", "currency_code", "state_name", "gstn"])
 
 
-def merged_masters(wh) -> dict:
-    """The seven master tables of load_masters with all their columns, merged per (company, name)."""
+def merged_masters(wh, rows_of=None) -> dict:
+    """The seven master tables of load_masters with all their columns, merged per (company, name).
+
+    ``rows_of`` gives the records of one kind; by default those of ``Warehouse.master_rows``.
+    """
+    rows_of = rows_of or wh.master_rows
     out = {}
     for table in ("groups", "ledgers", "stock_groups", "units", "godowns", "cost_centres"):
-        rows = wh.master_rows(table)
+        rows = rows_of(table)
         out[table] = M.merge_masters(rows, [c for c in rows.columns if c not in {*X.MASTER_KEY_COLUMNS, "created_at"}])
-    out["stock_items"] = M.merge_stock_balances(wh.master_rows("stock_items"), wh.master_rows("stock_balances"))
+    out["stock_items"] = M.merge_stock_balances(rows_of("stock_items"), rows_of("stock_balances"))
     return out
 
 
@@ -112,16 +116,63 @@ def resolve_base_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- vouchers
 
-def load_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full vouchers from accepted range and day-book responses, newest record per GUID."""
-    v = _wh(spark, base_dir).vouchers
-    return v.select(
+def voucher_summary(vouchers: DataFrame, *more: str) -> DataFrame:
+    """Headers of nested vouchers with the number of their lines, and the columns ``more``."""
+    return vouchers.select(
         "guid", "company_name", "voucher_type_name", "base_voucher_type", "voucher_date", "voucher_number",
         "party_name", "narration", "party_gstin", "place_of_supply", "remote_id", "voucher_key", "master_id",
         "is_cancelled", "is_optional",
         F.size("inventory").cast("bigint").alias("n_inventory"),
         F.size("ledger").cast("bigint").alias("n_ledger"),
-        F.size("unknown").cast("bigint").alias("n_unknown"))
+        F.size("unknown").cast("bigint").alias("n_unknown"), *more)
+
+
+def load_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full vouchers from accepted range and day-book responses, newest record per GUID."""
+    return voucher_summary(_wh(spark, base_dir).vouchers)
+
+
+def replay_day_book_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded vouchers with those of replayed day-book files merged in, whole and with their lines."""
+    wh = _wh(spark, base_dir)
+    fields = [*M.HEADER_FIELDS, *M.LINE_FIELDS]
+    replayed = latest(wh.replayed_vouchers, ["guid"], ["created_at", "payload_id", "voucher_pos"],
+                      [*fields, "payload_id"]).withColumnRenamed("payload_id", "request_id")
+    loaded = (wh.vouchers.select("guid", *fields).join(replayed.select("guid"), "guid", "left_anti")
+              .withColumn("request_id", F.lit(None).cast("bigint")))
+    return voucher_summary(loaded.unionByName(replayed), "request_id")
+
+
+def received_vouchers(wh) -> DataFrame:
+    """Every record that may change the vouchers table: accepted payloads and replayed files.
+
+    Detail batches count only when they reconcile, single fetches only with
+    the one record they asked for.
+    """
+    recs = wh.accepted_records().where(f("guid") != "")
+    batch, single = "voucher_detail_batch_by_master_id", ["voucher_detail_by_guid", "voucher_detail_by_master_id"]
+    whole = recs.where(~f("request_type").isin(batch, *single))
+    batches = (recs.where(f("request_type") == batch)
+               .join(reconcile(wh).where("accepted").select("payload_id"), "payload_id", "left_semi"))
+    found = (_fetched_by_guid(wh).select("payload_id", "matched_pos")
+             .unionByName(_fetched_by_master_id(wh).select("payload_id", "matched_pos"))
+             .select("payload_id", f("matched_pos").alias("voucher_pos")))
+    singles = recs.where(f("request_type").isin(single)).join(found, ["payload_id", "voucher_pos"], "left_semi")
+    return wh.with_base_type(whole.unionByName(batches).unionByName(singles)).unionByName(wh.replayed_vouchers)
+
+
+def rebuilt_vouchers(wh) -> DataFrame:
+    """One row per GUID, lines included, from the old table and everything received since, in time order."""
+    source = (F.when(f("request_type") == PROFILE_TYPE, "headers")
+              .when(f("request_type").startswith("replay:"), "replay").otherwise("full"))
+    return M.apply_voucher_events(wh.legacy_upgraded.withColumn("source", F.lit("legacy")),
+                                  received_vouchers(wh).withColumn("source", source),
+                                  header=[*M.HEADER_FIELDS, "source"])
+
+
+def rebuild_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vouchers table rebuilt from everything ever received, with the kind of load that set each header."""
+    return voucher_summary(rebuilt_vouchers(_wh(spark, base_dir)), "source")
 
 
 def validate_date_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,12 +250,12 @@ _by_master_id = _requested("voucher_detail_by_master_id",
 
 def _single_fetch(wh, st, match_col: str, extra_status=None):
     """Status and line counts of single-voucher fetches; 'ok' needs exactly one match."""
-    recs = wh.voucher_records.select("payload_id", "guid", "master_id", "inventory", "ledger", "unknown")
+    recs = wh.voucher_records.select("payload_id", "voucher_pos", "guid", "master_id", "inventory", "ledger", "unknown")
     matched = (st.select("payload_id", "requested").join(recs, "payload_id")
                .where(F.coalesce(R.trim_ws(match_col), F.lit("")) == f("requested"))
                .groupBy("payload_id").agg(
                    F.count(F.lit(1)).alias("n"),
-                   F.first(F.struct("guid", F.size("inventory").alias("n_inventory"),
+                   F.first(F.struct("guid", "voucher_pos", F.size("inventory").alias("n_inventory"),
                                     F.size("ledger").alias("n_ledger"),
                                     F.size("unknown").alias("n_unknown"))).alias("m")))
     out = st.join(matched, "payload_id", "left")
@@ -217,21 +268,28 @@ def _single_fetch(wh, st, match_col: str, extra_status=None):
     ok = f("status") == "ok"
     return out.select("*", *[F.when(ok, f(f"m.{c}")).cast("bigint").alias(c)
                              for c in ["n_inventory", "n_ledger", "n_unknown"]],
-                      F.when(ok, f("m.guid")).alias("matched_guid"))
+                      F.when(ok, f("m.guid")).alias("matched_guid"),
+                      F.when(ok, f("m.voucher_pos")).alias("matched_pos"))
+
+
+def _fetched_by_guid(wh) -> DataFrame:
+    return _single_fetch(wh, _by_guid(wh), "guid")
+
+
+def _fetched_by_master_id(wh) -> DataFrame:
+    return _single_fetch(wh, _by_master_id(wh), "master_id", ~f("requested").rlike("^[0-9]+$"))
 
 
 def fetch_voucher_by_guid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single-voucher responses fetched by GUID, accepted only on exactly one match."""
-    wh = _wh(spark, base_dir)
-    out = _single_fetch(wh, _by_guid(wh), "guid")
+    out = _fetched_by_guid(_wh(spark, base_dir))
     return out.select("payload_id", "company_name", f("requested").alias("guid"), "status",
                       "n_inventory", "n_ledger", "n_unknown")
 
 
 def fetch_voucher_by_master_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single-voucher responses fetched by master id, accepted only on exactly one match."""
-    wh = _wh(spark, base_dir)
-    out = _single_fetch(wh, _by_master_id(wh), "master_id", ~f("requested").rlike("^[0-9]+$"))
+    out = _fetched_by_master_id(_wh(spark, base_dir))
     return out.select("payload_id", "company_name", f("requested").alias("master_id"),
                       f("matched_guid").alias("guid"), "status", "n_inventory", "n_ledger", "n_unknown")
 
@@ -316,8 +374,7 @@ def lookup_by_master_id(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_records(wh, worklist: DataFrame) -> DataFrame:
     """Full records of the worklist's vouchers, from reconciled batches and single-id fetches."""
     acc_batches = reconcile(wh).where("accepted").select("payload_id")
-    acc_single = (_single_fetch(wh, _by_master_id(wh), "master_id", ~f("requested").rlike("^[0-9]+$"))
-                  .where(f("status") == "ok").select("payload_id", "requested"))
+    acc_single = (_fetched_by_master_id(wh).where(f("status") == "ok").select("payload_id", "requested"))
     recs = wh.voucher_records.where(f("guid") != "")
     from_batches = recs.join(acc_batches, "payload_id", "left_semi")
     from_single = (recs.join(acc_single, "payload_id")
@@ -556,6 +613,7 @@ def profiled_windows(wh, req: DataFrame) -> DataFrame:
 
 
 def family_totals(windows: DataFrame) -> DataFrame:
+    """Per (request_id, company_name, family): windows, successes, failures, saved."""
     return (windows.groupBy("request_id", "company_name", f("voucher_type").alias("family"), "rank").agg(
         F.count_if(f("window_no") > 0).cast("bigint").alias("windows"),
         F.count_if(f("status") == "success").cast("bigint").alias("succeeded"),
@@ -563,19 +621,19 @@ def family_totals(windows: DataFrame) -> DataFrame:
         F.sum("saved").cast("bigint").alias("saved")))
 
 
-def profiled_loads(wh, req: DataFrame) -> DataFrame:
-    """Per (request_id, company_name, family): windows, successes, failures, saved."""
-    return family_totals(profiled_windows(wh, req))
+def ranges_to_profile(wh) -> DataFrame:
+    """Load requests for all families of one company over a range with both dates."""
+    return (_company_requests(wh).where(f("voucher_type").isNull() & f("from_date").isNotNull()
+                                       & f("to_date").isNotNull())
+           .select("request_id", "company_name", f("from_date").alias("start_date"), f("to_date").alias("end_date"),
+                   F.coalesce("chunk_days", F.lit(DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"))
 
 
 def load_profiled_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile each requested range, then load only the families that occur."""
     wh = _wh(spark, base_dir)
-    req = (_company_requests(wh).where(f("voucher_type").isNull() & f("from_date").isNotNull()
-                                       & f("to_date").isNotNull())
-           .select("request_id", "company_name", f("from_date").alias("start_date"), f("to_date").alias("end_date"),
-                   F.coalesce("chunk_days", F.lit(DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"))
-    return profiled_loads(wh, req).select("request_id", "family", "rank", "windows", "succeeded", "saved")
+    return family_totals(profiled_windows(wh, ranges_to_profile(wh))).select(
+        "request_id", "family", "rank", "windows", "succeeded", "saved")
 
 
 def select_company_family_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -584,9 +642,8 @@ def select_company_family_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return select_company_family(wh.table("load_requests"), fiscal_years(wh), AS_OF)
 
 
-def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fiscal-year member of each selected family, loaded over its own year."""
-    wh = _wh(spark, base_dir)
+def family_members(wh) -> DataFrame:
+    """The companies each request's selector means, numbered in year order, with their fiscal range."""
     lr = wh.table("load_requests")
     sel = select_company_family(lr, fiscal_years(wh), AS_OF)
     fy = fiscal_years(wh).select("company_name", "has_suffix", "start_year", "fy_start", "load_end")
@@ -595,10 +652,20 @@ def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
                            "newest_first"), "request_id"))
     w = Window.partitionBy("request_id").orderBy(f("start_year").asc_nulls_last(), "company_name")
     mem = mem.withColumn("member_no", F.when(f("company_name").isNotNull(), F.row_number().over(w)).cast("int"))
-    todo = mem.where(f("has_suffix")).select("request_id", "company_name", f("fy_start").alias("start_date"),
-                                             f("load_end").alias("end_date"), "chunk", "newest_first")
-    from ledgerlake.plans.stage import keep
-    windows = keep(profiled_windows(wh, todo))
+    return mem
+
+
+def member_years(members: DataFrame) -> DataFrame:
+    """One load range per fiscal-year company."""
+    return members.where(f("has_suffix")).select("request_id", "company_name", f("fy_start").alias("start_date"),
+                                                 f("load_end").alias("end_date"), "chunk", "newest_first")
+
+
+def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fiscal-year member of each selected family, loaded over its own year."""
+    wh = _wh(spark, base_dir)
+    mem = family_members(wh)
+    windows = keep(profiled_windows(wh, member_years(mem)))
     loads = family_totals(windows)
     per = loads.groupBy("request_id", "company_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("families"), F.sum("saved").cast("bigint").alias("saved"),
@@ -608,9 +675,8 @@ def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = (wh.accepted_records(["vouchers_collection_range"]).where(f("guid") != "")
             .select("company_name", "voucher_type", "voucher_date", "guid", "created_at", "payload_id"))
     saved = (windows.where(f("status") == "success")
-             .join(recs, ["company_name", "voucher_type"])
-             .where(f("voucher_date").between(f("window_start"), f("window_end")))
-             .join(fy.select("company_name", "start_year"), "company_name"))
+             .transform(window_days).join(recs, ["company_name", "voucher_type", "voucher_date"])
+             .join(fiscal_years(wh).select("company_name", "start_year"), "company_name"))
     owner = (saved.groupBy("request_id", "guid")
              .agg(F.max_by("company_name", F.struct("start_year", "created_at", "payload_id")).alias("company_name"))
              .groupBy("request_id", "company_name").agg(F.count(F.lit(1)).cast("bigint").alias("owned")))
@@ -637,7 +703,7 @@ def merge_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.merge_run_log(_wh(spark, base_dir).table("load_events"))
 
 
-# ---------------------------------------------------------------- replays and publishing
+# ---------------------------------------------------------------- replays and child tables
 
 def replay_export_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single saved export files replayed by kind: one status and record count per request."""
@@ -680,45 +746,3 @@ def child_tables(nested: DataFrame) -> dict:
             "guid", (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"),
             f("u.xml").alias("section_xml")),
     }
-
-
-def published_tables(spark: SparkSession, base_dir: str) -> dict:
-    """The relational layout: name -> DataFrame, child tables flattened from vouchers."""
-    from ledgerlake.sources.payloads import archive_payloads
-    wh = _wh(spark, base_dir)
-    tables = {"companies": stored_companies(wh)}
-    for name, df in merged_masters(wh).items():
-        tables[name] = df
-    tables["voucher_types"] = load_voucher_types(spark, base_dir)
-    store = wh.voucher_store
-    tables["vouchers"] = store.drop("inventory", "ledger", "unknown")
-    tables.update(child_tables(store))
-    tables["raw_payloads"] = archive_payloads(wh.payloads)
-    tables["sync_runs"] = merge_run_log(spark, base_dir)
-    tables["sync_checkpoints"] = merge_checkpoints(spark, base_dir)
-    return tables
-
-
-def write_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish every table into a new folder of the shared storage; one row per table with its path and row count."""
-    out_dir = new_state_dir(spark, "published")
-    publish_tables(spark, base_dir, out_dir)
-    written = [(name, f"{out_dir}/{name}") for name in published_tables(spark, base_dir)]
-    rows = [(name, path, df.count(), ",".join(df.columns)) for name, path in written
-            for df in [spark.read.parquet(path)]]
-    return spark.createDataFrame(rows, "table_name string, path string, row_count bigint, columns string")
-
-
-def publish_tables(spark: SparkSession, base_dir: str, out_dir: str, jdbc_url: str | None = None) -> None:
-    """Write every published table as Parquet under ``out_dir``, or to a JDBC database.
-
-    Each table goes to its own new directory (or new database table); an
-    existing one is an error, so nothing published earlier is overwritten.
-    Vouchers and their child tables come from the same voucher store and are
-    written in the same run.
-    """
-    for name, df in published_tables(spark, base_dir).items():
-        if jdbc_url:
-            df.write.mode("errorifexists").jdbc(jdbc_url, name)
-        else:
-            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")

@@ -27,69 +27,74 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import rules as R
 from ledgerlake.operators import merge as M
 from ledgerlake.plans import extraction as E
+from ledgerlake.plans import history as H
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import reports as Rp
 from ledgerlake.plans.stage import keep
-from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, warehouse
+from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, REPLAYED_VOUCHERS, warehouse
 from ledgerlake.sources.payloads import archive_payloads
 
 f = F.col
 
 
-def _path(out_dir: str, name: str) -> str:
-    return f"{out_dir.rstrip('/')}/{name}"
+class Run:
+    """One load run: the folder it writes to and the id that names its table versions."""
 
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+        self.id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
-def _append(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("append").parquet(_path(out_dir, name))
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
 
-def _run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+def _append(df: DataFrame, run: Run, name: str) -> None:
+    df.write.mode("append").parquet(run.path(name))
 
 
-_RUN = {"id": None}
-
-
-def _append_new(df: DataFrame, out_dir: str, name: str, key: str = "id") -> None:
+def _append_new(df: DataFrame, run: Run, name: str, key: str = "id") -> None:
     """Append the rows whose key the table lacks, so that a repeated run adds nothing."""
     from ledgerlake.streaming.jobs import _exists
-    if _exists(df.sparkSession, _path(out_dir, name)):
-        held = df.sparkSession.read.parquet(_path(out_dir, name)).select(f(key).alias("_held"))
+    if _exists(df.sparkSession, run.path(name)):
+        held = df.sparkSession.read.parquet(run.path(name)).select(f(key).alias("_held"))
         df = df.join(held, f(key) == f("_held"), "left_anti")
-    _append(df, out_dir, name)
+    _append(df, run, name)
 
 
-def _merge_vouchers(wh, records: DataFrame, out_dir: str) -> DataFrame:
+def _merge_vouchers(wh, records: DataFrame, run: Run) -> DataFrame:
     """Merge voucher records into the one vouchers table and its child tables.
 
     The table is always the merge of every record accepted by any load so
     far: header-only records keep the lines, others replace them.
     """
-    _append(records.select("payload_id", "guid").where(f("guid") != "").distinct(), out_dir, "merged_records")
-    merged = wh.spark.read.parquet(_path(out_dir, "merged_records")).distinct()
-    events = wh.with_base_type(wh.voucher_records.join(merged, ["payload_id", "guid"], "left_semi"))
+    record = ["request_type", "payload_id", "guid"]
+    _append(records.select(*record).where(f("guid") != "").distinct(), run, "merged_records")
+    merged = wh.spark.read.parquet(run.path("merged_records")).distinct()
+    events = wh.with_base_type(wh.voucher_records.join(merged, record, "left_semi"))
+    if not merged.where(f("request_type") == REPLAYED_VOUCHERS).isEmpty():
+        events = events.unionByName(wh.replayed_vouchers.join(merged, record, "left_semi"))
     store = keep(M.apply_voucher_events(wh.spark.createDataFrame([], wh.legacy_upgraded.schema), events))
-    _replace(store.drop("inventory", "ledger", "unknown", "origin"), out_dir, "vouchers")
-    for name, df in L.child_tables(store).items():
-        _replace(df, out_dir, name)
+    _write_store(store, run)
     return store
 
 
-def _replace(df: DataFrame, out_dir: str, name: str) -> None:
+def _write_store(store: DataFrame, run: Run) -> None:
+    """Write nested vouchers as the vouchers table and its three child tables."""
+    _replace(store.drop("inventory", "ledger", "unknown", "origin"), run, "vouchers")
+    for name, df in L.child_tables(store).items():
+        _replace(df, run, name)
+
+
+def _replace(df: DataFrame, run: Run, name: str) -> None:
     """Write a table version into a new run directory; earlier runs stay."""
-    df.write.mode("errorifexists").parquet(f"{_path(out_dir, name)}/run={_RUN['id']}")
+    df.write.mode("errorifexists").parquet(f"{run.path(name)}/run={run.id}")
 
 
 def read_latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The newest completed run of a table written by these runs."""
     from ledgerlake.streaming.jobs import committed_children
-    runs = committed_children(spark, _path(out_dir, name), "run=")
-    return spark.read.parquet(f"{_path(out_dir, name)}/{runs[-1]}")
-
-
-def _begin() -> None:
-    _RUN["id"] = _run_id()
+    runs = committed_children(spark, f"{out_dir.rstrip('/')}/{name}", "run=")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}/{runs[-1]}")
 
 
 def load_events_of(verdicts: DataFrame, load: str, sync_type, rows, marker) -> DataFrame:
@@ -116,65 +121,65 @@ def load_events_of(verdicts: DataFrame, load: str, sync_type, rows, marker) -> D
     return start.unionByName(finish)
 
 
-def _control_tables(events: DataFrame, out_dir: str) -> None:
-    _append(events, out_dir, "load_events")
-    all_events = M.dedupe_events(events.sparkSession.read.parquet(_path(out_dir, "load_events")))
-    _replace(M.merge_run_log(all_events), out_dir, "sync_runs")
-    _replace(M.merge_checkpoints(all_events), out_dir, "sync_checkpoints")
+def _control_tables(events: DataFrame, run: Run) -> None:
+    _append(events, run, "load_events")
+    all_events = M.dedupe_events(events.sparkSession.read.parquet(run.path("load_events")))
+    _replace(M.merge_run_log(all_events), run, "sync_runs")
+    _replace(M.merge_checkpoints(all_events), run, "sync_checkpoints")
 
 
 def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Full voucher load: archive first, quarantine, vouchers with child tables, control tables."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     loaded = wh.payloads.where(f("request_type").isin(FULL_LOAD_TYPES))
-    _append_new(archive_payloads(loaded), out_dir, "raw_payloads")
+    _append_new(archive_payloads(loaded), run, "raw_payloads")
     verdict = (wh.payload_verdict.where(f("request_type").isin(FULL_LOAD_TYPES))
                .withColumn("reason", F.when(~f("usable"), f("status"))
                            .when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
-                                                 "line_error", "bad_dates", "created_at"), out_dir, "quarantine")
-    v = _merge_vouchers(wh, wh.accepted_records(FULL_LOAD_TYPES), out_dir)
+                                                 "line_error", "bad_dates", "created_at"), run, "quarantine")
+    v = _merge_vouchers(wh, wh.accepted_records(FULL_LOAD_TYPES), run)
     summary = Rp.summarize_load(spark, base_dir).select("payload_id", "saved", "latest_date")
     ev = load_events_of(
         verdict.join(summary, "payload_id", "left"), "vouchers",
         F.when(f("request_type") == "vouchers_daybook", F.lit("vouchers:daybook"))
         .otherwise(F.concat(F.lit("vouchers:"), F.coalesce("voucher_type", F.lit("")), F.lit(":range"))),
         F.coalesce("saved", F.lit(0)), f("latest_date"))
-    _control_tables(ev, out_dir)
+    _control_tables(ev, run)
     return {"vouchers": v.count(), "quarantined": verdict.where(~f("accepted")).count()}
 
 
 def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Header-only load: archive, quarantine, headers merged with lines kept, counts per type."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    _append_new(archive_payloads(wh.payloads.where(f("request_type") == PROFILE_TYPE)), out_dir, "raw_payloads")
+    _append_new(archive_payloads(wh.payloads.where(f("request_type") == PROFILE_TYPE)), run, "raw_payloads")
     verdict = (wh.payload_verdict.where(f("request_type") == PROFILE_TYPE)
                .withColumn("reason", F.when(~f("usable"), f("status")).when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
-                                                 "line_error", "bad_dates", "created_at"), out_dir, "quarantine")
-    _merge_vouchers(wh, wh.accepted_records([PROFILE_TYPE]), out_dir)
+                                                 "line_error", "bad_dates", "created_at"), run, "quarantine")
+    _merge_vouchers(wh, wh.accepted_records([PROFILE_TYPE]), run)
     counts = Rp.count_headers_by_type(spark, base_dir)
-    _replace(counts, out_dir, "headers_by_type")
+    _replace(counts, run, "headers_by_type")
     saved = counts.groupBy("payload_id").agg(F.sum("headers").alias("saved"))
     ev = load_events_of(verdict.join(saved, "payload_id", "left"), "headers", F.lit("voucher_headers"),
                         F.coalesce("saved", F.lit(0)), F.lit(None).cast("date"))
-    _control_tables(ev, out_dir)
+    _control_tables(ev, run)
     return {"headers": counts.agg(F.sum("headers")).first()[0] or 0}
 
 
 def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Companies, the seven master tables and voucher types, with their control tables."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     from ledgerlake.operators.extract import MASTER_PAYLOAD_TYPES
-    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), out_dir,
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), run,
                 "raw_payloads")
-    _replace(L.stored_companies(wh), out_dir, "companies")
+    _replace(L.stored_companies(wh), run, "companies")
     for name, df in L.merged_masters(wh).items():
-        _replace(df, out_dir, name)
-    _replace(L.load_voucher_types(spark, base_dir), out_dir, "voucher_types")
+        _replace(df, run, name)
+    _replace(L.load_voucher_types(spark, base_dir), run, "voucher_types")
     st = wh.master_shred.select("payload_id", "run_id", "request_type", "company_name", "created_at", "status",
                                 F.size(F.filter("records", lambda r: R.first_nonblank(r["a_NAME"], r["f_NAME"]) != ""))
                                 .alias("n"))
@@ -187,91 +192,99 @@ def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
                .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
     sync = (F.when(f("request_type").isin(R.MASTER_REQUEST_TYPES), F.lit("masters"))
             .otherwise(f("request_type")))
-    _control_tables(load_events_of(verdict, "masters", sync, f("n"), F.lit(None).cast("date")), out_dir)
+    _control_tables(load_events_of(verdict, "masters", sync, f("n"), F.lit(None).cast("date")), run)
     return {"runs": runs.count()}
 
 
 def run_detail_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Second phase of headers-first loading: fill lines from reconciled batches."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    _merge_vouchers(wh, L.backfill_records(wh, L.find_missing_detail(spark, base_dir)), out_dir)
+    _merge_vouchers(wh, L.backfill_records(wh, L.find_missing_detail(spark, base_dir)), run)
     filled = L.backfill_details(spark, base_dir)
-    _replace(filled, out_dir, "backfilled_vouchers")
-    _replace(L.reconcile_detail_batches(spark, base_dir), out_dir, "detail_batch_reconciliation")
-    _replace(L.backfill_run_status(spark, base_dir), out_dir, "detail_runs")
+    _replace(filled, run, "backfilled_vouchers")
+    _replace(L.reconcile_detail_batches(spark, base_dir), run, "detail_batch_reconciliation")
+    _replace(L.backfill_run_status(spark, base_dir), run, "detail_runs")
     return {"filled": filled.where("filled").count()}
 
 
 def run_retention(spark: SparkSession, base_dir: str, out_dir: str, keep_latest: int = 100,
                   request_type: str | None = None, dry_run: bool = False) -> dict:
     """Rewrite the archive without removed payloads (nothing written on a dry run)."""
-    _begin()
+    run = Run(out_dir)
     decision = Rp.retain_latest_payloads(spark, base_dir, keep_latest, request_type)
     counts = Rp.retention_counts(decision).first()
     if not dry_run:
         arch = archive_payloads(warehouse(spark, base_dir).payloads)
-        _replace(Rp.apply_retention(arch, decision), out_dir, "raw_payloads_retained")
+        _replace(Rp.apply_retention(arch, decision), run, "raw_payloads_retained")
     return {"kept": counts["kept"], "removed": counts["removed"], "dry_run": dry_run}
 
 
 def run_prune_unscoped(spark: SparkSession, base_dir: str, out_dir: str, dry_run: bool = False) -> dict:
     """Rewrite the eight master tables without rows in the global scope."""
-    _begin()
+    run = Run(out_dir)
     report = Rp.prune_unscoped_masters(spark, base_dir)
     if not dry_run:
         for table, rows in Rp.stored_masters(warehouse(spark, base_dir)).items():
-            _replace(Rp.prune_master_table(rows), out_dir, f"pruned_{table}")
+            _replace(Rp.prune_master_table(rows), run, f"pruned_{table}")
     return {r["master_table"]: (r["removed"], r["kept"]) for r in report.collect()}
 
 
 def run_audit_extract(spark: SparkSession, base_dir: str, out_dir: str, payload_limit: int = 5) -> int:
     """Write the support audit extract as JSON files."""
-    _begin()
+    run = Run(out_dir)
     extract = E.export_audit_extract(spark, base_dir, payload_limit)
-    E.write_audit_extract(extract, f"{_path(out_dir, 'audit_extract')}/run={_RUN['id']}")
+    E.write_audit_extract(extract, f"{run.path('audit_extract')}/run={run.id}")
     return extract.count()
 
 
 def run_single_fetches(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Single-voucher fetches by GUID and by master id: archive, merge accepted, log failures."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     kinds = ["voucher_detail_by_guid", "voucher_detail_by_master_id"]
-    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), out_dir, "raw_payloads")
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), run, "raw_payloads")
     by_guid = L.fetch_voucher_by_guid(spark, base_dir).select("payload_id", "status", "guid")
     by_id = L.fetch_voucher_by_master_id(spark, base_dir).select("payload_id", "status", "guid")
     results = by_guid.unionByName(by_id)
     ok = results.where(f("status") == "ok")
-    _merge_vouchers(wh, wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"), out_dir)
+    _merge_vouchers(wh, wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"), run)
     verdict = (wh.payload_verdict.where(f("request_type").isin(kinds)).drop("status", "accepted")
                .join(results, "payload_id")
                .withColumn("accepted", f("status") == "ok")
                .withColumn("reason", F.when(f("status") != "ok", f("status"))))
     ev = load_events_of(verdict, "single", f("request_type"), F.when(f("accepted"), F.lit(1)).otherwise(0),
                         F.lit(None).cast("date"))
-    _control_tables(ev, out_dir)
+    _control_tables(ev, run)
     return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
 
 
 def run_replays(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Replay requests: archive each file read, write replayed master rows, log 'replay:<kind>' runs."""
-    _begin()
+    """Replay requests: archive each file read, merge its masters and vouchers, log 'replay:<kind>' runs.
+
+    Masters, voucher types among them, are merged before the vouchers that use them.
+    """
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     files = L.replayed_payloads(spark, base_dir)
     _append_new(files.select(
         (F.lit(-1) * (f("request_id") * 100 + f("step"))).alias("id"), F.lit(None).cast("bigint").alias("sync_run_id"),
         "request_type", "company_name", "request_xml", "response_xml",
-        F.sha2("response_xml", 256).alias("response_sha256"), "created_at"), out_dir, "raw_payloads")
-    _replace(wh.replayed_masters, out_dir, "replayed_masters")
+        F.sha2("response_xml", 256).alias("response_sha256"), "created_at"), run, "raw_payloads")
+    for name, table in Rp.stored_masters(wh).items():
+        _replace(table, run, name)
+    _merge_vouchers(wh, wh.replayed_vouchers, run)
+    newest = (wh.replayed_vouchers.groupBy(f("payload_id").alias("request_id"))
+              .agg(F.max("voucher_date").alias("latest_date")).withColumn("sync_type", F.lit(REPLAYED_VOUCHERS)))
     results = wh.replays.select(
         (f("request_id") * 100 + f("step")).alias("payload_id"), "request_id",
         F.concat(F.lit("replay:"), f("kind")).alias("sync_type"), "company_name", "created_at", "status", "rows")
-    verdict = (results.withColumn("run_id", F.xxhash64(F.lit("replay"), "request_id"))
+    verdict = (results.join(newest, ["request_id", "sync_type"], "left")
+               .withColumn("run_id", F.xxhash64(F.lit("replay"), "payload_id"))
                .withColumn("accepted", f("status") == "ok")
                .withColumn("reason", F.when(f("status") != "ok", f("status")))
                .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
-    _control_tables(load_events_of(verdict, "replay", f("sync_type"), f("rows"), F.lit(None).cast("date")), out_dir)
+    _control_tables(load_events_of(verdict, "replay", f("sync_type"), f("rows"), f("latest_date")), run)
     return {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
 
 
@@ -282,57 +295,102 @@ def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     ``base_dir``, so the next run goes on where this one ended.
     """
     from ledgerlake.streaming.jobs import _exists
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     events = wh.table("load_events")
-    if _exists(spark, _path(out_dir, "load_events")):
-        events = events.unionByName(spark.read.parquet(_path(out_dir, "load_events")), allowMissingColumns=True)
+    if _exists(spark, run.path("load_events")):
+        events = events.unionByName(spark.read.parquet(run.path("load_events")), allowMissingColumns=True)
     plan = keep(L.load_incremental(spark, base_dir, events=events))
-    _replace(plan, out_dir, "incremental_requests")
+    _replace(plan, run, "incremental_requests")
     req = (plan.where(f("status") == "loaded")
            .join(wh.table("load_requests").select(
                "request_id", F.coalesce("chunk_days", F.lit(L.DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first"),
                "request_id")
            .select("request_id", "company_name", "voucher_type", "start_date", "end_date", "chunk", "newest_first"))
-    return {"windows": _load_windows(wh, L.window_loads(wh, req), "incremental", out_dir)}
+    return {"windows": _load_windows(wh, L.window_loads(wh, req), "incremental", run)}
 
 
 def run_window_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Every load request loaded window by window: vouchers merged, then the markers advanced."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    return {"windows": _load_windows(wh, L.requested_windows(wh), "backfill", out_dir)}
+    return {"windows": _load_windows(wh, L.requested_windows(wh), "backfill", run)}
+
+
+def run_profiled_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Each requested range profiled, then the windows of the families that occur merged and logged."""
+    run = Run(out_dir)
+    wh = warehouse(spark, base_dir)
+    return {"windows": _load_windows(wh, L.profiled_windows(wh, L.ranges_to_profile(wh)), "profiled", run)}
+
+
+def run_company_families(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Every fiscal-year company of each selected family loaded over its own year and logged."""
+    run = Run(out_dir)
+    wh = warehouse(spark, base_dir)
+    years = L.member_years(L.family_members(wh))
+    return {"windows": _load_windows(wh, L.profiled_windows(wh, years), "company_family", run)}
+
+
+def run_standard_books(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Companies, masters and voucher types, then the vouchers; one result per company and standard family."""
+    done = run_master_load(spark, base_dir, out_dir) | run_voucher_load(spark, base_dir, out_dir)
+    _replace(L.load_standard_books(spark, base_dir), Run(out_dir), "standard_books")
+    return done
+
+
+def run_rebuild(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """The vouchers table and its child tables rebuilt from everything ever received; rejects quarantined."""
+    run = Run(out_dir)
+    wh = warehouse(spark, base_dir)
+    store = keep(L.rebuilt_vouchers(wh))
+    _write_store(store, run)
+    rejected = wh.payload_verdict.where(~f("accepted"))
+    batches = L.reconcile(wh).where(f("usable") & ~f("accepted"))
+    _replace(rejected.select("payload_id", F.when(~f("usable"), f("status")).otherwise("date_window").alias("reason"))
+             .unionByName(batches.join(rejected, "payload_id", "left_anti")
+                          .select("payload_id", F.lit("detail_mismatch").alias("reason"))), run, "rebuild_quarantine")
+    return {r["source"]: r["count"] for r in store.groupBy("source").count().collect()}
+
+
+def run_master_history(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Every version of every master with all its columns, one history table per master table."""
+    run = Run(out_dir)
+    tables = H.master_versions(warehouse(spark, base_dir))
+    for name, versions in tables.items():
+        _replace(versions, run, f"{name}_history")
+    return {"tables": len(tables)}
 
 
 def run_latest_headers(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Headers of each company's newest header-only payload merged into vouchers, lines kept, and logged."""
-    _begin()
+    run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     records = keep(L.latest_header_records(wh))
-    _merge_vouchers(wh, records, out_dir)
+    _merge_vouchers(wh, records, run)
     saved = records.groupBy("payload_id").agg(F.count_distinct("guid").alias("saved"))
     events = load_events_of(wh.payload_verdict.join(saved, "payload_id").withColumn("accepted", F.lit(True))
                             .withColumn("reason", F.lit(None).cast("string")),
                             "latest headers", F.lit("voucher_headers"), f("saved"), F.lit(None).cast("date"))
-    _control_tables(events, out_dir)
+    _control_tables(events, run)
     return {"payloads": saved.count()}
 
 
-def _load_windows(wh, outcomes: DataFrame, load: str, out_dir: str) -> int:
+def _load_windows(wh, outcomes: DataFrame, load: str, run: Run) -> int:
     """Merge the vouchers of the successful windows, then log every window and advance the markers."""
     windows = keep(outcomes)
-    _replace(windows, out_dir, f"{load}_windows")
+    _replace(windows, run, f"{load}_windows")
     days = L.window_days(windows.where(f("status") == "success")).select("company_name", "voucher_type", "voucher_date")
     _merge_vouchers(wh, wh.accepted_records(["vouchers_collection_range"])
-                    .join(days.distinct(), days.columns, "left_semi"), out_dir)
+                    .join(days.distinct(), days.columns, "left_semi"), run)
     # One finish event per window: a failed window caps the marker at the day before it.
     ev_src = windows.where(f("window_no") > 0).select(
-        F.xxhash64(F.lit(_RUN["id"]), "request_id", "window_no").alias("payload_id"),
-        F.xxhash64(F.lit(_RUN["id"]), "request_id").alias("run_id"),
+        F.xxhash64(F.lit(run.id), "request_id", "company_name", "voucher_type", "window_no").alias("payload_id"),
+        F.xxhash64(F.lit(run.id), "request_id").alias("run_id"),
         "company_name", f("window_start").alias("from_date"), f("window_end").alias("to_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"), (f("status") == "success").alias("accepted"),
         "reason", "saved", "voucher_type", "window_end")
     ev = load_events_of(ev_src, load, F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")), f("saved"),
                         f("window_end"))
-    _control_tables(ev, out_dir)
+    _control_tables(ev, run)
     return windows.count()

@@ -36,17 +36,9 @@ def all_masters(wh) -> DataFrame:
 
 
 def stored_masters(wh) -> dict[str, DataFrame]:
-    """The eight master tables with all their columns, rows that only replayed files hold included."""
-    tables = L.merged_masters(wh) | {"voucher_types": wh.voucher_types_loaded}
-    out = {}
-    for name, table in tables.items():
-        extra = [c for c in ("parent", "numbering_method") if c in table.columns]
-        replayed = (wh.replayed_masters.where(f("master_table") == name).groupBy("company_name", "name")
-                    .agg(F.max_by(F.struct("name", *extra), F.struct("created_at", "request_id", "step", "record_pos")).alias("r"))
-                    .select("company_name", "name", *[f(f"r.{c}").alias(c) for c in extra])
-                    .join(table.select("company_name", "name"), ["company_name", "name"], "left_anti"))
-        out[name] = table.unionByName(replayed, allowMissingColumns=True)
-    return out
+    """The eight master tables with all their columns, records of replayed files merged in by time."""
+    types = M.merge_masters(wh.stored_master_rows("voucher_types"), ["parent", "numbering_method"])
+    return L.merged_masters(wh, wh.stored_master_rows) | {"voucher_types": types}
 
 
 def prune_unscoped_masters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators.hierarchy import attach_base_type, resolve_base_type, scope_voucher_types
 from ledgerlake.plans.stage import keep
-from ledgerlake.sources.exports import BUNDLE_FILES, replay_files
+from ledgerlake.sources.exports import BUNDLE_FILES, decode_export, replay_files
+from ledgerlake.sources.payloads import shred_payloads
 from ledgerlake.sources.tables import read_table
 
 f = F.col
@@ -41,6 +42,20 @@ REPLAY_TABLE = {
     ("godowns", "GODOWN"): "godowns", ("cost-centres", "COSTCENTRE"): "cost_centres",
     ("voucher-types", "VOUCHERTYPE"): "voucher_types",
 }
+REPLAYED_VOUCHERS = "replay:vouchers"
+# The request types whose responses hold the same records as a replayed file of each kind.
+REPLAYED_AS = {
+    "masters": ["groups", "ledgers"], "stock-groups": ["stock_groups"], "stock-items": ["stock_items"],
+    "stock-item-balances": ["stock_item_balances"], "units": ["units"], "godowns": ["godowns"],
+    "cost-centres": ["cost_centres"], "voucher-types": ["voucher_types"],
+}
+
+
+EXTRACT = {
+    "groups": X.extract_groups, "ledgers": X.extract_ledgers, "stock_groups": X.extract_stock_groups,
+    "stock_items": X.extract_stock_items, "stock_balances": X.extract_stock_balances, "units": X.extract_units,
+    "godowns": X.extract_godowns, "cost_centres": X.extract_cost_centres, "voucher_types": X.extract_voucher_types,
+}
 
 
 def warehouse(spark: SparkSession, base_dir: str) -> "Warehouse":
@@ -202,6 +217,37 @@ class Warehouse:
                            f("n.numbering_method").alias("numbering_method"), "record_pos"
                            ).where(f("master_table").isNotNull())
 
+    def _replayed_files(self, chosen: DataFrame, request_type) -> DataFrame:
+        """The chosen replays as payload rows, numbered by their own ids, with the decoded file as response."""
+        none = F.lit(None)
+        return chosen.join(self.table("export_files").select("path", "content"), "path").select(
+            f("id").alias("payload_id"), none.cast("bigint").alias("run_id"), request_type.alias("request_type"),
+            "company_name", none.cast("string").alias("voucher_type"), none.cast("date").alias("from_date"),
+            none.cast("date").alias("to_date"), "created_at", decode_export("content").alias("response_xml"))
+
+    @cached_property
+    def replayed_vouchers(self) -> DataFrame:
+        """Named voucher records, with lines and base type, of day-book files replayed without error.
+
+        They have the columns of ``voucher_records``; payload_id is the replay's request_id.
+        """
+        ok = self.replays.where((f("kind") == "vouchers") & (f("status") == "ok")).withColumn("id", f("request_id"))
+        files = self._replayed_files(ok, F.lit(REPLAYED_VOUCHERS))
+        recs = X.voucher_records(self._keep(X.voucher_rows(X.voucher_payloads(files, [REPLAYED_VOUCHERS]))))
+        recs = recs.where(f("guid") != "")
+        companies = recs.select("company_name").distinct()
+        scoped = scope_voucher_types(self.type_table, companies).join(companies, "company_name", "left_semi")
+        return attach_base_type(recs, resolve_base_type(recs.select("company_name", "voucher_type_name"), scoped))
+
+    @cached_property
+    def replayed_master_shred(self) -> DataFrame:
+        """Master files replayed without error, parsed with all their fields; a list of accounts gives two rows."""
+        types = F.create_map(*[x for kind, names in REPLAYED_AS.items()
+                               for x in (F.lit(kind), F.array(*[F.lit(n) for n in names]))])
+        ok = (self.replays.where((f("kind") != "vouchers") & (f("status") == "ok"))
+              .withColumn("id", f("request_id") * 100 + f("step")).withColumn("as_type", F.explode(types[f("kind")])))
+        return self._keep(shred_payloads(self._replayed_files(ok, f("as_type")), X.MASTER_DOC))
+
     # ------------------------------------------------------------ voucher types
 
     @cached_property
@@ -297,11 +343,15 @@ class Warehouse:
 
     def master_rows(self, kind: str) -> DataFrame:
         """Typed records of one master kind from masters runs that apply."""
-        fn = {
-            "groups": X.extract_groups, "ledgers": X.extract_ledgers,
-            "stock_groups": X.extract_stock_groups, "stock_items": X.extract_stock_items,
-            "stock_balances": X.extract_stock_balances, "units": X.extract_units,
-            "godowns": X.extract_godowns, "cost_centres": X.extract_cost_centres,
-        }[kind]
         sh = self.master_shred.join(self.master_run_ok.where("applies").select("run_id"), "run_id", "left_semi")
-        return fn(sh).withColumn("company_name", F.coalesce("company_name", F.lit("")))
+        return EXTRACT[kind](sh).withColumn("company_name", F.coalesce("company_name", F.lit("")))
+
+    def stored_master_rows(self, kind: str) -> DataFrame:
+        """``master_rows`` (for voucher types, all that load) and the records of replayed files."""
+        loaded = self.voucher_type_records if kind == "voucher_types" else self.master_rows(kind)
+        table = "stock_items" if kind == "stock_balances" else kind
+        counted = (self.replayed_masters.where(f("master_table") == table)
+                   .select((f("request_id") * 100 + f("step")).alias("payload_id"), "name"))
+        replayed = EXTRACT[kind](self.replayed_master_shred).join(counted, ["payload_id", "name"], "left_semi")
+        return (loaded.unionByName(replayed.select(*loaded.columns))
+                .withColumn("company_name", F.coalesce("company_name", F.lit(""))))

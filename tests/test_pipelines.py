@@ -53,7 +53,7 @@ def test_fetch_replay_and_incremental_runs(spark, small_dir):
     assert sum(replays.values()) == L.replay_export_file(spark, small_dir).count() + \
         L.load_export_bundle(spark, small_dir).count()
     PL.run_incremental(spark, small_dir, out)
-    for name in ("vouchers", "replayed_masters", "incremental_windows", "sync_runs", "sync_checkpoints"):
+    for name in ("vouchers", "incremental_windows", "sync_runs", "sync_checkpoints"):
         assert os.path.isdir(os.path.join(out, name)), name
 
 
