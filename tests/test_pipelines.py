@@ -7,6 +7,7 @@ import tempfile
 
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import pipelines as PL
+from ledgerlake.plans import publish as P
 
 
 def test_voucher_run_writes_everything(spark, small_dir):
@@ -107,3 +108,25 @@ def test_backfills_store_what_they_load(spark, small_dir):
     PL.run_window_backfill(spark, small_dir, out)
     assert headers.join(PL.read_latest(spark, out, "vouchers"), "guid", "left_anti").count() == 0
     assert PL.read_latest(spark, out, "backfill_windows").count() == L.backfill_by_window(spark, small_dir).count()
+
+
+def test_replayed_vouchers_reach_the_vouchers_table(spark, small_dir):
+    wanted = {r["guid"]: r for r in L.replay_day_book_vouchers(spark, small_dir).where("request_id is not null").collect()}
+    assert wanted
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_replays(spark, small_dir, out)
+    stored = {r["guid"]: r for r in PL.read_latest(spark, out, "vouchers").collect()}
+    assert stored.keys() == wanted.keys()
+    assert all(stored[g][c] == r[c] for g, r in wanted.items() for c in ("company_name", "base_voucher_type", "n_ledger"))
+    assert {"address", "gstin"} <= set(PL.read_latest(spark, out, "ledgers").columns)
+
+
+def test_rebuilt_vouchers_and_published_counts(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    sources = PL.run_rebuild(spark, small_dir, out)
+    rebuilt = L.rebuild_vouchers(spark, small_dir)
+    assert sum(sources.values()) == rebuilt.count() == rebuilt.select("guid").distinct().count()
+    lines = PL.read_latest(spark, out, "voucher_ledger_entries").count()
+    assert lines == rebuilt.agg({"n_ledger": "sum"}).first()[0]
+    counts = P.published_table_counts(spark, small_dir).collect()
+    assert len(counts) == 16 and [r["table_name"] for r in counts if r["matches"] is not True] == ["sync_checkpoints"]
