@@ -130,3 +130,12 @@ def test_rebuilt_vouchers_and_published_counts(spark, small_dir):
     assert lines == rebuilt.agg({"n_ledger": "sum"}).first()[0]
     counts = P.published_table_counts(spark, small_dir).collect()
     assert len(counts) == 16 and [r["table_name"] for r in counts if r["matches"] is not True] == ["sync_checkpoints"]
+
+
+def test_company_families_and_master_histories_are_stored(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_company_families(spark, small_dir, out)
+    saved = PL.read_latest(spark, out, "company_family_windows").agg({"saved": "max"}).first()[0]
+    assert PL.read_latest(spark, out, "vouchers").count() >= saved
+    PL.run_master_history(spark, small_dir, out)
+    assert {"gstin", "valid_to", "changed"} <= set(PL.read_latest(spark, out, "ledgers_history").columns)
