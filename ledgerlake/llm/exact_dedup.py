@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import documents, new_path, stored
+from ledgerlake.llm.storage import documents, new_path, packed, stored
 
 
 def text_digest(text: Column) -> Column:
@@ -93,15 +93,12 @@ def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     Copies are folded inside each task before the shuffle, so a text that
     fills a third of the table moves once per task.
     """
-    columns = docs.columns
-    row = F.struct(*[F.col(f"`{c}`") for c in columns])
-    kept = (docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("keep_id"),
-                        text_digest(F.col("text")).alias("text_sha256"))
-            .groupBy("text_sha256")
-            .agg(F.max_by("row", F.coalesce("keep_id", F.lit(-2**63))).alias("row"), F.max("keep_id").alias("keep_id")))
+    kept = (packed(docs).withColumn("text_sha256", text_digest(F.col("text"))).groupBy("text_sha256")
+            .agg(F.max_by("document", F.coalesce("doc_id", F.lit(-2**63))).alias("document"),
+                 F.max("doc_id").alias("keep_id")))
     fresh = stored(kept.join(index.rows().hint("merge"), "text_sha256", "left_anti"), "distinct")
     index.append(fresh)
-    return fresh.select("row.*")
+    return fresh.select("document.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import documents, stored
+from ledgerlake.llm.storage import documents, packed, stored
 
 #: Hash ranges per source and repetition: budgets are met to this fraction of a source.
 RANGES = 1024
@@ -61,53 +61,52 @@ def find_exponent(tokens: dict[str, int], most_repeats: float, target_entropy: f
     return bisect_exponent(lambda a: max(repetitions(tokens, weights(tokens, a)).values()) <= most_repeats)
 
 
-def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None = None, blocks: int = 64) -> DataFrame:
-    """``docs`` with a row per use of each document and the columns _source, _weight, _repeat, _block and _order.
+def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None = None, blocks: int = 64,
+        columns: list[str] | None = None) -> DataFrame:
+    """A row per use of each document: document (its ``columns``, by default all), source, weight, repeat, block, order_in_block.
 
-    Reading by _block, then _order, gives the mixture. A null source is a
-    source of its own, shared with the empty name. Documents without words
+    Reading by block, then order_in_block, gives the mixture. A null source is
+    a source of its own, shared with the empty name. Documents without words
     count as one token. Rows that repeat a doc_id keep together. An empty
     table gives no rows. The sources' totals, one row each, go to the driver.
     """
-    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    key = F.col("doc_id").cast("long")
-    words = F.greatest(F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
-    thin = stored(docs.select(key.alias("doc_id"), source.alias("_source"), words.cast("long").alias("tokens")), "tokens")
-    tokens = {r["_source"]: r["n"] for r in thin.groupBy("_source").agg(F.sum("tokens").alias("n")).collect()}
+    words = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
+    source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
+    whole = packed(docs, source, columns=columns)
+    thin = stored(whole.select("doc_id", "source", words.cast("long").alias("tokens")), "tokens")
+    tokens = {r["source"]: r["n"] for r in thin.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     shares = weights(tokens, find_exponent(tokens, most_repeats, target_entropy)) if tokens else {}
     uses = repetitions(tokens, shares) if tokens else {}
     plan = F.broadcast(docs.sparkSession.createDataFrame(
         [(s, shares[s], uses[s], uses[s] * tokens[s]) for s in tokens],
-        "_source string, _weight double, _uses double, _budget double"))
+        "source string, weight double, uses double, budget double"))
 
     def copies(df: DataFrame) -> DataFrame:
         """A row per use that the source may come to, with its place in the permutation of that use."""
-        last = F.ceil(F.col("_uses") - 1e-9).cast("int") - 1
-        return (df.join(plan, "_source").withColumn("_repeat", F.explode(F.sequence(F.lit(0), last)))
-                .withColumn("_order", F.xxhash64(F.col("doc_id").cast("long"), F.col("_repeat")))
-                .withColumn("_range", F.pmod(F.shiftright("_order", 20), F.lit(RANGES)).cast("int")))
+        last = F.ceil(F.col("uses") - 1e-9).cast("int") - 1
+        return (df.join(plan, "source").withColumn("repeat", F.explode(F.sequence(F.lit(0), last)))
+                .withColumn("order_in_block", F.xxhash64("doc_id", "repeat"))
+                .withColumn("range", F.pmod(F.shiftright("order_in_block", 20), F.lit(RANGES)).cast("int")))
 
-    ahead = Window.partitionBy("_source").orderBy("_repeat", "_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("source").orderBy("repeat", "range").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(ahead), F.lit(0))
-    dealt = (copies(thin).groupBy("_source", "_budget", "_uses", "_repeat", "_range").agg(F.sum("tokens").alias("n"))
+    dealt = (copies(thin).groupBy("source", "budget", "uses", "repeat", "range").agg(F.sum("tokens").alias("n"))
              .withColumn("before", before)
-             .where((F.col("_repeat") + 1 <= F.col("_uses") + 1e-9) | (F.col("before") + F.col("n") / 2 <= F.col("_budget")))
-             .select("_source", "_repeat", "_range",
-                     F.least(F.floor(F.col("before") / F.col("_budget") * blocks), F.lit(blocks - 1)).cast("int").alias("_block")))
+             .where((F.col("repeat") + 1 <= F.col("uses") + 1e-9) | (F.col("before") + F.col("n") / 2 <= F.col("budget")))
+             .select("source", "repeat", "range",
+                     F.least(F.floor(F.col("before") / F.col("budget") * blocks), F.lit(blocks - 1)).cast("int").alias("block")))
     dealt = stored(dealt, "blocks")
-    return (copies(docs.withColumn("_source", source)).join(F.broadcast(dealt), ["_source", "_repeat", "_range"])
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "_source", "_weight", "_repeat", "_block", "_order"))
+    return (copies(whole.drop("text")).join(F.broadcast(dealt), ["source", "repeat", "range"])
+            .select("document", "source", "weight", "repeat", "block", "order_in_block"))
 
 
 def mixed_documents(docs: DataFrame, most_repeats: float = 2.0) -> DataFrame:
     """The mixture itself: ``docs`` with repeated rows, in block order over the output's partitions."""
-    mixed = mix(docs, most_repeats)
-    return (mixed.repartitionByRange("_block", "_order").sortWithinPartitions("_block", "_order")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    place = ["block", "order_in_block"]
+    return mix(docs, most_repeats).repartitionByRange(*place).sortWithinPartitions(*place).select("document.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Each use of each document in the mixture of all sources: weight, repetition, block and order."""
-    thin = documents(spark, folder)
-    return mix(thin).select("doc_id", F.col("_source").alias("source"), F.col("_weight").alias("weight"),
-                            F.col("_repeat").alias("repeat"), F.col("_block").alias("block"), F.col("_order").alias("order_in_block"))
+    mixed = mix(documents(spark, folder), columns=["doc_id"])
+    return mixed.select("document.*", "source", "weight", "repeat", "block", "order_in_block")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected
-from ledgerlake.llm.storage import documents, stored
+from ledgerlake.llm.storage import documents, packed, stored
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -202,15 +202,13 @@ def one_of_each(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     Among documents without an id, those of one fingerprint stay, when their
     component has no id at all.
     """
-    marked = stored(with_fingerprint(docs, shingle, "_fingerprint"), "marked")
-    prints = marked.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("_fingerprint").alias("fp"))
+    marked = stored(with_fingerprint(packed(docs), shingle, "fp").select("document", "doc_id", "fp"), "marked")
+    prints = marked.select("doc_id", "fp")
     labels = label_components(prints, radius)
     first = (prints.join(labels, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("component_id").agg(F.min("fp").alias("_fingerprint")))
-    chosen = first.select("_fingerprint", F.col("component_id").alias("_kept_id"))
-    same = ((marked["_fingerprint"] == chosen["_fingerprint"])
-            & marked["doc_id"].cast("long").eqNullSafe(chosen["_kept_id"]))
-    return marked.join(chosen, same, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+             .groupBy("component_id").agg(F.min("fp").alias("kept_fp")))
+    same = (F.col("fp") == F.col("kept_fp")) & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return marked.join(first, same, "left_semi").select("document.*")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,5 +45,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame, *beside: Column, columns: list[str] | None = None) -> DataFrame:
+    """(document, doc_id, text, *beside), where the struct ``document`` holds the row's own columns, by default all.
+
+    Columns added later then clash with none of the row's own.
+    """
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("document"),
+                       F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *beside)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")

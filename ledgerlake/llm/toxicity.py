@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import documents, stored
+from ledgerlake.llm.storage import documents, packed, stored
 
 #: ASCII characters other than letters and digits end a word.
 GAPS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -174,8 +174,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def harmless_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not predicted toxic, with all their columns."""
-    scored = with_toxicity(docs, fit(docs, labels), "_toxicity")
-    return scored.where("_toxicity < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    scored = with_toxicity(packed(docs), fit(docs, labels), "toxicity")
+    return scored.where("toxicity < 0.5").select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
