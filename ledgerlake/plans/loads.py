@@ -415,9 +415,16 @@ def _company_requests(wh) -> DataFrame:
     return req.join(known_companies(wh), "company_name", "left_semi")
 
 
+def each_day(ranges: DataFrame, first: str, last: str, name: str = "voucher_date") -> DataFrame:
+    """A row per day of each range, so that dated records join by equality and none meets a foreign range.
+
+    A range without both ends, or that ends before it starts, has no day.
+    """
+    return ranges.where(f(first) <= f(last)).withColumn(name, F.explode(F.sequence(first, last)))
+
+
 def window_days(windows: DataFrame) -> DataFrame:
-    """A row per day of each window, so that dated records join by equality and none meets a foreign window."""
-    return windows.withColumn("voucher_date", F.explode(F.sequence("window_start", "window_end")))
+    return each_day(windows, "window_start", "window_end")
 
 
 def assign_date_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -454,12 +461,15 @@ def window_loads(wh, req: DataFrame) -> DataFrame:
                                                  "company_name", "voucher_type")]
     wk = keys + ["window_no"]
     ok_w = w.where(f("status") == "ok")
-    fails = (ok_w.join(rejected, ["company_name", "voucher_type"])
-             .where((f("p_from") <= f("window_end")) & (f("p_to") >= f("window_start")))
-             .groupBy(*wk).agg(F.min_by("reason", F.struct("created_at", "payload_id")).alias("reason")))
+    # A payload overlaps a window when it starts on one of the window's days or is under way on the first.
+    days = ["company_name", "voucher_type", "voucher_date"]
+    starting = window_days(ok_w).join(rejected.withColumn("voucher_date", f("p_from")), days).where(f("p_to") >= f("window_start"))
+    under_way = (ok_w.withColumn("voucher_date", f("window_start")).join(each_day(rejected, "p_from", "p_to"), days)
+                 .where(f("p_from") < f("window_start")))
+    fails = (starting.unionByName(under_way).groupBy(*wk).agg(F.min_by("reason", F.struct("created_at", "payload_id")).alias("reason")))
     recs = (wh.accepted_records(["vouchers_collection_range"]).where(f("guid") != "")
             .select("company_name", "voucher_type", "voucher_date", "guid"))
-    saved = (window_days(ok_w).join(recs, ["company_name", "voucher_type", "voucher_date"])
+    saved = (window_days(ok_w).join(recs, days)
              .groupBy(*wk).agg(F.count_distinct("guid").alias("n")))
     out = w.join(fails, wk, "left").join(saved, wk, "left")
     status = F.when(f("status") == "invalid", "invalid").when(f("reason").isNotNull(), "failed").otherwise("success")
@@ -560,10 +570,16 @@ def profile_records(wh) -> DataFrame:
             .withColumn("type_name", F.when(f("voucher_type_name") == "", "unknown").otherwise(f("voucher_type_name"))))
 
 
-def profile_table(wh, recs: DataFrame, keys: list[str]) -> DataFrame:
+def profile_days(wh) -> DataFrame:
+    """Profiled vouchers counted per company, exact type and day: all that a range or window needs to know."""
+    return (profile_records(wh).groupBy("company_name", "type_name", "voucher_date")
+            .agg(F.count(F.lit(1)).alias("vouchers")))
+
+
+def profile_table(wh, days: DataFrame, keys: list[str]) -> DataFrame:
     """Per keys + type: vouchers, first and last date, base type and rank."""
-    agg = recs.groupBy(*keys, "company_name", "type_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("vouchers"),
+    agg = days.groupBy(*keys, "company_name", "type_name").agg(
+        F.sum("vouchers").cast("bigint").alias("vouchers"),
         F.min("voucher_date").alias("first_date"), F.max("voucher_date").alias("last_date"))
     agg = attach_base_type(agg, wh.base_types, "type_name")
     w = Window.partitionBy(*keys, "company_name").orderBy(f("vouchers").desc(), "type_name")
@@ -573,11 +589,26 @@ def profile_table(wh, recs: DataFrame, keys: list[str]) -> DataFrame:
 def profile_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each company's vouchers by exact type: base type, count, first and last date."""
     wh = _wh(spark, base_dir)
-    p = profile_table(wh, profile_records(wh), [])
+    p = profile_table(wh, profile_days(wh), [])
     return p.select("company_name", f("type_name").alias("voucher_type_name"), "base_voucher_type", "vouchers",
                     "first_date", "last_date", "rank")
 
 
+def range_profile(wh, req: DataFrame) -> DataFrame:
+    """The profile of each (request_id, company_name) between its start_date and end_date."""
+    asked = each_day(req.select("request_id", "company_name", "start_date", "end_date"), "start_date", "end_date")
+    return profile_table(wh, asked.join(profile_days(wh), ["company_name", "voucher_date"]), ["request_id"])
+
+
+def profile_requested_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each requested range of a company by exact voucher type, all its windows merged."""
+    wh = _wh(spark, base_dir)
+    req = _company_requests(wh).select("request_id", "company_name", f("from_date").alias("start_date"),
+                                       f("to_date").alias("end_date"))
+    return range_profile(wh, req).select("request_id", "company_name", f("type_name").alias("voucher_type_name"),
+                                         "base_voucher_type", "vouchers", "first_date", "last_date", "rank")
+
+
 def recommend(profile: DataFrame, keys: list[str], include_standard=True, include_custom=True,
               min_count=1) -> DataFrame:
     """Families of qualifying profile rows, ranked by their first qualifying row."""
@@ -593,7 +624,7 @@ def recommend_families(spark: SparkSession, base_dir: str, include_standard: boo
                        include_custom: bool = True, min_count: int = 1) -> DataFrame:
     """Families each company's profile says to load, in profile order."""
     wh = _wh(spark, base_dir)
-    return recommend(profile_table(wh, profile_records(wh), []), [], include_standard, include_custom,
+    return recommend(profile_table(wh, profile_days(wh), []), [], include_standard, include_custom,
                      min_count).select("company_name", "family", "rank")
 
 
@@ -603,10 +634,7 @@ def profiled_windows(wh, req: DataFrame) -> DataFrame:
     ``req``: request_id, company_name, start_date, end_date, chunk,
     newest_first.  One row per (request_id, company_name, family, window).
     """
-    recs = profile_records(wh).select("company_name", "type_name", "voucher_type_name", "voucher_date")
-    pr = (req.select("request_id", "company_name", "start_date", "end_date").join(recs, "company_name")
-          .where(f("voucher_date").between(f("start_date"), f("end_date"))))
-    fams = recommend(profile_table(wh, pr, ["request_id"]), ["request_id"])
+    fams = recommend(range_profile(wh, req), ["request_id"])
     todo = fams.join(req, ["request_id", "company_name"]).withColumnRenamed("family", "voucher_type")
     return window_loads(wh, todo.select("request_id", "rank", "company_name", "voucher_type", "start_date",
                                         "end_date", "chunk", "newest_first"))

@@ -9,6 +9,7 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.families import date_windows, select_company_family
 from ledgerlake.operators.hierarchy import ancestors
+from ledgerlake.operators.ranking import rank_within
 from ledgerlake.plans import loads as L
 from ledgerlake.plans.warehouse import MASTER_TABLES, PROFILE_TYPE, FULL_LOAD_TYPES, latest, warehouse
 from ledgerlake.sources.payloads import archive_payloads
@@ -300,11 +301,13 @@ def missed_backdated_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
                    ["guid"], ["neg"], ["company_name", "voucher_type", "voucher_date", "created_at"])
     ev = (M.dedupe_events(wh.table("load_events")).where((f("status") == "success") & f("marker").isNotNull())
           .select("company_name", "sync_type", "ts", "marker"))
+    # When each marker date was first reached: at most one entry a day, so each voucher meets one short list.
+    reached = (ev.groupBy("company_name", "sync_type", "marker").agg(F.min("ts").alias("ts"))
+               .groupBy("company_name", "sync_type").agg(F.collect_list(F.struct("marker", "ts")).alias("markers")))
+    passed = F.filter("markers", lambda m: m["ts"] < f("created_at"))
     j = (first.withColumn("sync_type", F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")))
-         .join(ev, ["company_name", "sync_type"])
-         .where(f("ts") < f("created_at"))
-         .groupBy("guid", "company_name", "voucher_type", "voucher_date", "created_at")
-         .agg(F.max("marker").alias("marker")))
+         .join(reached, ["company_name", "sync_type"])
+         .withColumn("marker", F.array_max(F.transform(passed, lambda m: m["marker"]))))
     return j.where(f("voucher_date") <= f("marker")).select(
         "guid", "company_name", "voucher_type", "voucher_date",
         f("created_at").cast("timestamp_ntz").alias("first_seen"), "marker")
@@ -413,8 +416,7 @@ def summarize_company_families(spark: SparkSession, base_dir: str) -> DataFrame:
         F.transform("m", lambda m: m["company_name"]).alias("members"),
         F.transform(F.filter("m", lambda m: m["start_year"].isNotNull()), label).alias("fiscal_years"),
         F.size("m").cast("bigint").alias("size"))
-    w = Window.orderBy(f("size").desc(), "normalized_stem")
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_within(out, [], [f("size").desc(), "normalized_stem"]).withColumn("rank", f("rank").cast("int"))
 
 
 def profile_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,25 +426,36 @@ def profile_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "company_name", f("from_date").alias("start_date"), f("to_date").alias("end_date"),
         F.coalesce("chunk_days", F.lit(L.DEFAULT_CHUNK_DAYS)).alias("chunk"), "newest_first")
     w = date_windows(req).where(f("status") == "ok")
-    recs = L.profile_records(wh).select("company_name", "type_name", "voucher_date")
-    counts = (w.join(recs, "company_name").where(f("voucher_date").between(f("window_start"), f("window_end")))
-              .groupBy("request_id", "window_no").agg(F.count(F.lit(1)).alias("vouchers"),
-                                                       F.count_distinct("type_name").alias("types")))
+    counts = (L.window_days(w).join(L.profile_days(wh), ["company_name", "voucher_date"])
+              .groupBy("request_id", "window_no").agg(F.sum("vouchers").alias("vouchers"),
+                                                      F.count_distinct("type_name").alias("types")))
     return w.join(counts, ["request_id", "window_no"], "left").select(
         "request_id", "window_no", "window_start", "window_end",
         F.coalesce("vouchers", F.lit(0)).cast("bigint").alias("vouchers"),
         F.coalesce("types", F.lit(0)).cast("bigint").alias("types"))
 
 
-def profile_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Voucher profiles of all fiscal-year companies a selector means, merged."""
+def _member_profiles(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The profile of each company that a selector means, and per request whether a company without a year spoils it."""
     wh = _wh(spark, base_dir)
     sel = select_company_family(spark, base_dir).where(f("company_name").isNotNull())
     fy = L.fiscal_years(wh).select("company_name", "has_suffix", "start_year")
     mem = sel.join(fy, "company_name", "left")
     bad = mem.groupBy("request_id").agg(F.bool_or(~F.coalesce("has_suffix", F.lit(False))).alias("bad"))
     prof = L.profile_vouchers(spark, base_dir)
-    j = mem.join(bad.where(~f("bad")), "request_id", "left_semi").join(prof, "company_name")
+    return mem.join(bad.where(~f("bad")), "request_id", "left_semi").join(prof, "company_name"), bad
+
+
+def profile_family_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The family profile broken down by company: the same counts, one row per request, company and exact type."""
+    return _member_profiles(spark, base_dir)[0].select(
+        "request_id", "company_name", "start_year", "voucher_type_name", "base_voucher_type", "vouchers", "first_date",
+        "last_date")
+
+
+def profile_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voucher profiles of all fiscal-year companies a selector means, merged."""
+    j, bad = _member_profiles(spark, base_dir)
     order = F.struct(f("start_year"), f("company_name"))
     ok = j.groupBy("request_id", "voucher_type_name").agg(
         F.min_by("base_voucher_type", order).alias("base_voucher_type"),
@@ -466,16 +479,19 @@ def filter_voucher_family(spark: SparkSession, base_dir: str) -> DataFrame:
            .select("request_id", "company_name", f("voucher_type").alias("family"),
                    (f("from_date").isNotNull() & f("to_date").isNotNull()).alias("dated")))
     v = wh.vouchers.select("guid", "company_name", "voucher_type_name", "base_voucher_type")
-    undated = (req.where(~f("dated")).join(v, "company_name")
-               .where(F.when(f("family").isin(R.STANDARD_FAMILIES), f("base_voucher_type") == f("family"))
-                      .otherwise(f("voucher_type_name") == f("family"))))
     anc = ancestors(wh.scoped_types)
     typed = (v.join(anc, ["company_name", "voucher_type_name"], "left")
              .withColumn("ancestor", F.coalesce("ancestor", "voucher_type_name")))
-    dated = (req.where(f("dated")).join(typed, "company_name")
-             .where(f("ancestor") == f("family")))
-    cols = ["request_id", "guid", "company_name", "voucher_type_name"]
-    return undated.select(*cols).unionByName(dated.select(*cols)).distinct()
+
+    def covered(asked, vouchers: DataFrame, name: str) -> DataFrame:
+        """Vouchers whose column ``name`` holds the family asked for."""
+        return (req.where(asked).join(vouchers.withColumn("family", f(name)), ["company_name", "family"])
+                .select("request_id", "guid", "company_name", "voucher_type_name"))
+
+    standard = f("family").isin(R.STANDARD_FAMILIES)
+    return (covered(~f("dated") & standard, v, "base_voucher_type")
+            .unionByName(covered(~f("dated") & ~standard, v, "voucher_type_name"))
+            .unionByName(covered(f("dated"), typed, "ancestor")).distinct())
 
 
 def filter_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -486,7 +502,7 @@ def filter_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.coalesce("to_date", "from_date").alias("hi")))
     v = wh.vouchers.select("guid", "company_name", "voucher_date", "voucher_number", "party_name",
                            "voucher_type_name")
-    return (req.join(v, "company_name").where(f("voucher_date").between(f("lo"), f("hi")))
+    return (L.each_day(req, "lo", "hi").join(v, ["company_name", "voucher_date"])
             .select("request_id", "guid", "voucher_date", "voucher_number", "party_name", "voucher_type_name"))
 
 
