@@ -63,9 +63,10 @@ def find_exponent(tokens: dict[str, int], most_repeats: float, target_entropy: f
 
 def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None = None, blocks: int = 64,
         columns: list[str] | None = None) -> DataFrame:
-    """A row per use of each document: document (its ``columns``, by default all), source, weight, repeat, block, order_in_block.
+    """A row per use of each document.
 
-    Reading by block, then order_in_block, gives the mixture. A null source is
+    Columns: document (a struct of its ``columns``, by default all), source,
+    weight, repeat, block, order_in_block. Reading by block, then order_in_block, gives the mixture. A null source is
     a source of its own, shared with the empty name. Documents without words
     count as one token. Rows that repeat a doc_id keep together. An empty
     table gives no rows. The sources' totals, one row each, go to the driver.
