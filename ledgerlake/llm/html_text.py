@@ -3,9 +3,10 @@
 The page is read as a stream of parser events and cut into lines, one per
 block of text. Each line has a text-to-tag ratio; the ratios are smoothed with
 a Gaussian and clustered in two, and the upper cluster marks where the content
-is. The smallest element that holds nearly all of it is the article: its
-blocks are returned whole, short ones too, without the parts that markup names
-as menus, notices, adverts, forms or comments.
+is. The smallest element that holds nearly all of it lies in the article, often
+below its title or as one of its sections. The article is the outermost element
+so named around it; its blocks are returned whole, short ones too, without the
+parts that markup names as menus, notices, adverts, forms or comments.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,12 @@ PAGE_ENDS = {"header", "footer", "masthead", "copyright"}
 ARTICLE = {"article", "post", "entry", "story"}
 
 
+def names_article(attrs: dict[str, str | None]) -> bool:
+    """Whether a class or id names a whole article (``blog-post``, ``post-12``), not a part of one (``entry-content``)."""
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+    return any(words and words[-1] in ARTICLE for words in (re.findall(r"[a-z]+", name) for name in names))
+
+
 @dataclass
 class Element:
     tag: str
@@ -48,11 +56,13 @@ class Element:
 
 @dataclass
 class Line:
-    """A block of text: its characters so far, the tags met in it, and the elements around it."""
+    """A block of text: its characters so far, the tags met in it, the elements around it, and whether it is running
+    text: in an element for such, and not all links."""
 
     parts: list[str] = field(default_factory=list)
     tags: int = 1
     around: tuple[int, ...] = ()
+    prose: bool = False
 
 
 class PageReader(HTMLParser):
@@ -64,6 +74,7 @@ class PageReader(HTMLParser):
         self.lines: list[Line] = []
         self.line, self.count = Line(), 0
         self.named: set[int] = set()
+        self.whole: set[int] = set()
 
     def end_line(self) -> None:
         if any(part.strip() for part in self.line.parts):
@@ -91,6 +102,8 @@ class PageReader(HTMLParser):
         self.open.append(Element(tag, skipped, outer.article or named, self.count))
         if named:
             self.named.add(self.count)
+        if tag == "article" or named and tag != "main" and names_article(dict(attrs)):
+            self.whole.add(self.count)
 
     def is_around(self, tag: str, names: set[str], attrs: dict[str, str | None], in_article: bool) -> bool:
         """Whether markup names this element as a part around the article."""
@@ -123,7 +136,11 @@ class PageReader(HTMLParser):
             return
         if not self.line.parts:
             self.line.around = tuple(e.number for e in self.open if e.tag not in INLINE and e.tag not in TEXT)
+            self.line.prose = False
         self.line.parts.append(data)
+        if not self.line.prose and data.strip():
+            inline = [e.tag for e in takewhile(lambda e: e.tag in INLINE, reversed(self.open))]
+            self.line.prose = "a" not in inline and len(inline) < len(self.open) and self.open[-1 - len(inline)].tag in TEXT
 
 
 def upper_cluster(values: np.ndarray) -> np.ndarray:
@@ -137,13 +154,29 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return above
 
 
+def whole_article(inner: int, reader: PageReader) -> int:
+    """The article around the element ``inner``.
+
+    It is the outermost element named as an article. Without one, it is the
+    highest element that adds nothing but running text to ``inner``.
+    """
+    path = next(line.around for line in reader.lines if inner in line.around)
+    path = path[:path.index(inner) + 1]
+    for number in path:
+        if number in reader.whole:
+            return number
+    other = [line.around for line in reader.lines if not line.prose and inner not in line.around]
+    return next(number for number in path if not any(number in around for around in other))
+
+
 def main_text(html: str | None, spread: float = 1.0, enough: float = 0.8) -> str:
     """The article's blocks, each with single spaces, joined by an empty line.
 
     Smoothing uses a standard deviation of ``spread`` lines; the article is
-    the smallest element (of more than one line, or named as an article) with
-    ``enough`` of the content that the clusters mark. Null, empty and textless pages give an empty string; character
-    references are decoded; markup cut short is read as far as it goes.
+    looked for around the smallest element (of more than one line, or named as
+    an article) with ``enough`` of the content that the clusters mark. Null,
+    empty and textless pages give an empty string; character references are
+    decoded; markup cut short is read as far as it goes.
     """
     reader = PageReader()
     reader.feed(html or "")
@@ -165,6 +198,8 @@ def main_text(html: str | None, spread: float = 1.0, enough: float = 0.8) -> str
             held[number] = held.get(number, 0.0) + size
     article = max((n for n, size in held.items() if size >= enough * content.sum() and (lines[n] > 1 or n in reader.named)),
                   default=None)
+    if article is not None:
+        article = whole_article(article, reader)
     return "\n\n".join(t for t, line in zip(texts, reader.lines) if article is None or article in line.around)
 
 
