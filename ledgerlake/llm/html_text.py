@@ -7,6 +7,10 @@ is. The smallest element that holds nearly all of it lies in the article, often
 below its title or as one of its sections. The article is the outermost element
 so named around it; its blocks are returned whole, short ones too, without the
 parts that markup names as menus, notices, adverts, forms or comments.
+
+Such names also stand on elements around the whole article (``has-sidebar``) and
+on the article itself (``tag-search``), so they are judged by what the element
+holds once the content is marked.
 """
 
 from __future__ import annotations
@@ -28,13 +32,15 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 #: Elements of running text: they are parts of an article, never the article itself.
 TEXT = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
 #: Elements that never hold article text.
-NEVER = set("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
+NEVER = set("aside button dialog footer head iframe menu nav noscript object script select style svg template "
             "textarea title".split())
 #: Words of a class, id or role that name a part around the article.
 AROUND = set("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
              "complementary consent contentinfo cookie cookies disqus gdpr login menu modal nav navbar navigation "
              "newsletter notice pagination popup promo promoted promotion recommended related search share sharing sidebar "
              "signup skip social sponsor sponsored subscribe subscription tags toolbar widget".split())
+#: Words of ``AROUND`` that name what readers wrote; it can be longer than the article.
+REPLIES = {"comment", "comments", "disqus"}
 #: Words that name the page's own top and bottom, unless they belong to the article.
 PAGE_ENDS = {"header", "footer", "masthead", "copyright"}
 ARTICLE = {"article", "post", "entry", "story"}
@@ -52,6 +58,9 @@ class Element:
     skipped: bool
     article: bool
     number: int
+    #: Elements from here outwards whose names call them parts around the article, and those that are whole articles.
+    doubtful: tuple[int, ...] = ()
+    articles: tuple[int, ...] = ()
 
 
 @dataclass
@@ -63,6 +72,8 @@ class Line:
     tags: int = 1
     around: tuple[int, ...] = ()
     prose: bool = False
+    doubtful: tuple[int, ...] = ()
+    articles: tuple[int, ...] = ()
 
 
 class PageReader(HTMLParser):
@@ -74,7 +85,8 @@ class PageReader(HTMLParser):
         self.lines: list[Line] = []
         self.line, self.count = Line(), 0
         self.named: set[int] = set()
-        self.whole: set[int] = set()
+        self.whole: dict[int, Element] = {}
+        self.doubtful: dict[int, tuple[Element, bool]] = {}
 
     def end_line(self) -> None:
         if any(part.strip() for part in self.line.parts):
@@ -96,23 +108,29 @@ class PageReader(HTMLParser):
             self.leave(tag, within=("ul", "ol") if tag == "li" else ("article", "blockquote", "div", "li", "section", "td"))
         self.count += 1
         outer = self.open[-1] if self.open else Element("", False, False, 0)
-        names = set(re.findall(r"[a-z0-9]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        named = tag in ("article", "main") or tag not in ("html", "body") and bool(names & ARTICLE)
-        skipped = outer.skipped or self.is_around(tag, names, dict(attrs), outer.article or named)
-        self.open.append(Element(tag, skipped, outer.article or named, self.count))
+        values = dict(attrs)
+        tokens = [set(re.findall(r"[a-z0-9]+", token)) for key in ("class", "id", "role")
+                  for token in (values.get(key) or "").lower().split()]
+        names = set().union(*tokens)
+        page = tag in ("html", "body")
+        # "post-comments" is no article, "post has-comments" is.
+        named = tag in ("article", "main") or not page and any(t & ARTICLE and not t & AROUND for t in tokens)
+        in_article = outer.article or named
+        around = not page and tag != "main" and bool(
+            names & AROUND or tag == "form" or not in_article and (tag == "header" or names & PAGE_ENDS))
+        hidden = "hidden" in values or values.get("aria-hidden") == "true" or not page and tag != "main" and bool(
+            re.search(r"display\s*:\s*none", values.get("style") or ""))
+        skipped = outer.skipped or tag in NEVER or hidden or around and tag in INLINE
+        element = Element(tag, skipped, in_article, self.count, outer.doubtful, outer.articles)
+        self.open.append(element)
         if named:
             self.named.add(self.count)
-        if tag == "article" or named and tag != "main" and names_article(dict(attrs)):
-            self.whole.add(self.count)
-
-    def is_around(self, tag: str, names: set[str], attrs: dict[str, str | None], in_article: bool) -> bool:
-        """Whether markup names this element as a part around the article."""
-        if tag in NEVER or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        return bool(names & AROUND or re.search(r"display\s*:\s*none", attrs.get("style") or "")
-                    or not in_article and (tag == "header" or names & PAGE_ENDS))
+        if tag in ("article", "main") or named and names_article(values):
+            self.whole[self.count] = element
+            element.articles += (self.count,)
+        if around and not skipped:
+            self.doubtful[self.count] = element, bool(names & REPLIES)
+            element.doubtful += (self.count,)
 
     def leave(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Close the innermost open ``tag`` and all inside it, without leaving an element of ``within``."""
@@ -137,6 +155,8 @@ class PageReader(HTMLParser):
         if not self.line.parts:
             self.line.around = tuple(e.number for e in self.open if e.tag not in INLINE and e.tag not in TEXT)
             self.line.prose = False
+            if self.open:
+                self.line.doubtful, self.line.articles = self.open[-1].doubtful, self.open[-1].articles
         self.line.parts.append(data)
         if not self.line.prose and data.strip():
             inline = [e.tag for e in takewhile(lambda e: e.tag in INLINE, reversed(self.open))]
@@ -163,12 +183,51 @@ def whole_article(inner: int, reader: PageReader) -> int:
     path = next(line.around for line in reader.lines if inner in line.around)
     path = path[:path.index(inner) + 1]
     for number in path:
-        if number in reader.whole:
+        if number in reader.whole and reader.whole[number].tag != "main":
             return number
     other = [line.around for line in reader.lines if not line.prose and inner not in line.around]
     return next(number for number in path if not any(number in around for around in other))
 
 
+def marked_content(lines: list[Line], texts: list[str], spread: float) -> np.ndarray:
+    """The length of each line in the upper cluster of smoothed text-to-tag ratios, and 0 for the others."""
+    sizes = np.array([len(t) for t in texts], float)
+    ratios = sizes / np.array([line.tags for line in lines])
+    reach = np.arange(-3, 4)
+    kernel = np.exp(-0.5 * (reach / spread) ** 2)
+    smooth = np.convolve(ratios, kernel, "full")[3:3 + len(ratios)] / np.convolve(np.ones(len(ratios)), kernel, "full")[3:3 + len(ratios)]
+    return np.where(upper_cluster(smooth), sizes, 0.0)
+
+
+def parts_around(reader: PageReader, content: np.ndarray) -> set[int]:
+    """Which doubtful elements are parts around the article.
+
+    The others are the article, hold it, or hold most of the content that is
+    marked within it or, on a page that names no article, on the page. Replies
+    are left out unless nothing else is marked.
+    """
+    held: Counter = Counter()
+    for line, size in zip(reader.lines, content):
+        for number in {*line.doubtful, *line.articles}:
+            held[number] += size
+    outside = lambda e: [n for n in e.doubtful if n != e.number]
+    first = min((n for n, e in reader.whole.items() if held[n] and e.tag != "main"), default=0)
+    # Replies follow the article: the first one is none, whatever the elements around it are called.
+    reply = lambda e: e.number > first and any(reader.doubtful[n][1] for n in outside(e))
+    main = min((e for n, e in reader.whole.items() if held[n]), default=None,
+               key=lambda e: (len(outside(e)), e.tag == "main", reply(e), -held[e.number]))
+    around = set()
+    for number, (element, replies) in reader.doubtful.items():
+        nested = any(n != number and reader.whole[n].tag != "main" for n in element.articles)
+        if main and number in main.doubtful or number in reader.whole and not nested:
+            continue
+        whole = held[main.number] if main else content.sum()
+        within = main is None or main.number in element.articles
+        if not within or held[number] < whole * (1.0 if replies else 0.5) or not held[number]:
+            around.add(number)
+    return around
+
+
 def main_text(html: str | None, spread: float = 1.0, enough: float = 0.8) -> str:
     """The article's blocks, each with single spaces, joined by an empty line.
 
@@ -183,14 +242,13 @@ def main_text(html: str | None, spread: float = 1.0, enough: float = 0.8) -> str
     reader.close()
     reader.end_line()
     texts = [" ".join("".join(line.parts).split()) for line in reader.lines]
+    if reader.doubtful and texts:
+        around = parts_around(reader, marked_content(reader.lines, texts, spread))
+        kept = [k for k, line in enumerate(reader.lines) if around.isdisjoint(line.doubtful)]
+        reader.lines, texts = [reader.lines[k] for k in kept], [texts[k] for k in kept]
     if not texts:
         return ""
-    sizes = np.array([len(t) for t in texts], float)
-    ratios = sizes / np.array([line.tags for line in reader.lines])
-    reach = np.arange(-3, 4)
-    kernel = np.exp(-0.5 * (reach / spread) ** 2)
-    smooth = np.convolve(ratios, kernel, "full")[3:3 + len(ratios)] / np.convolve(np.ones(len(ratios)), kernel, "full")[3:3 + len(ratios)]
-    content = np.where(upper_cluster(smooth), sizes, 0.0)
+    content = marked_content(reader.lines, texts, spread)
     held: dict[int, float] = {}
     lines = Counter(number for line in reader.lines for number in line.around)
     for line, size in zip(reader.lines, content):
