@@ -37,13 +37,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def good_line(line: Column, least_words: int = 8, most_marks: float = 0.12, most_separators: int = 2) -> Column:
-    """Whether a line reads as prose: finished or long enough, few marks, no menu, no boilerplate phrase."""
+def good_line(line: Column, least_words: int = 8, most_marks: float = 0.12, most_separators: int = 2,
+              entry: int = 60, notice: int = 200) -> Column:
+    """Whether a line reads as prose: finished or long enough, few marks, no menu, no notice.
+
+    A menu has more than ``most_separators`` separators and one for every
+    ``entry`` characters; a notice has a boilerplate phrase for every
+    ``notice`` characters. Long prose may hold some of both.
+    """
     finished = F.substring(line, -12, 12).rlike(LINE_END) | line.rlike(rf"^(?:{SPACE})?(?:{WORD}++{SPACE}){{{least_words}}}")
     few_marks = _let(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""), lambda marks: (
         (F.length(marks) <= F.greatest(F.lit(2), F.length(line) * most_marks))
-        & (F.regexp_count(marks, F.lit(SEPARATOR)) <= most_separators)))
-    boilerplate = _let(F.lower(line), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE]))
+        & (F.regexp_count(marks, F.lit(SEPARATOR)) <= F.greatest(F.lit(most_separators), F.length(line) / entry))))
+    boilerplate = _let(F.lower(line), lambda low: (
+        reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE])
+        & ((F.length(low) <= notice) | (F.regexp_count(low, F.lit("|".join(BOILERPLATE))) * notice >= F.length(low)))))
     return finished & few_marks & ~boilerplate
 
 
