@@ -35,6 +35,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word that may be an identifier: five digits or more, or an @ inside.
 CANDIDATE = re.compile(r"(?=(?:[^0-9]*[0-9]){5}|.+@.)[^,;:!?\"'<>]+")
+GROUP = r"\(?[0-9](?:[0-9().-]*[0-9)])?"
+#: A word; digit groups with single spaces between them are one.
+TOKEN = re.compile(rf"{GROUP}(?: {GROUP}(?![^\W_]))+\S*|\S+")
 
 Span = tuple[str, int, int]
 
@@ -78,6 +81,14 @@ def context(text: str, start: int) -> str | None:
     return " ".join(words[-2:]) if len(words) > 1 else None
 
 
+def candidate(text: str, start: int, end: int) -> str | None:
+    """The possible identifier at the start of a word. Groups of more than 19 digits are a list: its first entry counts."""
+    word = CANDIDATE.match(text, start, end)
+    if word and " " in word[0] and sum(map(str.isdigit, word[0])) > 19:
+        word = CANDIDATE.match(text, start, text.index(" ", start))
+    return word[0].rstrip(".- ") if word else None
+
+
 def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
     """The rows that ``work(texts)`` yields for the texts of each batch."""
     names = [f.split()[0] for f in schema.split(", ")]
@@ -100,10 +111,11 @@ class Patterns:
     def following(self, text: str) -> Iterator[tuple[str, int, int]]:
         """(pattern, start, end) of each word that follows one of the patterns."""
         first = second = ""
-        for m in re.finditer(r"\S+", text):
+        for m in TOKEN.finditer(text):
             if f"{first} {second}" in self.kinds:
                 yield f"{first} {second}", *m.span()
-            first, second = second, m[0].lower()
+            word = m[0].lower()
+            first, second = word.split()[-2:] if " " in word else (second, word)
 
 
 def induce_patterns(docs: DataFrame, least_seeds: int = 3, least_share: float = 5e-5, rounds: int = 3,
@@ -136,8 +148,7 @@ def induce_patterns(docs: DataFrame, least_seeds: int = 3, least_share: float =
         for text in texts:
             known = {start: text[start:end] for _, start, end in fixed_spans(text)}
             for pattern, start, end in shipped.value.following(text):
-                word = CANDIDATE.match(text, start, end)
-                met[pattern, known.get(start) or (word[0].rstrip(".-") if word else None)] += 1
+                met[pattern, known.get(start) or candidate(text, start, end)] += 1
         return ((pattern, entity, n) for (pattern, entity), n in met.items())
 
     graph = stored(_rows(docs, edges, "pattern string, entity string, n long")
@@ -163,8 +174,7 @@ def all_spans(text: str, fixed: list[Span], patterns: Patterns) -> list[Span]:
     if patterns.kinds:
         taken = [(start, end) for _, start, end in fixed]
         for pattern, start, end in patterns.following(text):
-            word = CANDIDATE.match(text, start, end)
-            end = start + len(word[0].rstrip(".-")) if word else start
+            end = start + len(candidate(text, start, end) or "")
             if end > start and not any(a < end and start < b for a, b in taken):
                 added.append((patterns.kinds[pattern], start, end))
     return sorted(fixed + added, key=lambda s: (KINDS.index(s[0]), s[1]))
