@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word that may be an identifier: five digits or more, or an @ inside.
 CANDIDATE = re.compile(r"(?=(?:[^0-9]*[0-9]){5}|.+@.)[^,;:!?\"'<>]+")
+#: The size of the filter that is sent to the tasks: 1 MB.
+FILTER_BITS = 1 << 23
 GROUP = r"\(?[0-9](?:[0-9().-]*[0-9)])?"
 #: A word; digit groups with single spaces between them are one.
 TOKEN = re.compile(rf"{GROUP}(?: {GROUP}(?![^\W_]))+\S*|\S+")
@@ -102,30 +105,58 @@ def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def following(text: str, maybe: PatternFilter) -> Iterator[tuple[str, int, int]]:
+    """(pattern, start, end) of each word that follows two words which may be a pattern."""
+    first = second = ""
+    for m in TOKEN.finditer(text):
+        if (pattern := f"{first} {second}") in maybe:
+            yield pattern, *m.span()
+        word = m[0].lower()
+        first, second = word.split()[-2:] if " " in word else (second, word)
+
+
 @dataclass(frozen=True)
-class Patterns:
-    """Lexical patterns (two words) and the kind of identifier that each precedes."""
+class PatternFilter:
+    """A bitmap of hashed patterns, of one size for any number of them.
 
-    kinds: dict[str, str]
+    It spares the tasks most contexts that are no pattern; the join with the
+    table of patterns decides.
+    """
 
-    def following(self, text: str) -> Iterator[tuple[str, int, int]]:
-        """(pattern, start, end) of each word that follows one of the patterns."""
-        first = second = ""
-        for m in TOKEN.finditer(text):
-            if f"{first} {second}" in self.kinds:
-                yield f"{first} {second}", *m.span()
-            word = m[0].lower()
-            first, second = word.split()[-2:] if " " in word else (second, word)
+    bits: bytes
 
+    def __contains__(self, pattern: str) -> bool:
+        at = zlib.crc32(pattern.encode()) % FILTER_BITS
+        return bool(self.bits[at >> 3] >> (at & 7) & 1)
 
-def induce_patterns(docs: DataFrame, least_seeds: int = 3, least_share: float = 5e-5, rounds: int = 3,
-                    least_score: float = 0.5) -> Patterns:
-    """Learn the patterns that announce identifiers.
+    @classmethod
+    def of(cls, patterns: DataFrame) -> PatternFilter | None:
+        """The filter of a table of patterns; None if it is empty."""
+        # The bitmap functions count from 1.
+        place = F.crc32(F.encode("pattern", "utf-8")) % FILTER_BITS + 1
+        rows = (patterns.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+        bits = bytearray(FILTER_BITS // 8)
+        for r in rows:
+            at = (r["bucket"] - 1) * len(r["bits"])
+            bits[at:at + len(r["bits"])] = r["bits"]
+        return cls(bytes(bits)) if rows else None
 
-    A pattern needs ``least_seeds`` different seeds and ``least_share`` of all
-    pairs of pattern and seed, so at most 1 / ``least_share`` patterns are
-    ever shipped to the tasks, whatever the size of the corpus.
-    """
+
+@dataclass(frozen=True)
+class Patterns:
+    """Lexical patterns (two words) and the kind of identifier that each precedes, as a table (pattern, kind)."""
+
+    table: DataFrame
+
+    @property
+    def kinds(self) -> dict[str, str]:
+        """The table as a dictionary, for looking at a small one."""
+        return {r["pattern"]: r["kind"] for r in self.table.collect()}
+
+
+def induce_patterns(docs: DataFrame, least_seeds: int = 3, rounds: int = 3, least_score: float = 0.5) -> Patterns:
+    """Learn the patterns that announce identifiers; each needs ``least_seeds`` different seeds, whatever the corpus size."""
     def seeds(texts: Iterator[str]) -> Iterator[tuple]:
         for text in texts:
             for kind, start, end in fixed_spans(text):
@@ -133,57 +164,75 @@ def induce_patterns(docs: DataFrame, least_seeds: int = 3, least_share: float =
                     yield before, kind, text[start:end]
 
     found = stored(_rows(docs, seeds, "pattern string, kind string, entity string").distinct(), "seeds")
-    least = max(least_seeds, int(found.count() * least_share) + 1)
     by_kind = found.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-    candidates = (by_kind.groupBy("pattern").agg(F.sum("n").alias("n"), F.max_by("kind", F.struct("n", "kind")).alias("kind"))
-                  .where(F.col("n") >= least).select("pattern", "kind").collect())
-    patterns = Patterns({r["pattern"]: r["kind"] for r in candidates})
-    if not patterns.kinds:
-        return patterns
-    shipped = docs.sparkSession.sparkContext.broadcast(patterns)
+    candidates = stored(by_kind.groupBy("pattern").agg(F.sum("n").alias("n"), F.max_by("kind", F.struct("n", "kind")).alias("kind"))
+                        .where(F.col("n") >= least_seeds).select("pattern", "kind"), "candidates")
+    maybe = PatternFilter.of(candidates)
+    if maybe is None:
+        return Patterns(candidates)
+    shipped = docs.sparkSession.sparkContext.broadcast(maybe)
 
     def edges(texts: Iterator[str]) -> Iterator[tuple]:
         """How often each pattern precedes each identifier; ordinary words count together, without a name."""
         met: Counter = Counter()
         for text in texts:
             known = {start: text[start:end] for _, start, end in fixed_spans(text)}
-            for pattern, start, end in shipped.value.following(text):
+            for pattern, start, end in following(text, shipped.value):
                 met[pattern, known.get(start) or candidate(text, start, end)] += 1
         return ((pattern, entity, n) for (pattern, entity), n in met.items())
 
     graph = stored(_rows(docs, edges, "pattern string, entity string, n long")
-                   .groupBy("pattern", "entity").agg(F.count("*").alias("rows"), F.sum("n").alias("n")), "graph")
+                   .groupBy("pattern", "entity").agg(F.sum("n").alias("n"))
+                   .join(candidates, "pattern", "left_semi"), "graph")
     known = found.select("entity").distinct().withColumn("worth", F.lit(1.0))
+    # Repeats of one entity count once: a copied text is no further evidence.
+    named = graph.where("entity is not null").select("pattern", "entity", F.lit(1).cast("long").alias("n"))
+    ordinary = graph.where("entity is null").select("pattern", "n", F.lit(0.0).alias("worth"))
     scores = known
     for _ in range(rounds):
-        told = graph.join(scores, "entity", "left").fillna(0.0, ["worth"])
-        # Repeats of one entity count once: a copied text is no further evidence.
-        weight = F.when(F.col("entity").isNull(), F.col("n")).otherwise(F.lit(1))
-        rated = stored(told.groupBy("pattern").agg((F.sum(F.col("worth") * weight) / F.sum(weight)).alias("score"),
+        told = named.join(scores, "entity", "left").fillna(0.0, ["worth"]).select("pattern", "n", "worth").unionByName(ordinary)
+        rated = stored(told.groupBy("pattern").agg((F.sum(F.col("worth") * F.col("n")) / F.sum("n")).alias("score"),
                                                    F.count_if(F.col("worth") > 0).alias("support")), "patterns")
-        learned = (graph.where("entity is not null").join(rated.where(F.col("support") >= least), "pattern")
+        learned = (named.join(rated.where(F.col("support") >= least_seeds), "pattern")
                    .groupBy("entity").agg(F.max("score").alias("worth")).join(known, "entity", "left_anti"))
         scores = stored(known.unionByName(learned), "entities")
-    good = {r["pattern"] for r in rated.where((F.col("score") >= least_score) & (F.col("support") >= least)).collect()}
-    return Patterns({p: kind for p, kind in patterns.kinds.items() if p in good})
+    good = rated.where((F.col("score") >= least_score) & (F.col("support") >= least_seeds))
+    return Patterns(stored(candidates.join(good, "pattern", "left_semi"), "learned"))
+
+
+def possible_spans(text: str, fixed: list[Span], maybe: PatternFilter) -> list[dict]:
+    """Possible identifiers beside the fixed spans, each with the two words before it."""
+    taken = [(start, end) for _, start, end in fixed]
+    found = []
+    for pattern, start, end in following(text, maybe):
+        end = start + len(candidate(text, start, end) or "")
+        if end > start and not any(a < end and start < b for a, b in taken):
+            found.append({"pattern": pattern, "start": start, "end": end})
+    return found
 
 
-def all_spans(text: str, fixed: list[Span], patterns: Patterns) -> list[Span]:
-    """The fixed spans and those that the patterns add beside them, by kind and start."""
-    added = []
-    if patterns.kinds:
-        taken = [(start, end) for _, start, end in fixed]
-        for pattern, start, end in patterns.following(text):
-            end = start + len(candidate(text, start, end) or "")
-            if end > start and not any(a < end and start < b for a, b in taken):
-                added.append((patterns.kinds[pattern], start, end))
-    return sorted(fixed + added, key=lambda s: (KINDS.index(s[0]), s[1]))
+def with_learned_spans(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``rows`` with those of their possible spans whose context is a pattern, among the fixed ones by kind and start."""
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "spans")
+    order = F.create_map(*[F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair])
+    learned = (rows.select("row", F.inline("possible")).join(patterns, "pattern")
+               .groupBy("row").agg(F.collect_list(F.struct(order["kind"].alias("at"), "start", "end", "kind")).alias("learned")))
+    fixed = F.transform(F.filter(F.split("spans", ","), lambda s: s != ""), lambda s: F.struct(
+        order[F.split(s, ":")[0]].alias("at"), F.split(s, ":")[1].cast("long").alias("start"),
+        F.split(s, ":")[2].cast("long").alias("end"), F.split(s, ":")[0].alias("kind")))
+    joined = F.array_join(F.transform(F.array_sort(F.concat(fixed, "learned")),
+                                      lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return (rows.join(learned, "row", "left")
+            .withColumn("spans", F.when(F.col("learned").isNull(), F.col("spans")).otherwise(joined))
+            .drop("row", "possible", "learned"))
 
 
 def find_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
     """One row per document: counts by kind and digest of the fixed spans, and all spans as kind:start:end."""
-    shipped = docs.sparkSession.sparkContext.broadcast(patterns)
-    names = ["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans"]
+    maybe = PatternFilter.of(patterns.table)
+    shipped = docs.sparkSession.sparkContext.broadcast(maybe)
+    names = ["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans", "possible"]
+    possible = pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,14 +243,16 @@ def find_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
                 counts = Counter(kind for kind, _, _ in fixed)
                 base = ",".join("%s:%d:%d" % s for s in fixed)
                 row = [*[counts[kind] for kind in KINDS], hashlib.sha256(base.encode()).hexdigest(),
-                       ",".join("%s:%d:%d" % s for s in all_spans(text, fixed, shipped.value))]
+                       base, possible_spans(text, fixed, shipped.value) if shipped.value else []]
                 for column, cell in zip(columns, row):
                     column.append(cell)
-            types = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+            types = [pa.int64()] * len(KINDS) + [pa.string()] * 2 + [possible]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)], names)
 
     thin = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return thin.mapInArrow(run, ", ".join(["doc_id long", *[f"n_{k} long" for k in KINDS], "base_sha256 string", "spans string"]))
+    rows = thin.mapInArrow(run, ", ".join(["doc_id long", *[f"n_{k} long" for k in KINDS], "base_sha256 string", "spans string",
+                                           "possible array<struct<pattern: string, start: long, end: long>>"]))
+    return with_learned_spans(rows, patterns.table) if maybe else rows.drop("possible")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
