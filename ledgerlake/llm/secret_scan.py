@@ -2,8 +2,8 @@
 
 Assignments to secret names, access keys and long hexadecimal runs are found
 by fixed patterns. Two Markov models of neighbouring characters, one of random
-strings and one of ordinary identifiers, then judge every other long word that
-mixes letters and digits: it is a secret when the log-likelihood ratio favours
+strings and one of ordinary identifiers, then judge every other word of eight
+characters or more: it is a secret when the log-likelihood ratio favours
 random. Both models are trained from labelled samples: the values that the
 fixed patterns found are random, other words are ordinary.
 
@@ -30,8 +30,10 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: A long word with a letter and a digit.
-WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
+#: A word with a letter that may be a secret.
+WORD = re.compile(r"(?<![\w+/=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}(?![\w+/=@-])")
+#: A long word with a letter and a digit: too likely a secret to be a sample of ordinary words.
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
 ORDINARY = re.compile(r"[A-Za-z][A-Za-z0-9_./-]{5,}")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 
@@ -60,25 +62,39 @@ class RandomnessModel:
     ratio: np.ndarray | None
     least: float
 
-    def is_random(self, word: str) -> bool:
-        if self.ratio is None:
-            return False
+    def score(self, word: str) -> float:
         code = codes(word)
-        return float(self.ratio[code[:-1], code[1:]].sum()) >= self.least
+        return float(self.ratio[code[:-1], code[1:]].sum())
+
+    def is_random(self, word: str) -> bool:
+        return self.ratio is not None and self.score(word) >= self.least
 
 
 def train(random: list[str], ordinary: list[str], least: float = 10.0) -> RandomnessModel:
-    """Fit both models with add-half smoothing; without samples of both kinds nothing is called random."""
+    """Fit both models; without samples of both kinds nothing is called random.
+
+    Pairs are smoothed towards how common their second character is, so that
+    capitals and digits count as evidence also after characters that the
+    ordinary words do not have.
+
+    Every fifth ordinary word is held out. The threshold is ``least``, or more
+    if one in a thousand of the held-out words would reach that.
+    """
     if not random or not ordinary:
         return RandomnessModel(None, least)
+    held_out, ordinary = ordinary[4::5], [w for k, w in enumerate(ordinary) if k % 5 != 4]
     logs = []
     for words in (random, ordinary):
-        pairs = np.full((len(ALPHABET) + 1,) * 2, 0.5)
+        pairs = np.zeros((len(ALPHABET) + 1,) * 2)
         for word in words:
             code = codes(word)
             np.add.at(pairs, (code[:-1], code[1:]), 1)
+        common = pairs.sum(axis=0) + 0.5
+        pairs += common / common.sum() * len(common) / 2
         logs.append(np.log(pairs / pairs.sum(axis=1, keepdims=True)))
-    return RandomnessModel(logs[0] - logs[1], least)
+    model = RandomnessModel(logs[0] - logs[1], least)
+    scores = [model.score(word) for word in held_out]
+    return RandomnessModel(model.ratio, max(least, float(np.quantile(scores, 0.999)) + 1e-9)) if scores else model
 
 
 def labelled_words(docs: DataFrame, most: int = 5000) -> tuple[list[str], list[str]]:
@@ -91,7 +107,7 @@ def labelled_words(docs: DataFrame, most: int = 5000) -> tuple[list[str], list[s
                 rows.update((m[3], True) for m in fixed_matches(text))
                 # One ordinary word per text, at a place that the text itself decides.
                 word = ORDINARY.search(text, len(text) * 7 % 11 * len(text) // 11)
-                if word and not WORD.fullmatch(word[0]) and len(word[0]) <= 100:
+                if word and not MIXED.fullmatch(word[0]) and len(word[0]) <= 100:
                     rows.add((word[0], False))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.bool_())], ["word", "random"])
