@@ -50,7 +50,7 @@ def distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """(lang, source, term, count, documents) summed over all copies; each text is split once."""
+    """(lang, source, term, count, documents) of each task's texts over all their copies; each text is split once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, found_in = defaultdict(Counter), defaultdict(Counter)
 
@@ -83,8 +83,19 @@ def term_counts(texts: DataFrame) -> DataFrame:
                 yield from flushed()
         yield from flushed()
 
-    return (texts.mapInArrow(count, "lang string, source string, term string, count long, documents long")
-            .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
+    return texts.mapInArrow(count, "lang string, source string, term string, count long, documents long")
+
+
+def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
+    """(lang, source, term, count, lang_count) of the terms found in enough documents of their language.
+
+    The counts move once, by language and term; a term then has at most one row per source.
+    """
+    summed = (counts.repartition("lang", "term").groupBy("lang", "term", "source")
+              .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
+    of_term = Window.partitionBy("lang", "term")
+    return (summed.withColumns({"lang_count": F.sum("count").over(of_term), "found_in": F.sum("documents").over(of_term)})
+            .where(F.col("found_in") >= least_documents).select("lang", "source", "term", "count", "lang_count"))
 
 
 def frequency(count: Column | str, total: Column | str, terms: Column | str) -> Column:
@@ -108,10 +119,7 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     are more frequent in the source than in its language, up to ``top_terms``.
     """
     texts, occurring = distinct_texts(docs)
-    counts = stored(term_counts(texts), "term-counts")
-    terms = (counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("n"))
-             .where(F.col("n") >= least_documents).drop("n"))
-    kept = stored(counts.join(terms, ["lang", "term"]).select("lang", "source", "term", "count", "lang_count"), "kept-terms")
+    kept = stored(kept_terms(term_counts(texts), least_documents), "kept-terms")
     languages = (kept.groupBy("lang", "term").agg(F.first("lang_count").alias("count"))
                  .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("count").alias("lang_total")))
     sizes = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("held"))
