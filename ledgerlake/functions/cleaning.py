@@ -11,10 +11,9 @@ from ledgerlake.functions.rules import col, trim_ws
 # decimal with optional leading zeros, or hexadecimal.
 _BAD_DEC_REF = r"&#0*(?:[0-8]|1[0-24-9]|2[0-9]|3[01]);"
 _BAD_HEX_REF = r"&#[xX]0*(?:[0-8]|[aAbBcCeEfF]|1[0-9a-fA-F]);"
-# Both reference forms are one cleaning step, removed in one pass.
 _BAD_REF = _BAD_DEC_REF + "|" + _BAD_HEX_REF
-# Raw control characters other than tab, line feed and carriage return.
-_RAW_CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
+# Raw control characters other than tab and line feed.
+_RAW_CONTROL = "[\\x00-\\x08\\x0B-\\x1F]"
 # The pieces of a document: sections that are copied as they are, whole tags, text.
 _PIECE = (r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<[?!][^>]*+>"
           r"""|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>|[^<]++|<""")
@@ -38,14 +37,25 @@ def _plain_names(tag: Column) -> Column:
         F.regexp_replace(p, _NAME_COLON, "__"))), "")
 
 
+def _without_controls(text: Column) -> Column:
+    """Text without control characters and references to them, also those that appear when others go.
+
+    Each further pass removes at least one reference, so there are at most as
+    many passes as references.
+    """
+    once = F.regexp_replace(text, _BAD_REF + "|" + _RAW_CONTROL, "")
+    passes = F.sequence(F.lit(1), F.regexp_count(once, F.lit("&#")))
+    again = F.aggregate(passes, once, lambda t, _: F.when(t.rlike(_BAD_REF), F.regexp_replace(t, _BAD_REF, "")).otherwise(t))
+    return F.when(once.rlike(_BAD_REF), again).otherwise(once)
+
+
 def clean_xml(c) -> Column:
     """Make a response parseable; applying it twice equals applying it once."""
-    x = F.regexp_replace(col(c), _BAD_REF, "")
-    x = F.regexp_replace(x, _RAW_CONTROL, "")
+    x = _without_controls(col(c))
     pieces = F.regexp_extract_all(x, F.lit(_PIECE), F.lit(0))
     renamed = F.array_join(F.transform(pieces, lambda p: F.when(
         p.rlike("^<[^!?]") & p.contains(":"), _plain_names(p)).otherwise(p)), "")
-    return F.regexp_replace(F.when(x.rlike("<[^<>]*:"), renamed).otherwise(x), "\r", "")
+    return F.when(x.rlike("<[^<>]*:"), renamed).otherwise(x)
 
 
 def line_error(c) -> Column:
@@ -58,6 +68,6 @@ def line_error(c) -> Column:
 
 def redact(c) -> Column:
     """Mask the bodies of identifying tags, any case, with or without attributes."""
-    names = "|".join(REDACTED_TAGS)
-    pattern = r"(?is)(<(" + names + r")(?:\s[^>]*?)?(?<!/)>)(.*?)(</\2\s*>)"
-    return F.regexp_replace(col(c), pattern, "$1[REDACTED]$4")
+    attributes = r"""(?:\s(?:[^"'>]|"[^"]*+"|'[^']*+')*+)?+"""
+    opening = "<(" + "|".join(REDACTED_TAGS) + ")(" + attributes + ")(?<!/)>"
+    return F.regexp_replace(col(c), "(?is)" + opening + r".*?(?=</\1\s*>)", "<$1$2>[REDACTED]")

@@ -15,6 +15,8 @@ from ledgerlake.functions import rules as R
 
 f = F.col
 PROFILE_TYPE = "voucher_profile_collection_range"
+# The request type that rows of the old vouchers table get beside received records.
+OLD_TABLE = "old table"
 
 HEADER_FIELDS = ["company_name", "voucher_type_name", "base_voucher_type", "voucher_date",
                  "voucher_number", "party_name", "narration", "party_gstin", "place_of_supply",
@@ -36,6 +38,13 @@ def upgrade_table_schema(legacy: DataFrame) -> DataFrame:
     )
 
 
+def voucher_order():
+    """When a voucher record counts: after the old table, by time, replayed files last, then by payload and place."""
+    return F.struct((f("request_type") != OLD_TABLE).alias("received"), "created_at",
+                    f("request_type").startswith("replay:").alias("replayed"),
+                    f("payload_id").cast("bigint").alias("payload_id"), f("voucher_pos").cast("int").alias("voucher_pos"))
+
+
 def _empty(dtype: T.DataType):
     return F.array().cast(dtype)
 
@@ -52,7 +61,7 @@ def apply_voucher_events(target: DataFrame, events: DataFrame, header_only: list
     ``header`` names the fields that move with the header.
     """
     header_only = [PROFILE_TYPE] if header_only is None else header_only
-    seq = F.struct("created_at", f("request_type").startswith("replay:").alias("replayed"), "payload_id", "voucher_pos")
+    seq = voucher_order()
     full = ~f("request_type").isin(header_only) if header_only else F.lit(True)
     batch = events.groupBy("guid").agg(
         F.max_by(F.struct(*header), seq).alias("h"),

@@ -38,17 +38,17 @@ def load_companies(spark: SparkSession, base_dir: str) -> DataFrame:
         "gstn", "income_tax_number", "last_synced_at")
 
 
-def stored_companies(wh, fields: list[str] = M.COMPANY_FIELDS) -> DataFrame:
-    """The companies table: lists upserted by name, masters loads adding names or refreshing the time."""
-    touches = (wh.master_shred.where(f("request_type").isin(R.MASTER_REQUEST_TYPES) & f("usable"))
-               .select(R.trim_ws("company_name").alias("name"), "created_at", "payload_id")
-               .where(f("name").isNotNull() & (f("name") != "")))
-    return M.merge_companies(wh.company_records, touches, fields)
+def company_loads(wh) -> DataFrame:
+    """The companies that masters loads name, with the time of each load."""
+    return (wh.master_shred.where(f("request_type").isin(R.MASTER_REQUEST_TYPES) & f("usable"))
+            .select(R.trim_ws("company_name").alias("name"), "created_at", "payload_id", F.lit(0).alias("record_pos"))
+            .where(f("name").isNotNull() & (f("name") != "")))
 
 
 def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company lists upserted by name; masters loads add name-only rows or refresh the time."""
-    return stored_companies(_wh(spark, base_dir), ["formal_name", "currency_code", "state_name", "gstn"])
+    wh = _wh(spark, base_dir)
+    return M.merge_companies(wh.company_records, company_loads(wh), ["formal_name", "currency_code", "state_name", "gstn"])
 
 
 def merged_masters(wh, rows_of=None) -> dict:
@@ -757,20 +757,20 @@ def replayed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
         decode_export("content").alias("response_xml"), "created_at")
 
 
-def child_tables(nested: DataFrame) -> dict:
-    """The three child tables of nested vouchers, keyed by (guid, line number)."""
+def child_tables(nested: DataFrame, *more: str) -> dict:
+    """The three child tables of nested vouchers, keyed by (guid, line number), with the columns ``more``."""
     from ledgerlake.plans.extraction import last_per_head
     gst_json = F.to_json(F.map_from_entries(F.array_sort(F.transform(
         last_per_head(f("l.gst_rates")), lambda g: F.struct(g["duty_head"], g["rate"])))))
     return {
-        "voucher_inventory_entries": nested.select("guid", F.posexplode("inventory").alias("i", "l")).select(
-            "guid", (f("i") + 1).alias("line_no"), "l.item_name", "l.quantity", "l.uom", "l.rate", "l.amount",
+        "voucher_inventory_entries": nested.select("guid", *more, F.posexplode("inventory").alias("i", "l")).select(
+            "guid", *more, (f("i") + 1).alias("line_no"), "l.item_name", "l.quantity", "l.uom", "l.rate", "l.amount",
             "l.hsn", "l.ledger_name", "l.ledger_amount", "l.is_deemed_positive", gst_json.alias("gst_rates_json")),
-        "voucher_ledger_entries": nested.select("guid", F.posexplode("ledger").alias("i", "l")).select(
-            "guid", (f("i") + 1).alias("line_no"), "l.ledger_name", "l.amount", "l.is_deemed_positive",
+        "voucher_ledger_entries": nested.select("guid", *more, F.posexplode("ledger").alias("i", "l")).select(
+            "guid", *more, (f("i") + 1).alias("line_no"), "l.ledger_name", "l.amount", "l.is_deemed_positive",
             "l.is_party_ledger", "l.tax_rate", F.to_json("l.bills").alias("bill_allocations_json"),
             F.to_json("l.banks").alias("bank_allocations_json")),
-        "voucher_unknown_sections": nested.select("guid", F.posexplode("unknown").alias("i", "u")).select(
-            "guid", (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"),
+        "voucher_unknown_sections": nested.select("guid", *more, F.posexplode("unknown").alias("i", "u")).select(
+            "guid", *more, (f("i") + 1).alias("section_no"), f("u.tag").alias("section_tag"),
             f("u.xml").alias("section_xml")),
     }

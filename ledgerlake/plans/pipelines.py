@@ -4,10 +4,10 @@ Each run reads the raw tables of ``base_dir`` and writes under ``out_dir``:
 
 * ``raw_payloads`` is appended to (the archive never loses or rewrites rows);
 * ``quarantine`` is appended to with the reason of every rejected payload;
-* business tables are written whole into a new directory per run,
-  ``<out_dir>/<table>/run=<run id>``, so nothing written earlier is
-  overwritten and the voucher table and its three child tables always come
-  from one run; ``read_latest`` reads the newest completed run;
+* vouchers with their three child tables, companies and masters are added to:
+  a run appends its own records and everything stored before stays (see
+  ``plans.stored``); results of one run, such as its windows, are written
+  whole into ``<out_dir>/<table>/run=<run id>``; ``read_latest`` reads both;
 * ``sync_runs`` and ``sync_checkpoints`` are the run log and checkpoints,
   folded from one start and one finish event per payload with the same
   merges the batch and streaming jobs use, so a marker never moves back and
@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules as R
 from ledgerlake.operators import merge as M
+from ledgerlake.operators.extract import MASTER_PAYLOAD_TYPES
 from ledgerlake.plans import extraction as E
 from ledgerlake.plans import history as H
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import reports as Rp
+from ledgerlake.plans import stored as S
 from ledgerlake.plans.stage import keep
-from ledgerlake.plans.warehouse import FULL_LOAD_TYPES, PROFILE_TYPE, REPLAYED_VOUCHERS, warehouse
+from ledgerlake.plans.warehouse import EXTRACT, FULL_LOAD_TYPES, PROFILE_TYPE, REPLAYED_VOUCHERS, warehouse
+from ledgerlake.sources.folders import exists, finished_runs
 from ledgerlake.sources.payloads import archive_payloads
 
 f = F.col
@@ -54,35 +57,22 @@ def _append(df: DataFrame, run: Run, name: str) -> None:
 
 def _append_new(df: DataFrame, run: Run, name: str, key: str = "id") -> None:
     """Append the rows whose key the table lacks, so that a repeated run adds nothing."""
-    from ledgerlake.streaming.jobs import _exists
-    if _exists(df.sparkSession, run.path(name)):
+    if exists(df.sparkSession, run.path(name)):
         held = df.sparkSession.read.parquet(run.path(name)).select(f(key).alias("_held"))
         df = df.join(held, f(key) == f("_held"), "left_anti")
     _append(df, run, name)
 
 
-def _merge_vouchers(wh, records: DataFrame, run: Run) -> DataFrame:
-    """Merge voucher records into the one vouchers table and its child tables.
+def _add_vouchers(wh, events: DataFrame, run: Run, old_table: bool = False) -> None:
+    """Add voucher records, base types included, to the vouchers table and its child tables.
 
-    The table is always the merge of every record accepted by any load so
-    far: header-only records keep the lines, others replace them.
+    The table begins with the old vouchers table of the first load's folder;
+    ``old_table`` adds that of a later folder too.
     """
-    record = ["request_type", "payload_id", "guid"]
-    _append(records.select(*record).where(f("guid") != "").distinct(), run, "merged_records")
-    merged = wh.spark.read.parquet(run.path("merged_records")).distinct()
-    events = wh.with_base_type(wh.voucher_records.join(merged, record, "left_semi"))
-    if not merged.where(f("request_type") == REPLAYED_VOUCHERS).isEmpty():
-        events = events.unionByName(wh.replayed_vouchers.join(merged, record, "left_semi"))
-    store = keep(M.apply_voucher_events(wh.spark.createDataFrame([], wh.legacy_upgraded.schema), events))
-    _write_store(store, run)
-    return store
-
-
-def _write_store(store: DataFrame, run: Run) -> None:
-    """Write nested vouchers as the vouchers table and its three child tables."""
-    _replace(store.drop("inventory", "ledger", "unknown", "origin"), run, "vouchers")
-    for name, df in L.child_tables(store).items():
-        _replace(df, run, name)
+    if old_table or not finished_runs(wh.spark, run.path("vouchers")):
+        columns = ["guid", *M.HEADER_FIELDS, *M.LINE_FIELDS, "request_type", "created_at", "payload_id", "voucher_pos"]
+        events = events.select(*columns).unionByName(S.old_vouchers(wh.legacy_upgraded, events))
+    S.add_vouchers(run.folder, run.id, events)
 
 
 def _replace(df: DataFrame, run: Run, name: str) -> None:
@@ -91,32 +81,33 @@ def _replace(df: DataFrame, run: Run, name: str) -> None:
 
 
 def read_latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The newest completed run of a table written by these runs."""
-    from ledgerlake.streaming.jobs import committed_children
-    runs = committed_children(spark, f"{out_dir.rstrip('/')}/{name}", "run=")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}/{runs[-1]}")
+    """A table as the runs so far left it: merged from all of them, or written whole by the newest."""
+    if name in S.MERGED_TABLES:
+        return S.current(spark, out_dir, name)
+    return spark.read.parquet(finished_runs(spark, f"{out_dir.rstrip('/')}/{name}")[-1])
 
 
-def load_events_of(verdicts: DataFrame, load: str, sync_type, rows, marker) -> DataFrame:
+def load_events_of(verdicts: DataFrame, load: str, sync_type, rows, marker, status=None) -> DataFrame:
     """A start and a finish event for every payload of a load.
 
     ``verdicts`` carries payload_id, run_id, company_name, from_date,
     to_date, created_at, accepted and reason; the other arguments are column
-    expressions over it.  Event ids are hashed from ``load`` and payload
+    expressions over it; ``status`` is 'success' or 'failed' unless given.  Event ids are hashed from ``load`` and payload
     ids: writing the same run twice yields the same events, and different
     loads never share one.
     """
     base = verdicts.select(
         "payload_id", "run_id", sync_type.alias("sync_type"), "company_name", "from_date", "to_date",
-        "created_at", "accepted", "reason", rows.alias("rows"), marker.alias("m"))
+        "created_at", "accepted", "reason", rows.alias("rows"), marker.alias("m"),
+        (F.when(f("accepted"), "success").otherwise("failed") if status is None else status).alias("status"))
     start = base.select(F.xxhash64(F.lit(load), "payload_id", F.lit("start")).alias("event_id"), "run_id", "sync_type", "company_name",
                         "from_date", "to_date", F.lit("running").alias("status"),
                         F.lit(None).cast("bigint").alias("row_count"), F.lit(None).cast("date").alias("marker"),
                         F.lit(None).cast("string").alias("error_message"), f("created_at").alias("ts"))
     finish = base.select(F.xxhash64(F.lit(load), "payload_id", F.lit("finish")).alias("event_id"), "run_id", "sync_type", "company_name",
-                         "from_date", "to_date", F.when(f("accepted"), "success").otherwise("failed").alias("status"),
-                         F.when(f("accepted"), f("rows")).otherwise(0).cast("bigint").alias("row_count"),
-                         F.when(f("accepted"), f("m")).alias("marker"),
+                         "from_date", "to_date", f("status"),
+                         F.when(f("status") == "failed", 0).otherwise(f("rows")).cast("bigint").alias("row_count"),
+                         F.when(f("status") == "success", f("m")).alias("marker"),
                          F.when(~f("accepted"), f("reason")).alias("error_message"), f("created_at").alias("ts"))
     return start.unionByName(finish)
 
@@ -139,7 +130,7 @@ def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
                            .when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
                                                  "line_error", "bad_dates", "created_at"), run, "quarantine")
-    v = _merge_vouchers(wh, wh.accepted_records(FULL_LOAD_TYPES), run)
+    _add_vouchers(wh, wh.with_base_type(wh.accepted_records(FULL_LOAD_TYPES)), run)
     summary = Rp.summarize_load(spark, base_dir).select("payload_id", "saved", "latest_date")
     ev = load_events_of(
         verdict.join(summary, "payload_id", "left"), "vouchers",
@@ -147,7 +138,7 @@ def run_voucher_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
         .otherwise(F.concat(F.lit("vouchers:"), F.coalesce("voucher_type", F.lit("")), F.lit(":range"))),
         F.coalesce("saved", F.lit(0)), f("latest_date"))
     _control_tables(ev, run)
-    return {"vouchers": v.count(), "quarantined": verdict.where(~f("accepted")).count()}
+    return {"vouchers": read_latest(spark, out_dir, "vouchers").count(), "quarantined": verdict.where(~f("accepted")).count()}
 
 
 def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
@@ -159,7 +150,7 @@ def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
                .withColumn("reason", F.when(~f("usable"), f("status")).when(~f("accepted"), F.lit("date_window"))))
     _append(verdict.where(~f("accepted")).select("payload_id", "request_type", "company_name", "reason",
                                                  "line_error", "bad_dates", "created_at"), run, "quarantine")
-    _merge_vouchers(wh, wh.accepted_records([PROFILE_TYPE]), run)
+    _add_vouchers(wh, wh.with_base_type(wh.accepted_records([PROFILE_TYPE])), run, old_table=True)
     counts = Rp.count_headers_by_type(spark, base_dir)
     _replace(counts, run, "headers_by_type")
     saved = counts.groupBy("payload_id").agg(F.sum("headers").alias("saved"))
@@ -169,42 +160,66 @@ def run_header_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     return {"headers": counts.agg(F.sum("headers")).first()[0] or 0}
 
 
+def _add_masters(wh, run: Run, rows_of) -> None:
+    """Add the records of every master kind, as ``rows_of`` gives them, and the companies they belong to."""
+    S.add_masters(run.folder, run.id, {
+        "companies": wh.company_records, "company_loads": L.company_loads(wh),
+        **{kind: rows_of(kind) for kind in EXTRACT}})
+
+
 def run_master_load(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Companies, the seven master tables and voucher types, with their control tables."""
     run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    from ledgerlake.operators.extract import MASTER_PAYLOAD_TYPES
-    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), run,
-                "raw_payloads")
-    _replace(L.stored_companies(wh), run, "companies")
-    for name, df in L.merged_masters(wh).items():
-        _replace(df, run, name)
-    _replace(L.load_voucher_types(spark, base_dir), run, "voucher_types")
-    st = wh.master_shred.select("payload_id", "run_id", "request_type", "company_name", "created_at", "status",
-                                F.size(F.filter("records", lambda r: R.first_nonblank(r["a_NAME"], r["f_NAME"]) != ""))
-                                .alias("n"))
-    runs = wh.master_run_ok
-    verdict = (st.join(runs, "run_id", "left")
-               .withColumn("accepted", F.when(f("request_type").isin(R.MASTER_REQUEST_TYPES), f("applies"))
-                           .otherwise(f("status") == "ok"))
-               .withColumn("reason", F.when(f("status") != "ok", f("status"))
-                           .when(~f("accepted"), F.lit("no groups or ledgers")))
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(MASTER_PAYLOAD_TYPES))), run, "raw_payloads")
+    _add_masters(wh, run, wh.loaded_master_rows)
+    applying = wh.master_run_ok
+    of_run = f("request_type").isin(R.MASTER_REQUEST_TYPES)
+    named = F.size(F.filter("records", lambda r: R.first_nonblank(r["a_NAME"], r["f_NAME"]) != ""))
+    # Balances repeat the stock items, so they add no masters. A masters run ends once per company, with all it brought.
+    loads = (wh.master_shred.select(
+        "payload_id", "run_id", "company_name", "created_at", "status",
+        F.when(of_run, "masters").otherwise(f("request_type")).alias("sync_type"),
+        F.when(f("request_type") == "stock_item_balances", 0).otherwise(named).alias("n"))
+        .groupBy("run_id", "company_name", "sync_type", F.when(f("sync_type") != "masters", f("payload_id")).alias("single"))
+        .agg(F.min("payload_id").alias("payload_id"), F.max("created_at").alias("created_at"), F.sum("n").alias("n"),
+             F.min(F.when(f("status") != "ok", f("status"))).alias("fault")))
+    masters = f("sync_type") == "masters"
+    verdict = (loads.join(applying, "run_id", "left")
+               .withColumn("accepted", F.when(masters, f("applies")).otherwise(f("fault").isNull()))
+               .withColumn("reason", F.when(~f("accepted"), F.coalesce("fault", F.lit("rejected with its run"))))
                .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
-    sync = (F.when(f("request_type").isin(R.MASTER_REQUEST_TYPES), F.lit("masters"))
-            .otherwise(f("request_type")))
-    _control_tables(load_events_of(verdict, "masters", sync, f("n"), F.lit(None).cast("date")), run)
-    return {"runs": runs.count()}
+    _control_tables(load_events_of(verdict, "masters", f("sync_type"), f("n"), F.lit(None).cast("date")), run)
+    return {"runs": applying.count()}
 
 
 def run_detail_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Second phase of headers-first loading: fill lines from reconciled batches."""
+    """Second phase of headers-first loading: fill lines from reconciled batches.
+
+    Every detail payload is archived. Each run leaves one checkpoint per
+    company with the number of vouchers it filled; a rejected batch makes it 'partial'.
+    """
     run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    _merge_vouchers(wh, L.backfill_records(wh, L.find_missing_detail(spark, base_dir)), run)
-    filled = L.backfill_details(spark, base_dir)
+    kinds = ["voucher_detail_batch_by_master_id", "voucher_detail_by_master_id"]
+    _append_new(archive_payloads(wh.payloads.where(f("request_type").isin(kinds))), run, "raw_payloads")
+    records = keep(L.backfill_records(wh, L.find_missing_detail(spark, base_dir)))
+    _add_vouchers(wh, wh.with_base_type(records), run)
+    filled = keep(L.backfill_details(spark, base_dir))
+    batches = keep(L.reconcile(wh))
     _replace(filled, run, "backfilled_vouchers")
-    _replace(L.reconcile_detail_batches(spark, base_dir), run, "detail_batch_reconciliation")
+    _replace(batches, run, "detail_batch_reconciliation")
     _replace(L.backfill_run_status(spark, base_dir), run, "detail_runs")
+    saved = records.groupBy("payload_id").agg(F.count_distinct("guid").alias("saved"))
+    per_run = (batches.join(saved, "payload_id", "left").groupBy("run_id", "company_name")
+               .agg(F.min("payload_id").alias("payload_id"), F.max("created_at").alias("created_at"),
+                    F.sum(F.coalesce("saved", F.lit(0))).alias("saved"), F.count_if(~f("accepted")).alias("rejected"))
+               .withColumn("accepted", f("rejected") == 0)
+               .withColumn("reason", F.when(~f("accepted"), F.concat("rejected", F.lit(" detail batches rejected"))))
+               .withColumn("from_date", F.lit(None).cast("date")).withColumn("to_date", F.lit(None).cast("date")))
+    status = F.when(f("accepted"), "success").otherwise("partial")
+    _control_tables(load_events_of(per_run, "details", F.lit("voucher_details_batched"), f("saved"),
+                                   F.lit(None).cast("date"), status), run)
     return {"filled": filled.where("filled").count()}
 
 
@@ -248,7 +263,7 @@ def run_single_fetches(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     by_id = L.fetch_voucher_by_master_id(spark, base_dir).select("payload_id", "status", "guid")
     results = by_guid.unionByName(by_id)
     ok = results.where(f("status") == "ok")
-    _merge_vouchers(wh, wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi"), run)
+    _add_vouchers(wh, wh.with_base_type(wh.voucher_records.join(ok, ["payload_id", "guid"], "left_semi")), run)
     verdict = (wh.payload_verdict.where(f("request_type").isin(kinds)).drop("status", "accepted")
                .join(results, "payload_id")
                .withColumn("accepted", f("status") == "ok")
@@ -271,9 +286,8 @@ def run_replays(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
         (F.lit(-1) * (f("request_id") * 100 + f("step"))).alias("id"), F.lit(None).cast("bigint").alias("sync_run_id"),
         "request_type", "company_name", "request_xml", "response_xml",
         F.sha2("response_xml", 256).alias("response_sha256"), "created_at"), run, "raw_payloads")
-    for name, table in Rp.stored_masters(wh).items():
-        _replace(table, run, name)
-    _merge_vouchers(wh, wh.replayed_vouchers, run)
+    _add_masters(wh, run, wh.stored_master_rows)
+    _add_vouchers(wh, wh.replayed_vouchers, run)
     newest = (wh.replayed_vouchers.groupBy(f("payload_id").alias("request_id"))
               .agg(F.max("voucher_date").alias("latest_date")).withColumn("sync_type", F.lit(REPLAYED_VOUCHERS)))
     results = wh.replays.select(
@@ -294,11 +308,10 @@ def run_incremental(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     Markers written by earlier runs into ``out_dir`` count beside those of
     ``base_dir``, so the next run goes on where this one ended.
     """
-    from ledgerlake.streaming.jobs import _exists
     run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     events = wh.table("load_events")
-    if _exists(spark, run.path("load_events")):
+    if exists(spark, run.path("load_events")):
         events = events.unionByName(spark.read.parquet(run.path("load_events")), allowMissingColumns=True)
     plan = keep(L.load_incremental(spark, base_dir, events=events))
     _replace(plan, run, "incremental_requests")
@@ -343,14 +356,13 @@ def run_rebuild(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """The vouchers table and its child tables rebuilt from everything ever received; rejects quarantined."""
     run = Run(out_dir)
     wh = warehouse(spark, base_dir)
-    store = keep(L.rebuilt_vouchers(wh))
-    _write_store(store, run)
+    _add_vouchers(wh, L.received_vouchers(wh), run, old_table=True)
     rejected = wh.payload_verdict.where(~f("accepted"))
     batches = L.reconcile(wh).where(f("usable") & ~f("accepted"))
     _replace(rejected.select("payload_id", F.when(~f("usable"), f("status")).otherwise("date_window").alias("reason"))
              .unionByName(batches.join(rejected, "payload_id", "left_anti")
                           .select("payload_id", F.lit("detail_mismatch").alias("reason"))), run, "rebuild_quarantine")
-    return {r["source"]: r["count"] for r in store.groupBy("source").count().collect()}
+    return {r["source"]: r["count"] for r in L.rebuilt_vouchers(wh).groupBy("source").count().collect()}
 
 
 def run_master_history(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
@@ -367,7 +379,7 @@ def run_latest_headers(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     run = Run(out_dir)
     wh = warehouse(spark, base_dir)
     records = keep(L.latest_header_records(wh))
-    _merge_vouchers(wh, records, run)
+    _add_vouchers(wh, wh.with_base_type(records), run)
     saved = records.groupBy("payload_id").agg(F.count_distinct("guid").alias("saved"))
     events = load_events_of(wh.payload_verdict.join(saved, "payload_id").withColumn("accepted", F.lit(True))
                             .withColumn("reason", F.lit(None).cast("string")),
@@ -381,8 +393,8 @@ def _load_windows(wh, outcomes: DataFrame, load: str, run: Run) -> int:
     windows = keep(outcomes)
     _replace(windows, run, f"{load}_windows")
     days = L.window_days(windows.where(f("status") == "success")).select("company_name", "voucher_type", "voucher_date")
-    _merge_vouchers(wh, wh.accepted_records(["vouchers_collection_range"])
-                    .join(days.distinct(), days.columns, "left_semi"), run)
+    _add_vouchers(wh, wh.with_base_type(wh.accepted_records(["vouchers_collection_range"])
+                                        .join(days.distinct(), days.columns, "left_semi")), run)
     # One finish event per window: a failed window caps the marker at the day before it.
     ev_src = windows.where(f("window_no") > 0).select(
         F.xxhash64(F.lit(run.id), "request_id", "company_name", "voucher_type", "window_no").alias("payload_id"),

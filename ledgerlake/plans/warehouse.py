@@ -23,6 +23,7 @@ from ledgerlake.operators import extract as X
 from ledgerlake.operators.hierarchy import attach_base_type, resolve_base_type, scope_voucher_types
 from ledgerlake.plans.stage import keep
 from ledgerlake.sources.exports import BUNDLE_FILES, decode_export, replay_files
+from ledgerlake.sources.folders import fingerprint
 from ledgerlake.sources.payloads import shred_payloads
 from ledgerlake.sources.tables import read_table
 
@@ -60,9 +61,7 @@ EXTRACT = {
 
 def warehouse(spark: SparkSession, base_dir: str) -> "Warehouse":
     """The memoised warehouse of ``base_dir`` as it now is, for this Spark application."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
-    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
-    key = (spark.sparkContext.applicationId, base_dir, held.getFileCount(), held.getLength())
+    key = (spark.sparkContext.applicationId, base_dir, fingerprint(spark, base_dir))
     if key not in _CACHE:
         _CACHE[key] = Warehouse(spark, base_dir)
     return _CACHE[key]
@@ -346,9 +345,14 @@ class Warehouse:
         sh = self.master_shred.join(self.master_run_ok.where("applies").select("run_id"), "run_id", "left_semi")
         return EXTRACT[kind](sh).withColumn("company_name", F.coalesce("company_name", F.lit("")))
 
+    def loaded_master_rows(self, kind: str) -> DataFrame:
+        """``master_rows``; for voucher types, which no masters run holds, all that load."""
+        rows = self.voucher_type_records if kind == "voucher_types" else self.master_rows(kind)
+        return rows.withColumn("company_name", F.coalesce("company_name", F.lit("")))
+
     def stored_master_rows(self, kind: str) -> DataFrame:
-        """``master_rows`` (for voucher types, all that load) and the records of replayed files."""
-        loaded = self.voucher_type_records if kind == "voucher_types" else self.master_rows(kind)
+        """``loaded_master_rows`` and the records of replayed files."""
+        loaded = self.loaded_master_rows(kind)
         table = "stock_items" if kind == "stock_balances" else kind
         counted = (self.replayed_masters.where(f("master_table") == table)
                    .select((f("request_id") * 100 + f("step")).alias("payload_id"), "name"))

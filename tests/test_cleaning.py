@@ -25,3 +25,11 @@ def test_names_change_only_in_tags(spark):
     for r in got:
         assert r["once"] == CASES[r["i"]][1]
         assert r["twice"] == r["once"]
+
+
+def test_cleaning_twice_equals_once(spark):
+    texts = ["<A>&#&#1;1;</A>", "<A>&#\x011;x&#x&#2;1F;</A>", "<A>&#\r1;&#1\r3;</A>", "<A\r:B C:D='&#&#&#1;1;1;'>&amp;&#9;</A\r:B>", "<P:A/>\r\n"]
+    once = spark.createDataFrame([(t,) for t in texts], "x string").select(clean_xml("x").alias("x"))
+    rows = once.select("x", clean_xml("x").alias("again")).collect()
+    assert [r["x"] for r in rows] == [r["again"] for r in rows] == [
+        "<A></A>", "<A>x</A>", "<A>&#13;</A>", "<A__B C__D=''>&amp;&#9;</A__B>", "<P__A/>\n"]

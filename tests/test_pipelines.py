@@ -5,9 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import pipelines as PL
 from ledgerlake.plans import publish as P
+from ledgerlake.plans import stored as ST
+
+
+def old_guids(spark, folder):
+    return spark.read.parquet(os.path.join(folder, "legacy_vouchers.parquet")).select("guid").where("guid != ''")
 
 
 def test_voucher_run_writes_everything(spark, small_dir):
@@ -17,7 +24,8 @@ def test_voucher_run_writes_everything(spark, small_dir):
                  "voucher_unknown_sections", "sync_runs", "sync_checkpoints"):
         assert os.path.isdir(os.path.join(out, name)), name
     v = PL.read_latest(spark, out, "vouchers")
-    assert v.count() == res["vouchers"] == L.load_vouchers(spark, small_dir).count()
+    assert v.count() == res["vouchers"] == \
+        L.load_vouchers(spark, small_dir).select("guid").union(old_guids(spark, small_dir)).distinct().count()
     inv = PL.read_latest(spark, out, "voucher_inventory_entries").count()
     assert inv == L.load_vouchers(spark, small_dir).agg({"n_inventory": "sum"}).first()[0]
     cps = PL.read_latest(spark, out, "sync_checkpoints")
@@ -100,7 +108,8 @@ def test_backfills_store_what_they_load(spark, small_dir):
     out = tempfile.mkdtemp(prefix="ledgerlake-run-")
     PL.run_latest_headers(spark, small_dir, out)
     headers = PL.read_latest(spark, out, "vouchers")
-    assert headers.count() == L.headers_from_latest_payload(spark, small_dir).select("guid").distinct().count()
+    received = L.headers_from_latest_payload(spark, small_dir).select("guid")
+    assert headers.count() == received.union(old_guids(spark, small_dir)).distinct().count()
     PL.run_detail_backfill(spark, small_dir, out)
     vouchers = PL.read_latest(spark, out, "vouchers")
     filled = L.backfill_details(spark, small_dir).where("filled").select("guid")
@@ -116,7 +125,7 @@ def test_replayed_vouchers_reach_the_vouchers_table(spark, small_dir):
     out = tempfile.mkdtemp(prefix="ledgerlake-run-")
     PL.run_replays(spark, small_dir, out)
     stored = {r["guid"]: r for r in PL.read_latest(spark, out, "vouchers").collect()}
-    assert stored.keys() == wanted.keys()
+    assert stored.keys() == wanted.keys() | {r["guid"] for r in old_guids(spark, small_dir).collect()}
     assert all(stored[g][c] == r[c] for g, r in wanted.items() for c in ("company_name", "base_voucher_type", "n_ledger"))
     assert {"address", "gstin"} <= set(PL.read_latest(spark, out, "ledgers").columns)
 
@@ -139,3 +148,62 @@ def test_company_families_and_master_histories_are_stored(spark, small_dir):
     assert PL.read_latest(spark, out, "vouchers").count() >= saved
     PL.run_master_history(spark, small_dir, out)
     assert {"gstin", "valid_to", "changed"} <= set(PL.read_latest(spark, out, "ledgers_history").columns)
+
+
+def halves(spark, folder):
+    """Two folders with all tables, each with every second masters run and voucher payload."""
+    out = []
+    for half in (0, 1):
+        to = tempfile.mkdtemp(prefix="ledgerlake-half-")
+        for name in os.listdir(folder):
+            if name != "payloads.parquet":
+                os.symlink(os.path.join(folder, name), os.path.join(to, name))
+        spark.read.parquet(os.path.join(folder, "payloads.parquet")).where(f"pmod(run_id, 2) = {half}") \
+            .coalesce(1).write.parquet(os.path.join(to, "payloads.parquet"))
+        out.append(to)
+    return out
+
+
+def test_loads_add_to_what_other_folders_loaded(spark, small_dir):
+    first, second = halves(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    for folder in (first, second):
+        PL.run_voucher_load(spark, folder, out)
+        PL.run_master_load(spark, folder, out)
+    PL.run_voucher_load(spark, first, out)      # loading the older half again changes nothing
+
+    def rows(df, *cols):
+        return sorted(map(str, (tuple(r) for r in df.select(*cols).collect())))
+
+    whole = L.load_vouchers(spark, small_dir)
+    stored = PL.read_latest(spark, out, "vouchers")
+    cols = ["guid", "company_name", "voucher_date", "narration", "n_inventory", "n_ledger", "n_unknown"]
+    assert rows(stored.join(whole, "guid", "left_semi"), *cols) == rows(whole, *cols)
+    assert whole.join(stored, "guid", "left_anti").count() == 0
+    for table, n in (("voucher_inventory_entries", "n_inventory"), ("voucher_ledger_entries", "n_ledger"),
+                     ("voucher_unknown_sections", "n_unknown")):
+        assert PL.read_latest(spark, out, table).count() == (whole.agg({n: "sum"}).first()[0] or 0)
+    masters = L.load_masters(spark, small_dir)
+    for table in ("groups", "ledgers", "stock_items", "godowns"):
+        assert rows(PL.read_latest(spark, out, table), "company_name", "name", "parent") == \
+            rows(masters.where(masters.master_table == table), "company_name", "name", "parent")
+    copy = tempfile.mkdtemp(prefix="ledgerlake-copy-")
+    ST.write_current(spark, out, copy)
+    assert spark.read.parquet(os.path.join(copy, "vouchers")).count() == stored.count()
+
+
+def test_masters_and_backfills_leave_one_checkpoint_per_company(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ledgerlake-run-")
+    PL.run_master_load(spark, small_dir, out)
+    PL.run_detail_backfill(spark, small_dir, out)
+    events = spark.read.parquet(os.path.join(out, "load_events"))
+    ended = events.where("sync_type = 'masters' and status != 'running'")
+    assert ended.count() == ended.select("run_id", "company_name").distinct().count()
+    masters = {r["company_name"]: r["n"] for r in L.load_masters(spark, small_dir).groupBy("company_name")
+               .agg(F.count("*").alias("n")).collect()}
+    counted = {r["company_name"]: r["last_row_count"] for r in PL.read_latest(spark, out, "sync_checkpoints")
+               .where("entity_type = 'masters' and last_sync_status = 'success'").collect()}
+    assert counted and all(0 < n <= masters[c] * 2 for c, n in counted.items()) and max(counted.values()) > 20
+    details = PL.read_latest(spark, out, "sync_checkpoints").where("entity_type = 'voucher_details_batched'").collect()
+    companies = L.reconcile_detail_batches(spark, small_dir).select("company_name").distinct().count()
+    assert len(details) == companies and {r["last_sync_status"] for r in details} <= {"success", "partial"}
