@@ -171,8 +171,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large archive is read in many splits and is left as it is; a small one
     (few files or row groups) is spread round-robin so that parsing, the
-    costly step, is not serialised on a single task.
+    costly step, is not serialised on a single task. A stream's files are read
+    as they arrive.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

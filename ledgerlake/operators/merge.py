@@ -84,17 +84,17 @@ COMPANY_FIELDS = ["formal_name", "currency_code", "country", "state_name", "pinc
                   "income_tax_number"]
 
 
-def merge_companies(records: DataFrame, touches: DataFrame, fields: list[str]) -> DataFrame:
-    """Company list records upserted by name; masters loads only touch.
+def merge_companies(records: DataFrame, touches: DataFrame | None, fields: list[str]) -> DataFrame:
+    """Company list records upserted by name; masters loads, if any, only touch.
 
     ``records``: name, fields..., created_at, payload_id, record_pos.
     ``touches``: name, created_at, payload_id.
     """
-    ev = (records.select("name", *fields, "created_at", "payload_id", "record_pos",
-                         F.lit(True).alias("is_record"))
-          .unionByName(touches.select("name", *[F.lit(None).cast("string").alias(c) for c in fields],
-                                      "created_at", "payload_id", F.lit(0).cast("int").alias("record_pos"),
-                                      F.lit(False).alias("is_record"))))
+    ev = records.select("name", *fields, "created_at", "payload_id", "record_pos", F.lit(True).alias("is_record"))
+    if touches is not None:
+        ev = ev.unionByName(touches.select("name", *[F.lit(None).cast("string").alias(c) for c in fields],
+                                           "created_at", "payload_id", F.lit(0).cast("int").alias("record_pos"),
+                                           F.lit(False).alias("is_record")))
     seq = F.struct("created_at", "payload_id", "record_pos")
     agg = ev.groupBy("name").agg(
         F.max_by(F.struct(*fields), F.when(f("is_record"), seq)).alias("r"),
