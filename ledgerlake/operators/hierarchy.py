@@ -104,9 +104,9 @@ def resolve_base_type(starts: DataFrame, scoped: DataFrame) -> DataFrame:
 
 
 def ancestors(scoped: DataFrame) -> DataFrame:
-    """Every (company_name, voucher_type_name, ancestor) through parent links.
+    """Every (company_name, voucher_type_name, ancestor, step) through parent links, numbered from 1.
 
-    A type is its own ancestor; the walk stops at a blank parent or a name
+    A type is its own first ancestor; the walk stops at a blank parent or a name
     already on the path.
     """
     spark = scoped.sparkSession
@@ -121,7 +121,7 @@ def ancestors(scoped: DataFrame) -> DataFrame:
           FROM up u JOIN {view} t ON t.company_name = u.company_name AND t.name = u.cur
           WHERE t.parent <> '' AND NOT array_contains(u.visited, t.parent)
         )
-        SELECT DISTINCT company_name, start AS voucher_type_name, cur AS ancestor FROM up
+        SELECT DISTINCT company_name, start AS voucher_type_name, cur AS ancestor, size(visited) AS step FROM up
     """)
 
 

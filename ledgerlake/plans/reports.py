@@ -11,6 +11,7 @@ from ledgerlake.operators.families import date_windows, select_company_family
 from ledgerlake.operators.hierarchy import ancestors
 from ledgerlake.operators.ranking import rank_within
 from ledgerlake.plans import loads as L
+from ledgerlake.plans.stage import keep
 from ledgerlake.plans.warehouse import MASTER_TABLES, PROFILE_TYPE, FULL_LOAD_TYPES, latest, warehouse
 from ledgerlake.sources.payloads import archive_payloads
 
@@ -170,6 +171,31 @@ def classify_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return mark_latest(classify_rounds(_wh(spark, base_dir).table("probe_log")))
 
 
+def feed_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every outage of each source feed: consecutive unhealthy rounds, with start, end and extent."""
+    return outages(_wh(spark, base_dir).table("probe_log"))
+
+
+def outages(probes: DataFrame) -> DataFrame:
+    """The unhealthy rounds between two healthy ones have the same number of healthy rounds before them.
+
+    That number is a running total, so a feed with very many rounds is spread over tasks.
+    """
+    counted = probes.groupBy("feed_id", "round_id").agg(F.count(F.lit(1)).alias("probes"))
+    rounds = classify_rounds(probes).join(counted, ["feed_id", "round_id"])
+    healthy = (f("status") == "healthy").cast("long")
+    placed = keep(rank_within(rounds, "feed_id", [f("checked_at"), f("round_id")], totals={"healthy_before": healthy}))
+    ends = placed.where("status = 'healthy'").select("feed_id", (f("healthy_before") - 1).alias("healthy_before"),
+                                                     f("checked_at").alias("ended_at"))
+    first = F.min(F.struct("checked_at", "round_id"))
+    down = placed.where("status != 'healthy'").groupBy("feed_id", "healthy_before").agg(
+        first.alias("first"), F.count(F.lit(1)).alias("rounds"), F.sum("probes").alias("probes"),
+        F.array_sort(F.collect_set("status")).alias("statuses"))
+    return down.join(ends, ["feed_id", "healthy_before"], "left").select(
+        "feed_id", f("first.round_id").alias("first_round_id"), f("first.checked_at").alias("started_at"), "ended_at",
+        "rounds", "probes", "statuses")
+
+
 def recent_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten newest runs, each voucher-load label marking its newest run."""
     runs = M.merge_run_log(_wh(spark, base_dir).table("load_events"))
