@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import string
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import documents, new_path, packed, stored
+from ledgerlake.sources.folders import exists
 
 
 def text_digest(text: Column) -> Column:
@@ -34,73 +34,80 @@ def text_digest(text: Column) -> Column:
     return F.sha2(folded.cast("binary"), 256)
 
 
-@dataclass(frozen=True)
 class DigestIndex:
-    """A bucketed table (text_sha256, keep_id) at ``path``."""
+    """A bucketed table (text_sha256, keep_id, batch) at ``path``; ``batch`` names the call that added the text.
 
-    spark: SparkSession
-    table: str
-    buckets: int
-
-    @staticmethod
-    def open(spark: SparkSession, path: str | None = None, buckets: int | None = None) -> "DigestIndex":
-        """Open the index stored at ``path``, or start an empty one there.
+    The number of buckets is fixed when the index is made and stored beside
+    it: digests written by another number could not be found again.
+    """
 
-        ``buckets`` is fixed when the index is made; reopen it with the same
-        number. It defaults to the session's shuffle partitions.
-        """
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        table = f"digest_index_{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
+        """Open the index at ``path``, or start an empty one with ``buckets``, by default the shuffle partitions."""
         path = path or new_path(spark, "digest-index")
-        spark.sql(f"CREATE TABLE {table} (text_sha256 STRING, keep_id BIGINT) USING parquet "
+        layout = f"{path}/_layout"
+        if exists(spark, layout):
+            made_with = spark.read.parquet(layout).first()["buckets"]
+            if buckets not in (None, made_with):
+                raise ValueError(f"the index at {path} has {made_with} buckets, not {buckets}")
+            buckets = made_with
+        elif exists(spark, path):
+            raise ValueError(f"{path} holds no digest index")
+        else:
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(layout)
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self.table = f"digest_index_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE TABLE {self.table} (text_sha256 STRING, keep_id BIGINT, batch STRING) USING parquet "
                   f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'")
-        return DigestIndex(spark, table, buckets)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def append(self, groups: DataFrame) -> None:
-        """Add the digests of ``groups`` that the index lacks."""
+    def append(self, groups: DataFrame) -> str:
+        """Add the digests of ``groups``, a stored table, that the index lacks; returns the name of this batch."""
+        batch = uuid.uuid4().hex
         fresh = groups.join(self.rows().hint("merge"), "text_sha256", "left_anti")
-        (fresh.select("text_sha256", "keep_id").repartition(self.buckets, "text_sha256")
+        (fresh.select("text_sha256", "keep_id", F.lit(batch).alias("batch")).repartition(self.buckets, "text_sha256")
          .write.insertInto(self.table))
+        return batch
 
 
 def add_to_index(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Deduplicate a batch against ``index``, append what is new, and return one row per document.
+    """Add what is new of a batch to ``index``, then read from it which document stands for each text.
 
-    Columns: doc_id, keep_id (the document that stands for this text),
-    group_size (rows of the batch with this text), kept, text_sha256.
+    One row per document: doc_id, keep_id (the document that stands for this
+    text), group_size (rows of the batch with this text), kept, text_sha256.
     """
     digests = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                                  text_digest(F.col("text")).alias("text_sha256")), "digests")
-    groups = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    groups = stored(groups, "digest-groups")
-    known = index.rows().withColumnRenamed("keep_id", "known_id").withColumn("known", F.lit(True))
-    settled = stored(groups.join(known.hint("merge"), "text_sha256", "left")
-                     .withColumn("keep_id", F.when(F.col("known"), F.col("known_id")).otherwise(F.col("keep_id")))
-                     .select("text_sha256", "keep_id", "group_size", F.coalesce("known", F.lit(False)).alias("known")),
-                     "digest-keepers")
-    index.append(groups)
-    return (digests.join(settled.hint("merge"), "text_sha256")
-            .select("doc_id", "keep_id", "group_size",
-                    (~F.col("known") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"))
+    groups = stored(digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
+                    "digest-groups")
+    batch = index.append(groups)
+    keepers = stored(groups.drop("keep_id").join(index.rows().hint("merge"), "text_sha256"), "digest-keepers")
+    kept = (F.col("batch") == batch) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return (digests.join(keepers.hint("merge"), "text_sha256")
+            .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"))
+
+
+def one_per_text(docs: DataFrame) -> DataFrame:
+    """(text_sha256, document, keep_id) of each text; copies are folded in each task before they move."""
+    return (packed(docs).withColumn("text_sha256", text_digest(F.col("text"))).groupBy("text_sha256")
+            .agg(F.max_by("document", F.coalesce("doc_id", F.lit(-2**63))).alias("document"),
+                 F.max("doc_id").alias("keep_id")))
 
 
 def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that stay, whole and with their own columns; their digests join ``index``.
 
-    Copies are folded inside each task before the shuffle, so a text that
-    fills a third of the table moves once per task.
+    The folded texts are stored before they meet the index: Spark would
+    otherwise move that join below the folding and send every copy whole.
     """
-    kept = (packed(docs).withColumn("text_sha256", text_digest(F.col("text"))).groupBy("text_sha256")
-            .agg(F.max_by("document", F.coalesce("doc_id", F.lit(-2**63))).alias("document"),
-                 F.max("doc_id").alias("keep_id")))
-    fresh = stored(kept.join(index.rows().hint("merge"), "text_sha256", "left_anti"), "distinct")
-    index.append(fresh)
-    return fresh.select("document.*")
+    candidates = stored(one_per_text(docs), "candidates")
+    batch = index.append(candidates.select("text_sha256", "keep_id"))
+    added = index.rows().where(F.col("batch") == batch).select("text_sha256")
+    return candidates.join(added.hint("merge"), "text_sha256", "left_semi").select("document.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for its text, from a new index."""
-    return add_to_index(documents(spark, folder), DigestIndex.open(spark))
+    return add_to_index(documents(spark, folder), DigestIndex(spark))

@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.cuckoo import CuckooFilter
-from ledgerlake.llm.storage import documents, exists, new_path, packed, stored
+from ledgerlake.llm.storage import documents, new_path, packed, stored
+from ledgerlake.sources.folders import exists
 
 SHORTEST = 20
 _WHITE = " \t\n\v\f\r"

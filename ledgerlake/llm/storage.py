@@ -38,11 +38,6 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read from there."""
     path = new_path(df.sparkSession, name)

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import cuckoo, line_dedup, source_divergence, vector_codes
+from ledgerlake.llm import cuckoo, exact_dedup, line_dedup, source_divergence, vector_codes
 
 DOCS = "doc_id long, text string, lang string, source string"
 EXTRA = ["line", "keeper", "going", "digest", "copies", "document", "term", "p", "count", "code", "error", "of_label"]
@@ -105,6 +105,25 @@ def test_cuckoo_filter_forgets_only_what_is_removed():
     assert not cuckoo.CuckooFilter(np.zeros((16, 4), np.uint16)).add(keys)
 
 
+# ---------------------------------------------------------------- digests
+
+def test_digest_index_is_found_again_with_other_settings(spark):
+    texts = spark.createDataFrame([(i, f"text number {i}", "en", "a") for i in range(200)], DOCS)
+    index = exact_dedup.DigestIndex(spark, buckets=12)
+    assert exact_dedup.distinct_documents(texts, index).count() == 200
+    again = exact_dedup.DigestIndex(spark, index.path)
+    assert again.buckets == 12 and exact_dedup.distinct_documents(texts, again).count() == 0
+    assert {r["kept"] for r in exact_dedup.add_to_index(texts, again).collect()} == {False}
+    with pytest.raises(ValueError):
+        exact_dedup.DigestIndex(spark, index.path, buckets=8)
+
+
+def test_copies_are_folded_before_they_move(spark):
+    copies = spark.createDataFrame([(i, "the same text", "en", "a") for i in range(50)], DOCS)
+    plan = exact_dedup.one_per_text(copies)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "partial_max_by" in plan.split("Exchange")[-1]
+
+
 # ---------------------------------------------------------------- sources
 
 def divergences(docs, least, top):
