@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.distinct_documents(docs, exact_dedup.DigestIndex.open(spark))
+    return exact_dedup.distinct_documents(docs, exact_dedup.DigestIndex(spark))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
