@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
+#: Elements that stand inside a block of text as a word does: controls, media, scripts and formulas.
+WITHIN = set("audio button canvas embed iframe input map math noscript object picture progress meter script select source style "
+             "svg template textarea track video annotation mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup "
+             "msup mtable mtd mtext mtr munder munderover semantics rp rt ruby".split())
 #: Elements of running text: they are parts of an article, never the article itself.
 TEXT = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
 #: Elements that never hold article text.
@@ -58,6 +62,8 @@ class Element:
     skipped: bool
     article: bool
     number: int
+    #: Whether it stands inside a block, as an element of ``WITHIN`` or a part of one.
+    within: bool = False
     #: Elements from here outwards whose names call them parts around the article, and those that are whole articles.
     doubtful: tuple[int, ...] = ()
     articles: tuple[int, ...] = ()
@@ -100,6 +106,8 @@ class PageReader(HTMLParser):
             self.line.tags += 1
             if tag == "br":
                 self.handle_data(" ")
+        elif tag in WITHIN or self.open and self.open[-1].within:
+            self.line.tags += 1
         else:
             self.end_line()
         if tag in VOID:
@@ -121,7 +129,8 @@ class PageReader(HTMLParser):
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or not page and tag != "main" and bool(
             re.search(r"display\s*:\s*none", values.get("style") or ""))
         skipped = outer.skipped or tag in NEVER or hidden or around and tag in INLINE
-        element = Element(tag, skipped, in_article, self.count, outer.doubtful, outer.articles)
+        within = tag in WITHIN or skipped and outer.within
+        element = Element(tag, skipped, in_article, self.count, within, outer.doubtful, outer.articles)
         self.open.append(element)
         if named:
             self.named.add(self.count)
@@ -145,6 +154,9 @@ class PageReader(HTMLParser):
         if tag in INLINE:
             self.line.tags += 1
             self.leave(tag, within=tuple(e.tag for e in self.open[-1:] if e.tag not in INLINE))
+        elif tag in WITHIN or self.open and self.open[-1].within:
+            self.line.tags += 1
+            self.leave(tag)
         else:
             self.end_line()
             self.leave(tag)
@@ -235,10 +247,13 @@ def main_text(html: str | None, spread: float = 1.0, enough: float = 0.8) -> str
     looked for around the smallest element (of more than one line, or named as
     an article) with ``enough`` of the content that the clusters mark. Null,
     empty and textless pages give an empty string; character references are
-    decoded; markup cut short is read as far as it goes.
+    decoded; a comment or tag that is never closed ends the page.
     """
     reader = PageReader()
     reader.feed(html or "")
+    # What the parser could not finish: text, or markup without its end.
+    if re.match("<[a-zA-Z/!?]", reader.rawdata):
+        reader.rawdata = ""
     reader.close()
     reader.end_line()
     texts = [" ".join("".join(line.parts).split()) for line in reader.lines]

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import cuckoo, exact_dedup, line_dedup, source_divergence, vector_codes
+from ledgerlake.llm import cuckoo, exact_dedup, html_text, line_dedup, source_divergence, vector_codes
 
 DOCS = "doc_id long, text string, lang string, source string"
 EXTRA = ["line", "keeper", "going", "digest", "copies", "document", "term", "p", "count", "code", "error", "of_label"]
@@ -224,3 +224,25 @@ def test_search_prefers_the_lower_of_equally_near_entries():
     found, distance = vector_codes.Codebook.of(entries).search(parts)
     every = ((parts[:, None] - entries[None]) ** 2).sum(axis=2)
     assert found.tolist() == every.argmin(axis=1).tolist() and distance.tolist() == every.min(axis=1).tolist()
+
+
+# ---------------------------------------------------------------- pages
+
+@pytest.mark.parametrize("inside", [
+    "<button>Copy</button>", "<script>track('x')</script>", "<picture><source srcset=a><img src=b></picture>", "<style>p {}</style>",
+    "<svg><title>icon</title><path d=''/></svg>", "<input type=checkbox>", "<noscript>enable scripts</noscript>"])
+def test_elements_inside_a_paragraph_do_not_split_it(inside):
+    other = "This is another paragraph of the article with enough words to count as text."
+    page = f"<article><h1>Title</h1><p>The first words of it {inside} and the last words of it.</p><p>{other}</p></article>"
+    assert html_text.main_text(page) == f"Title\n\nThe first words of it and the last words of it.\n\n{other}"
+
+
+def test_formulas_stay_in_their_paragraph():
+    page = "<article><p>The sum <math><mi>a</mi><mo>+</mo><mi>b</mi></math> is known to all readers.</p><p>More text follows here.</p></article>"
+    assert html_text.main_text(page) == "The sum a+b is known to all readers.\n\nMore text follows here."
+
+
+@pytest.mark.parametrize("end", ["<!-- note <p>never shown", "<p class='cut", "</p", "<!-- "])
+def test_unclosed_markup_is_no_text(end):
+    page = "<article><p>A paragraph with enough words in it.</p><p>And one more of these.</p>"
+    assert html_text.main_text(page + end) == "A paragraph with enough words in it.\n\nAnd one more of these."
