@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules as R
 from ledgerlake.operators import merge as M
+from ledgerlake.operators.asof import as_of_join
 from ledgerlake.operators.families import date_windows, select_company_family
 from ledgerlake.operators.hierarchy import ancestors
 from ledgerlake.operators.ranking import rank_within
@@ -327,16 +328,15 @@ def missed_backdated_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
                    ["guid"], ["neg"], ["company_name", "voucher_type", "voucher_date", "created_at"])
     ev = (M.dedupe_events(wh.table("load_events")).where((f("status") == "success") & f("marker").isNotNull())
           .select("company_name", "sync_type", "ts", "marker"))
-    # When each marker date was first reached: at most one entry a day, so each voucher meets one short list.
-    reached = (ev.groupBy("company_name", "sync_type", "marker").agg(F.min("ts").alias("ts"))
-               .groupBy("company_name", "sync_type").agg(F.collect_list(F.struct("marker", "ts")).alias("markers")))
-    passed = F.filter("markers", lambda m: m["ts"] < f("created_at"))
-    j = (first.withColumn("sync_type", F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")))
-         .join(reached, ["company_name", "sync_type"])
-         .withColumn("marker", F.array_max(F.transform(passed, lambda m: m["marker"]))))
-    return j.where(f("voucher_date") <= f("marker")).select(
-        "guid", "company_name", "voucher_type", "voucher_date",
-        f("created_at").cast("timestamp_ntz").alias("first_seen"), "marker")
+    # The furthest marker at each moment; a voucher meets the one in force when it was first received.
+    key = ["company_name", "sync_type"]
+    so_far = Window.partitionBy(*key).orderBy("ts")
+    reached = (ev.groupBy(*key, f("ts").cast("timestamp_ntz").alias("ts")).agg(F.max("marker").alias("marker"))
+               .withColumn("marker", F.max("marker").over(so_far)))
+    received = (first.withColumn("sync_type", F.concat(F.lit("vouchers:"), f("voucher_type"), F.lit(":range")))
+                .withColumn("ts", f("created_at").cast("timestamp_ntz")))
+    return as_of_join(received, reached, key, ["ts"], ["marker"]).where(f("voucher_date") <= f("marker")).select(
+        "guid", "company_name", "voucher_type", "voucher_date", f("ts").alias("first_seen"), "marker")
 
 
 def estimate_distinct_vouchers(spark: SparkSession, base_dir: str, exact_below: int = 1000) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from ledgerlake.functions.cleaning import clean_xml
 
 CASES = [

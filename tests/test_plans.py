@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+
 
 from ledgerlake.operators import extract as X
 from ledgerlake.sources.tables import read_table

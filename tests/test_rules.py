@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerlake.functions import rules as R
 from ledgerlake.functions.cleaning import clean_xml, line_error, redact
 from ledgerlake.operators.families import derive_fiscal_years

@@ -95,3 +95,9 @@ def test_rows_meet_the_version_in_force(spark):
     for r in got.collect():
         earlier = [v for v in versions if v[0] == r["k"] and v[1:3] < (r["t"], r["n"])]
         assert r["version"] == (max(earlier, key=lambda v: v[1:3])[3] if earlier else None)
+    following = as_of_join(spark.createDataFrame(rows, "id int, k string, t int, n int"),
+                           spark.createDataFrame(versions, "k string, t int, n int, version string"), ["k"], ["t", "n"], ["version"],
+                           parts=9, later=True)
+    for r in following.collect():
+        after = [v for v in versions if v[0] == r["k"] and v[1:3] > (r["t"], r["n"])]
+        assert r["version"] == (min(after, key=lambda v: v[1:3])[3] if after else None)
