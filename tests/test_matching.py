@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+from ledgerlake.operators.components import groups_by_shared_key
 from ledgerlake.plans import estimates, matching, reports
 
 DAY = dt.date(2025, 4, 1)
@@ -110,3 +111,39 @@ def test_outages_end_with_the_next_healthy_round(spark):
     got = reports.outages(spark.createDataFrame(probes, "probe_id long, feed_id string, round_id long, request_type string, "
                                                         "error_kind string, row_count long, duration_ms long, ts timestamp_ntz"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(wanted, key=str)
+
+
+def test_ledgers_of_one_party_meet_through_names_and_tax_numbers(spark):
+    groups = [(c, "Sundry Debtors", "") for c in "ABC"] + [("A", "North", "Sundry Debtors"), ("B", "Loop", "Loop"),
+              ("C", "Lost", "Sundry Creditors")]  # C has no such group.
+    ledgers = [
+        ("A", "Bright Mart", "North", "", "27ABCDE1234F1Z5"), ("B", "BRIGHT  mart", "Sundry Debtors", "", ""),
+        ("B", "Bright Retail", "Sundry Debtors", "abcde1234f", "short"), ("C", "Bright Retail", "Sundry Debtors", "ZZZZZ9999Z", None),
+        ("C", "Alone", "Sundry Debtors", None, None), ("A", "Other", "Sundry Debtors", " ", ""),
+        ("A", "Alone", "Loop", "", ""), ("B", "Alone", "Loop", "", ""), ("C", "Other", "Lost", "", ""),
+    ]
+    got = matching.same_parties(spark.createDataFrame(groups, "company_name string, name string, parent string"), spark.createDataFrame(
+        ledgers, "company_name string, name string, parent string, pan string, gstin string"))
+    bright = ("A", "Bright Mart", 4, 2)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got.collect()} == {
+        ("A", "Bright Mart"): bright, ("B", "BRIGHT  mart"): bright, ("B", "Bright Retail"): bright, ("C", "Bright Retail"): bright,
+        ("C", "Alone"): ("C", "Alone", 1, 0), ("A", "Other"): ("A", "Other", 1, 0)}
+
+
+def test_groups_equal_a_walk_over_all_shared_keys(spark):
+    rng = random.Random(5)
+    # A long chain, a key that 60 nodes share, and random pairs, under shuffled names.
+    names = rng.sample(range(1000), 300)
+    members = [(names[i + d], f"chain {i}") for i in range(99) for d in (0, 1)] + [(n, "hot") for n in names[100:160]]
+    members += [(rng.choice(names[160:]), f"pair {rng.randrange(90)}") for _ in range(200)] + [(names[0], None), (names[299], None)]
+    root = {n: n for n, key in members if key}
+    changed = True
+    while changed:
+        changed = False
+        for key in {k for _, k in members if k}:
+            low = min(root[n] for n, k in members if k == key)
+            for n, k in members:
+                if k == key and root[n] != low:
+                    root[n], changed = low, True
+    got = groups_by_shared_key(spark.createDataFrame(members, "node long, key string")).collect()
+    assert {r["node"]: r["root"] for r in got} == root and len(got) == len(root)
