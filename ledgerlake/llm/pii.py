@@ -2,14 +2,16 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by fixed
 patterns. These seeds also teach where identifiers stand: the two words before
-a seed are a lexical pattern. Patterns and the identifiers they precede form a
-graph that Spark scores in rounds: a pattern is worth the share of its
-occurrences that precede a known identifier, an identifier the worth of the
-patterns that precede it. Patterns that end above a threshold mark identifiers
-that no fixed pattern describes (local phone numbers, account numbers).
-
-Spans are code points, end exclusive. Null and empty texts have none; repeated
-rows get equal rows.
+one are a lexical pattern. Patterns and all possible identifiers that they
+precede form a graph that Spark scores in rounds: a pattern is worth the share
+of its occurrences that precede a known identifier, an identifier the worth of
+the patterns that precede it. So identifiers found by one pattern teach others.
+Patterns that end above a threshold mark identifiers that no fixed pattern
+describes (local phone numbers, account numbers).
+
+Spans are code points, end exclusive. Null and empty texts have none, an empty
+table gives no rows; repeated rows get equal rows. Texts of any length are read
+whole, in time that grows with their length.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.spans import Taken
 from ledgerlake.llm.storage import documents, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,11 +39,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word that may be an identifier: five digits or more, or an @ inside.
 CANDIDATE = re.compile(r"(?=(?:[^0-9]*[0-9]){5}|.+@.)[^,;:!?\"'<>]+")
+#: Every identifier has one of these.
+MARK = re.compile(r"[0-9@]")
 #: The size of the filter that is sent to the tasks: 1 MB.
 FILTER_BITS = 1 << 23
+#: Opening punctuation before a word; a bracket around digits belongs to the number.
+OPENING = r"(?:[<\[{\"'“‘«„]|\((?![0-9]+\)))*+"
 GROUP = r"\(?[0-9](?:[0-9().-]*[0-9)])?"
-#: A word; digit groups with single spaces between them are one.
-TOKEN = re.compile(rf"{GROUP}(?: {GROUP}(?![^\W_]))+\S*|\S+")
+#: A word after its opening punctuation; digit groups with single spaces between them are one.
+TOKEN = re.compile(rf"(?=\S){OPENING}({GROUP}(?: {GROUP}(?![^\W_]))+\S*|\S*)")
+#: Digits of the shortest and longest number that stands in a list.
+SHORTEST, LONGEST = 5, 19
 
 Span = tuple[str, int, int]
 
@@ -78,18 +87,41 @@ def fixed_spans(text: str) -> list[Span]:
     return found
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words before a position, in lower case, if there are two."""
-    words = text[max(0, start - 80):start].lower().split()
-    return " ".join(words[-2:]) if len(words) > 1 else None
+def numbers(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A run of digit groups as single numbers.
+
+    Up to ``LONGEST`` digits are one number. A longer run is a list: of numbers
+    with equally many digits if its groups allow that, the longest such, else of
+    as many whole groups each as fit.
+    """
+    groups, total = [], 0
+    for m in re.compile(r"\S+").finditer(text, start, end):
+        total += sum(map(str.isdigit, m[0]))
+        groups.append((*m.span(), total))
+    size = total
+    if total > LONGEST:
+        ends = {n for _, _, n in groups}
+        size = next((n for n in range(LONGEST, SHORTEST - 1, -1) if total % n == 0 and ends.issuperset(range(n, total, n))), LONGEST)
+    found, first, before = [], start, 0
+    for k, (_, last, n) in enumerate(groups):
+        if k + 1 == len(groups) or groups[k + 1][2] - before > size:
+            if n - before >= SHORTEST:
+                found.append((first, last))
+            first, before = groups[min(k + 1, len(groups) - 1)][0], n
+    return found
 
 
-def candidate(text: str, start: int, end: int) -> str | None:
-    """The possible identifier at the start of a word. Groups of more than 19 digits are a list: its first entry counts."""
+def candidates(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The possible identifiers in a word: one, or each number of a list."""
     word = CANDIDATE.match(text, start, end)
-    if word and " " in word[0] and sum(map(str.isdigit, word[0])) > 19:
-        word = CANDIDATE.match(text, start, text.index(" ", start))
-    return word[0].rstrip(".- ") if word else None
+    if not word:
+        return []
+    found = numbers(text, start, word.end()) if " " in word[0] else [word.span()]
+    trimmed = []
+    for a, b in found:
+        b = a + len(text[a:b].rstrip(".- ]}"))
+        trimmed.append((a, b - (text[b - 1] == ")" and "(" not in text[a:b])))
+    return trimmed
 
 
 def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
@@ -105,13 +137,13 @@ def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
-def following(text: str, maybe: PatternFilter) -> Iterator[tuple[str, int, int]]:
-    """(pattern, start, end) of each word that follows two words which may be a pattern."""
+def following(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """(first, second, start, end) of each word that has two words before it, without opening punctuation."""
     first = second = ""
     for m in TOKEN.finditer(text):
-        if (pattern := f"{first} {second}") in maybe:
-            yield pattern, *m.span()
-        word = m[0].lower()
+        if first:
+            yield first, second, *m.span(1)
+        word = m[1] or m[0]
         first, second = word.split()[-2:] if " " in word else (second, word)
 
 
@@ -157,57 +189,66 @@ class Patterns:
 
 def induce_patterns(docs: DataFrame, least_seeds: int = 3, rounds: int = 3, least_score: float = 0.5) -> Patterns:
     """Learn the patterns that announce identifiers; each needs ``least_seeds`` different seeds, whatever the corpus size."""
-    def seeds(texts: Iterator[str]) -> Iterator[tuple]:
+    def possible(texts: Iterator[str]) -> Iterator[tuple]:
+        """What may be an identifier, with the pattern before it, and its kind if a fixed pattern tells."""
         for text in texts:
-            for kind, start, end in fixed_spans(text):
-                if before := context(text, start):
-                    yield before, kind, text[start:end]
-
-    found = stored(_rows(docs, seeds, "pattern string, kind string, entity string").distinct(), "seeds")
-    by_kind = found.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-    candidates = stored(by_kind.groupBy("pattern").agg(F.sum("n").alias("n"), F.max_by("kind", F.struct("n", "kind")).alias("kind"))
-                        .where(F.col("n") >= least_seeds).select("pattern", "kind"), "candidates")
-    maybe = PatternFilter.of(candidates)
+            if not MARK.search(text):
+                continue
+            fixed = fixed_spans(text)
+            known, taken = {start: (kind, end) for kind, start, end in fixed}, Taken(s[1:] for s in fixed)
+            for first, second, start, end in following(text):
+                if start in known:
+                    kind, end = known[start]
+                    yield f"{first} {second}".lower(), text[start:end], kind
+                elif MARK.search(text, start, end):
+                    for a, b in candidates(text, start, end):
+                        if not taken.overlaps(a, b):
+                            yield f"{first} {second}".lower(), text[a:b], None
+
+    graph = stored(_rows(docs, possible, "pattern string, entity string, kind string")
+                   .groupBy("pattern", "entity").agg(F.max("kind").alias("kind")), "graph")
+    contexts = stored(graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= least_seeds).select("pattern"), "contexts")
+    maybe = PatternFilter.of(contexts)
     if maybe is None:
-        return Patterns(candidates)
+        return Patterns(contexts.withColumn("kind", F.lit("")))
     shipped = docs.sparkSession.sparkContext.broadcast(maybe)
 
-    def edges(texts: Iterator[str]) -> Iterator[tuple]:
-        """How often each pattern precedes each identifier; ordinary words count together, without a name."""
+    def ordinary_words(texts: Iterator[str]) -> Iterator[tuple]:
+        """How often each pattern precedes a word that is no identifier."""
         met: Counter = Counter()
         for text in texts:
-            known = {start: text[start:end] for _, start, end in fixed_spans(text)}
-            for pattern, start, end in following(text, shipped.value):
-                met[pattern, known.get(start) or candidate(text, start, end)] += 1
-        return ((pattern, entity, n) for (pattern, entity), n in met.items())
-
-    graph = stored(_rows(docs, edges, "pattern string, entity string, n long")
-                   .groupBy("pattern", "entity").agg(F.sum("n").alias("n"))
-                   .join(candidates, "pattern", "left_semi"), "graph")
-    known = found.select("entity").distinct().withColumn("worth", F.lit(1.0))
-    # Repeats of one entity count once: a copied text is no further evidence.
-    named = graph.where("entity is not null").select("pattern", "entity", F.lit(1).cast("long").alias("n"))
-    ordinary = graph.where("entity is null").select("pattern", "n", F.lit(0.0).alias("worth"))
-    scores = known
+            taken = Taken(s[1:] for s in fixed_spans(text))
+            for first, second, start, end in following(text):
+                pattern = f"{first} {second}".lower()
+                if pattern in shipped.value and not taken.overlaps(start, end) and not candidates(text, start, end):
+                    met[pattern] += 1
+        return iter(met.items())
+
+    # Repeats of one identifier count once: a copied text is no further evidence.
+    named = stored(graph.join(contexts, "pattern", "left_semi"), "named")
+    ordinary = stored(_rows(docs, ordinary_words, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+                      .join(contexts, "pattern", "left_semi"), "ordinary")
+    seeds = graph.where("kind is not null").groupBy("entity").agg(F.max("kind").alias("kind")).withColumn("worth", F.lit(1.0))
+    scores = seeds
     for _ in range(rounds):
-        told = named.join(scores, "entity", "left").fillna(0.0, ["worth"]).select("pattern", "n", "worth").unionByName(ordinary)
-        rated = stored(told.groupBy("pattern").agg((F.sum(F.col("worth") * F.col("n")) / F.sum("n")).alias("score"),
-                                                   F.count_if(F.col("worth") > 0).alias("support")), "patterns")
-        learned = (named.join(rated.where(F.col("support") >= least_seeds), "pattern")
-                   .groupBy("entity").agg(F.max("score").alias("worth")).join(known, "entity", "left_anti"))
-        scores = stored(known.unionByName(learned), "entities")
-    good = rated.where((F.col("score") >= least_score) & (F.col("support") >= least_seeds))
-    return Patterns(stored(candidates.join(good, "pattern", "left_semi"), "learned"))
+        told = named.drop("kind").join(scores, "entity", "left").groupBy("pattern").agg(
+            F.sum("worth").alias("worth"), F.count("*").alias("named"), F.count("worth").alias("support"), F.mode("kind", True).alias("kind"))
+        score = F.col("worth") / (F.col("named") + F.coalesce("n", F.lit(0)))
+        rated = stored(told.where(F.col("support") >= least_seeds).join(ordinary, "pattern", "left")
+                       .select("pattern", "kind", score.alias("score")), "patterns")
+        learned = (named.drop("kind").join(rated, "pattern").groupBy("entity")
+                   .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("worth"))
+                   .join(seeds, "entity", "left_anti"))
+        scores = stored(seeds.unionByName(learned), "entities")
+    return Patterns(stored(rated.where(F.col("score") >= least_score).select("pattern", "kind"), "learned"))
 
 
 def possible_spans(text: str, fixed: list[Span], maybe: PatternFilter) -> list[dict]:
     """Possible identifiers beside the fixed spans, each with the two words before it."""
-    taken = [(start, end) for _, start, end in fixed]
-    found = []
-    for pattern, start, end in following(text, maybe):
-        end = start + len(candidate(text, start, end) or "")
-        if end > start and not any(a < end and start < b for a, b in taken):
-            found.append({"pattern": pattern, "start": start, "end": end})
+    taken, found = Taken(s[1:] for s in fixed), []
+    for first, second, start, end in following(text) if MARK.search(text) else ():
+        if MARK.search(text, start, end) and (pattern := f"{first} {second}".lower()) in maybe:
+            found += [{"pattern": pattern, "start": a, "end": b} for a, b in candidates(text, start, end) if not taken.overlaps(a, b)]
     return found
 
 

@@ -5,16 +5,20 @@ by fixed patterns. Two Markov models of neighbouring characters, one of random
 strings and one of ordinary identifiers, then judge every other word of eight
 characters or more: it is a secret when the log-likelihood ratio favours
 random. Both models are trained from labelled samples: the values that the
-fixed patterns found are random, other words are ordinary.
+fixed patterns found are random; other words, numbers, and identifiers that
+recur in different surroundings are ordinary. Case is ignored, so names in
+capitals or camel case are judged like other names.
 
-Spans are code points, end exclusive. Null and empty texts have none; repeated
-rows get equal rows.
+Spans are code points, end exclusive. Null and empty texts have none, an empty
+table gives no rows; repeated rows get equal rows. Texts of any length are read
+whole, in time that grows with their length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.spans import Taken
 from ledgerlake.llm.storage import documents, stored
 
 KINDS = ("assign", "access", "hex")
@@ -35,7 +40,10 @@ WORD = re.compile(r"(?<![\w+/=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}(?![
 #: A long word with a letter and a digit: too likely a secret to be a sample of ordinary words.
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
 ORDINARY = re.compile(r"[A-Za-z][A-Za-z0-9_./-]{5,}")
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
+NUMBER = re.compile(r"(?<![\w.-])[0-9][0-9.:/-]{2,30}[0-9](?![\w.-])")
+#: A word with a digit, a joint or a capital inside, with what stands around it.
+IDENTIFIER = re.compile(r"(?<![\w+/=-])(?=[A-Za-z]+[0-9_A-Z-]|[0-9_-]+[A-Za-z])[A-Za-z0-9_-]{8,100}(?![\w+/=@-])")
+ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 
 Span = tuple[str, int, int]
 
@@ -51,8 +59,8 @@ def fixed_matches(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def codes(word: str) -> np.ndarray:
-    """Characters as numbers; those outside the alphabet share one."""
-    return np.array([ALPHABET.find(c) % (len(ALPHABET) + 1) for c in word])
+    """Characters as numbers, whatever their case; those outside the alphabet share one."""
+    return np.array([ALPHABET.find(c) % (len(ALPHABET) + 1) for c in word.lower()])
 
 
 @dataclass(frozen=True)
@@ -74,8 +82,8 @@ def train(random: list[str], ordinary: list[str], least: float = 10.0) -> Random
     """Fit both models; without samples of both kinds nothing is called random.
 
     Pairs are smoothed towards how common their second character is, so that
-    capitals and digits count as evidence also after characters that the
-    ordinary words do not have.
+    digits count as evidence also after characters that the ordinary words do
+    not have.
 
     Every fifth ordinary word is held out. The threshold is ``least``, or more
     if one in a thousand of the held-out words would reach that.
@@ -97,34 +105,51 @@ def train(random: list[str], ordinary: list[str], least: float = 10.0) -> Random
     return RandomnessModel(model.ratio, max(least, float(np.quantile(scores, 0.999)) + 1e-9)) if scores else model
 
 
-def labelled_words(docs: DataFrame, most: int = 5000) -> tuple[list[str], list[str]]:
-    """At most ``most`` values of secrets and as many ordinary words, from all documents, by smallest hash."""
+def labelled_words(docs: DataFrame, most: int = 5000, surroundings: int = 3) -> tuple[list[str], list[str]]:
+    """Samples of random and of ordinary words from all documents: at most ``most`` of each kind, by smallest hash.
+
+    The kinds are values of secrets (random), and words, numbers and
+    identifiers (ordinary). An identifier is a sample once it occurs in
+    ``surroundings`` different places; copies of a text count as one place, so
+    a key in a copied text is none.
+    """
+    names, types = ["word", "kind", "place"], [pa.string(), pa.string(), pa.int64()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
             for value in batch.column("text"):
                 text = value.as_py() or ""
-                rows.update((m[3], True) for m in fixed_matches(text))
-                # One ordinary word per text, at a place that the text itself decides.
-                word = ORDINARY.search(text, len(text) * 7 % 11 * len(text) // 11)
+                fixed = fixed_matches(text)
+                rows.update((m[3], "secret", 0) for m in fixed)
+                # One ordinary word and one number per text, at a place that the text itself decides.
+                at = len(text) * 7 % 11 * len(text) // 11
+                word, number = ORDINARY.search(text, at), NUMBER.search(text, at)
                 if word and not MIXED.fullmatch(word[0]) and len(word[0]) <= 100:
-                    rows.add((word[0], False))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                              pa.array([r[1] for r in rows], pa.bool_())], ["word", "random"])
-
-    words = stored(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word string, random boolean")
-                   .distinct(), "words")
-    pick = [[r["word"] for r in words.where(F.col("random") == kind).orderBy(F.xxhash64("word"), "word").limit(most).collect()]
-            for kind in (True, False)]
-    return pick[0], pick[1]
+                    rows.add((word[0], "word", 0))
+                if number:
+                    rows.add((number[0], "number", 0))
+                taken = Taken((start, end) for start, _, end, _ in fixed)
+                for m in IDENTIFIER.finditer(text):
+                    if not taken.overlaps(*m.span()):
+                        around = text[max(0, m.start() - 12):m.start()] + "\0" + text[m.end():m.end() + 12]
+                        rows.add((m[0], "identifier", zlib.crc32(around.encode("utf-8", "replace"))))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+
+    found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word string, kind string, place long")
+    words = stored(found.distinct().groupBy("word", "kind").agg(F.count("*").alias("places"))
+                   .where((F.col("kind") != "identifier") | (F.col("places") >= surroundings)), "words")
+    pick = {kind: [r["word"] for r in words.where(F.col("kind") == kind).orderBy(F.xxhash64("word"), "word").limit(most).collect()]
+            for kind in ("secret", "word", "number", "identifier")}
+    return pick["secret"], pick["word"] + pick["number"] + pick["identifier"]
 
 
 def all_spans(text: str, fixed: list[tuple[int, int, int, str]], model: RandomnessModel) -> list[Span]:
     """The fixed spans and, as kind ``random``, the random words beside them, by start."""
     spans = [(start, kind, end) for start, kind, end, _ in fixed]
-    taken = list(spans)
+    taken = Taken((start, end) for start, _, end, _ in fixed)
     for m in WORD.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in taken) and model.is_random(m[0]):
+        if not taken.overlaps(*m.span()) and model.is_random(m[0]):
             spans.append((m.start(), len(KINDS), m.end()))
     return [((*KINDS, "random")[kind], start, end) for start, kind, end in sorted(spans)]
 
