@@ -20,8 +20,9 @@ from ledgerlake.llm.storage import documents
 #: ASCII white space separates words.
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
-#: A finished line ends with one of these, closing quotes and brackets aside.
-LINE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+#: A finished line ends with one of these, white space, closing quotes and brackets aside.
+END_MARKS = ".!?:;…。！？"
+CLOSING = " \t\r\x0b\x0c\"'”’»)]"
 #: Characters that set menu entries apart.
 SEPARATOR = r"[|»›•·>]"
 #: Phrases, in lower case, of lines that belong to a site and not to a text.
@@ -45,7 +46,8 @@ def good_line(line: Column, least_words: int = 8, most_marks: float = 0.12, most
     ``entry`` characters; a notice has a boilerplate phrase for every
     ``notice`` characters. Long prose may hold some of both.
     """
-    finished = F.substring(line, -12, 12).rlike(LINE_END) | line.rlike(rf"^(?:{SPACE})?(?:{WORD}++{SPACE}){{{least_words}}}")
+    last = F.substring(F.rtrim(line, F.lit(CLOSING)), -1, 1)
+    finished = last.isin(*END_MARKS) | line.rlike(rf"^(?:{SPACE})?(?:{WORD}++{SPACE}){{{least_words}}}")
     few_marks = _let(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""), lambda marks: (
         (F.length(marks) <= F.greatest(F.lit(2), F.length(line) * most_marks))
         & (F.regexp_count(marks, F.lit(SEPARATOR)) <= F.greatest(F.lit(most_separators), F.length(line) / entry))))
@@ -85,7 +87,8 @@ def judge_documents(docs: DataFrame, most_lost: float = 0.3, fewest_words: int =
     n_repeat_words, base_failed, kept, lost_share, cleaned_text. ``base_failed``
     marks short and repetitive texts; the line rules reject documents that
     lose more than ``most_lost`` of their characters. A null or empty text has
-    zero counts and fails. Repeated rows are judged alike.
+    zero counts and fails. Repeated rows are judged alike. An empty table gives
+    no rows; texts of any length are read whole.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(

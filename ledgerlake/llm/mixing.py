@@ -78,9 +78,9 @@ def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None
     tokens = {r["source"]: r["n"] for r in thin.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     shares = weights(tokens, find_exponent(tokens, most_repeats, target_entropy)) if tokens else {}
     uses = repetitions(tokens, shares) if tokens else {}
-    plan = F.broadcast(docs.sparkSession.createDataFrame(
-        [(s, shares[s], uses[s], uses[s] * tokens[s]) for s in tokens],
-        "source string, weight double, uses double, budget double"))
+    # Spark sends this table and that of the blocks to all tasks only while they are small.
+    plan = docs.sparkSession.createDataFrame([(s, shares[s], uses[s], uses[s] * tokens[s]) for s in tokens],
+                                             "source string, weight double, uses double, budget double")
 
     def copies(df: DataFrame) -> DataFrame:
         """A row per use that the source may come to, with its place in the permutation of that use."""
@@ -97,7 +97,7 @@ def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None
              .select("source", "repeat", "range",
                      F.least(F.floor(F.col("before") / F.col("budget") * blocks), F.lit(blocks - 1)).cast("int").alias("block")))
     dealt = stored(dealt, "blocks")
-    return (copies(whole.drop("text")).join(F.broadcast(dealt), ["source", "repeat", "range"])
+    return (copies(whole.drop("text")).join(dealt, ["source", "repeat", "range"])
             .select("document", "source", "weight", "repeat", "block", "order_in_block"))
 
 
