@@ -24,6 +24,8 @@ from ledgerlake.llm.storage import documents, packed, stored
 
 #: Hash ranges per source and repetition: budgets are met to this fraction of a source.
 RANGES = 1024
+#: Most sources whose weights are sent to all tasks, about 10 MB; more are joined by a shuffle.
+SENT_SOURCES = 100_000
 
 
 def weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
@@ -78,9 +80,10 @@ def mix(docs: DataFrame, most_repeats: float = 2.0, target_entropy: float | None
     tokens = {r["source"]: r["n"] for r in thin.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     shares = weights(tokens, find_exponent(tokens, most_repeats, target_entropy)) if tokens else {}
     uses = repetitions(tokens, shares) if tokens else {}
-    # Spark sends this table and that of the blocks to all tasks only while they are small.
     plan = docs.sparkSession.createDataFrame([(s, shares[s], uses[s], uses[s] * tokens[s]) for s in tokens],
                                              "source string, weight double, uses double, budget double")
+    if len(tokens) <= SENT_SOURCES:
+        plan = F.broadcast(plan)
 
     def copies(df: DataFrame) -> DataFrame:
         """A row per use that the source may come to, with its place in the permutation of that use."""
