@@ -2,57 +2,59 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import BASE_TYPES
+from ledgerlake.plans.stage import keep
 
-# Largest global type table that is broadcast to every company.
-GLOBAL_BROADCAST_ROWS = 100_000
+# Companies meet the global types in this many blocks, so that no task holds all of them.
+SCOPE_BLOCKS = 64
 
 
 def scope_voucher_types(types: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's own types plus the global ('' company) ones it lacks.
 
     ``types``: company_name, name, parent, numbering_method (one row per key).
-    ``companies``: one column company_name.  Global types are a small
-    dimension (types replayed without a company), so they are broadcast to
-    the companies; each company's own types win on the same name.
+    ``companies``: one column company_name.  Each company's own types win on
+    the same name.  The companies are divided into blocks, and every block gets
+    the global types, a small dimension (types replayed without a company).
     """
     own = types.where(F.col("company_name") != "").withColumn("source", F.lit("own"))
-    glob = types.where(F.col("company_name") == "").withColumnRenamed("company_name", "scope")
-    # Every company inherits from one parent scope, the global scope ''.
+    glob = types.where(F.col("company_name") == "").drop("company_name")
     names = (companies.select("company_name")
              .union(own.select("company_name"))
              .where(F.col("company_name").isNotNull() & (F.col("company_name") != ""))
              .distinct()
-             .withColumn("scope", F.lit("")))
-    # The global side is broadcast only below a checked row count.
-    small = glob.limit(GLOBAL_BROADCAST_ROWS + 1).count() <= GLOBAL_BROADCAST_ROWS
-    seen = names.join(F.broadcast(glob) if small else glob, "scope").drop("scope")
-    inherited = (seen.join(own.select("company_name", "name"), ["company_name", "name"], "left_anti")
+             .withColumn("block", F.pmod(F.hash("company_name"), F.lit(SCOPE_BLOCKS))))
+    glob = glob.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(SCOPE_BLOCKS - 1))))
+    inherited = (names.join(glob, "block").join(own.select("company_name", "name"), ["company_name", "name"], "left_anti")
                  .withColumn("source", F.lit("global")))
     cols = ["company_name", "name", "parent", "numbering_method", "source"]
     return own.select(*cols).unionByName(inherited.select(*cols))
 
 
-def _allow_walk(starts: DataFrame, types: DataFrame) -> None:
-    """Make the recursion limits fit the walk, which always terminates.
+def _lines(types: DataFrame) -> DataFrame:
+    """(company_name, name, line): each type followed by its parent, the parent's parent and so on.
 
-    A walk never revisits a name, so it has at most (types of its company + 1)
-    steps; the rows it produces are bounded by starts x that.  The session
-    limits are raised to this bound only when they are lower.
+    A line ends at a blank parent, at a name that no row of the company
+    defines, or before a name it already holds.  Each round extends every line
+    by the line of its last name, so lengths double and a hierarchy of depth d
+    takes about log2(d) joins of the type table with itself.
     """
-    spark = starts.sparkSession
-    longest = types.groupBy("company_name").count().agg(F.max("count")).first()[0] or 0
-    levels = int(longest) + 2
-    rows = starts.count() * levels
-    for key, need in (("spark.sql.cteRecursionLevelLimit", levels), ("spark.sql.cteRecursionRowLimit", rows)):
-        current = int(str(spark.conf.get(key, "-1")).rstrip("b"))
-        if current != -1 and current < need:
-            spark.conf.set(key, str(need))
+    parent = F.when(F.col("company_name").isNotNull() & (F.col("parent") != ""), F.col("parent"))
+    lines = types.select("company_name", "name", F.array_distinct(F.array_compact(F.array("name", parent))).alias("line"))
+    before = None
+    while True:
+        lines = keep(lines)
+        names = lines.agg(F.sum(F.size("line"))).first()[0]
+        if names == before:
+            return lines
+        before = names
+        more = lines.select("company_name", F.col("name").alias("last"), F.col("line").alias("more"))
+        lines = (lines.withColumn("last", F.try_element_at("line", F.lit(-1))).join(more, ["company_name", "last"], "left")
+                 .select("company_name", "name",
+                         F.array_distinct(F.concat("line", F.coalesce("more", F.array().cast("array<string>")))).alias("line")))
 
 
 def _fallback(name_col):
@@ -64,38 +66,19 @@ def _fallback(name_col):
 
 
 def resolve_base_type(starts: DataFrame, scoped: DataFrame) -> DataFrame:
-    """Base type of each (company_name, voucher_type_name) by walking parents.
+    """Base type of each (company_name, voucher_type_name): the first one on its line of parents.
 
-    The walk is a recursive CTE over the scoped type table only (a small
-    dimension); it carries the visited names so a cycle stops it.  Vouchers
-    join the result on (company_name, voucher_type_name) afterwards.
+    Names that lead to no base type take the longest base type they contain,
+    else stay as they are.  Vouchers join the result on (company_name,
+    voucher_type_name) afterwards.
     """
-    spark = starts.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    s_view, t_view = f"walk_starts_{tag}", f"walk_types_{tag}"
-    starts = starts.select("company_name", "voucher_type_name").distinct()
-    _allow_walk(starts, scoped)
-    starts.createOrReplaceTempView(s_view)
-    scoped.select("company_name", "name", "parent").createOrReplaceTempView(t_view)
-    base_list = ", ".join("'" + b.replace("'", "''") + "'" for b in BASE_TYPES)
-    walk = spark.sql(f"""
-        WITH RECURSIVE walk(company_name, start, cur, visited, depth) AS (
-          SELECT company_name, voucher_type_name, voucher_type_name,
-                 array(voucher_type_name), 0
-          FROM {s_view}
-          UNION ALL
-          SELECT w.company_name, w.start, t.parent, array_append(w.visited, t.parent), w.depth + 1
-          FROM walk w JOIN {t_view} t ON t.company_name = w.company_name AND t.name = w.cur
-          WHERE NOT array_contains(array({base_list}), w.cur)
-            AND t.parent <> ''
-            AND NOT array_contains(w.visited, t.parent)
-        )
-        SELECT company_name, start AS voucher_type_name,
-               max_by(cur, depth) FILTER (WHERE array_contains(array({base_list}), cur)) AS walked
-        FROM walk GROUP BY company_name, start
-    """)
+    lines = _lines(scoped).withColumnRenamed("name", "voucher_type_name")
+    line = F.coalesce("line", F.array("voucher_type_name"))
+    walked = F.get(F.filter(line, lambda name: name.isin(*BASE_TYPES)), 0)
+    found = (starts.select("company_name", "voucher_type_name").distinct()
+             .join(lines, ["company_name", "voucher_type_name"], "left").withColumn("walked", walked))
     fb = _fallback(F.col("voucher_type_name"))
-    return walk.select(
+    return found.select(
         "company_name", "voucher_type_name",
         F.coalesce("walked", fb, "voucher_type_name").alias("base_voucher_type"),
         F.when(F.col("walked").isNotNull(), "walk").when(fb.isNotNull(), "substring")
@@ -109,20 +92,9 @@ def ancestors(scoped: DataFrame) -> DataFrame:
     A type is its own first ancestor; the walk stops at a blank parent or a name
     already on the path.
     """
-    spark = scoped.sparkSession
-    view = f"ancestor_types_{uuid.uuid4().hex[:12]}"
-    _allow_walk(scoped.select("company_name", "name"), scoped)
-    scoped.select("company_name", "name", "parent").createOrReplaceTempView(view)
-    return spark.sql(f"""
-        WITH RECURSIVE up(company_name, start, cur, visited) AS (
-          SELECT company_name, name, name, array(name) FROM {view}
-          UNION ALL
-          SELECT u.company_name, u.start, t.parent, array_append(u.visited, t.parent)
-          FROM up u JOIN {view} t ON t.company_name = u.company_name AND t.name = u.cur
-          WHERE t.parent <> '' AND NOT array_contains(u.visited, t.parent)
-        )
-        SELECT DISTINCT company_name, start AS voucher_type_name, cur AS ancestor, size(visited) AS step FROM up
-    """)
+    return (_lines(scoped).select("company_name", F.col("name").alias("voucher_type_name"),
+                                  F.posexplode("line").alias("step", "ancestor"))
+            .select("company_name", "voucher_type_name", "ancestor", (F.col("step") + 1).alias("step")))
 
 
 def attach_base_type(df: DataFrame, resolved: DataFrame, type_col: str = "voucher_type_name") -> DataFrame:

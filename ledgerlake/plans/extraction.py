@@ -58,11 +58,12 @@ def export_audit_extract(spark: SparkSession, base_dir: str, payload_limit: int
                          include_payload_bodies: bool = True, redact_payload_bodies: bool = True) -> DataFrame:
     """The newest archived payloads with hashes, lengths and (masked) bodies.
 
-    Taking the top ids is a bounded top-k: each task keeps its best
-    ``payload_limit`` rows and only those reach the final merge.
+    The newest ids are found first, from the id column alone; only their
+    bodies are then kept and hashed.
     """
-    arch = P.archive_payloads(_wh(spark, base_dir).payloads)
-    top = arch.orderBy(f("id").desc()).limit(payload_limit)
+    payloads = _wh(spark, base_dir).payloads
+    newest = payloads.select("payload_id").orderBy(f("payload_id").desc()).limit(payload_limit)
+    top = P.archive_payloads(payloads.join(newest, "payload_id", "left_semi").orderBy(f("payload_id").desc()).limit(payload_limit))
 
     def body(c):
         if not include_payload_bodies:

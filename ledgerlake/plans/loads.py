@@ -689,10 +689,26 @@ def member_years(members: DataFrame) -> DataFrame:
                                                  f("load_end").alias("end_date"), "chunk", "newest_first")
 
 
+def same_loads(members: DataFrame) -> DataFrame:
+    """(request_id, load_id): requests for the same companies in the same windows share the first one's id.
+
+    A request means one company per fiscal year, so its list of members stays short.
+    """
+    asked = members.groupBy("request_id").agg(F.struct(
+        F.first("chunk"), F.coalesce(F.first("newest_first"), F.lit(False)), F.array_sort(F.collect_set("company_name"))).alias("load"))
+    first = asked.groupBy("load").agg(F.min("request_id").alias("load_id"))
+    return asked.join(first, "load").select("request_id", "load_id")
+
+
 def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fiscal-year member of each selected family, loaded over its own year."""
+    """Every fiscal-year member of each selected family, loaded over its own year.
+
+    Requests that mean the same load are answered by one.
+    """
     wh = _wh(spark, base_dir)
-    mem = family_members(wh)
+    wanted = family_members(wh)
+    wanted = keep(wanted.join(same_loads(wanted), "request_id"))
+    mem = wanted.where("request_id = load_id")
     windows = keep(profiled_windows(wh, member_years(mem)))
     loads = family_totals(windows)
     per = loads.groupBy("request_id", "company_name").agg(
@@ -708,7 +724,9 @@ def load_company_family(spark: SparkSession, base_dir: str) -> DataFrame:
     owner = (saved.groupBy("request_id", "guid")
              .agg(F.max_by("company_name", F.struct("start_year", "created_at", "payload_id")).alias("company_name"))
              .groupBy("request_id", "company_name").agg(F.count(F.lit(1)).cast("bigint").alias("owned")))
-    out = mem.join(per, ["request_id", "company_name"], "left").join(owner, ["request_id", "company_name"], "left")
+    key = ["load_id", "company_name"]
+    out = (wanted.join(per.withColumnRenamed("request_id", "load_id"), key, "left")
+           .join(owner.withColumnRenamed("request_id", "load_id"), key, "left"))
     status = (F.when(f("company_name").isNull(), "no_match").when(~f("has_suffix"), "no_fiscal_year")
               .when(F.coalesce("failed_windows", F.lit(0)) > 0, "failed").otherwise("success"))
     return out.select(

@@ -22,7 +22,7 @@ from ledgerlake.functions import rules as R
 from ledgerlake.operators import extract as X
 from ledgerlake.operators.hierarchy import attach_base_type, resolve_base_type, scope_voucher_types
 from ledgerlake.plans.stage import keep
-from ledgerlake.sources.exports import BUNDLE_FILES, decode_export, replay_files
+from ledgerlake.sources.exports import BUNDLE_FILES, decode_export, replay_files, with_contents
 from ledgerlake.sources.folders import fingerprint
 from ledgerlake.sources.payloads import shred_payloads
 from ledgerlake.sources.tables import read_table
@@ -186,7 +186,6 @@ class Warehouse:
         company_name, created_at, status, rows, named, file_company.
         """
         req = self.table("replay_requests")
-        files = self.table("export_files").select("path", "content")
         single = (req.where(f("kind") != "bundle")
                   .select("request_id", F.lit(0).alias("step"), "kind", "path", "company_name",
                           f("requested_at").cast("timestamp_ntz").alias("created_at")))
@@ -198,8 +197,7 @@ class Warehouse:
                    .select("request_id", f("s.step").alias("step"), f("s.kind").alias("kind"),
                            F.concat(f("path"), F.lit("/"), f("s.file")).alias("path"), "company_name",
                            f("requested_at").cast("timestamp_ntz").alias("created_at")))
-        todo = single.unionByName(bundles).join(files, "path", "left")
-        return self._keep(replay_files(todo))
+        return self._keep(replay_files(with_contents(single.unionByName(bundles), self.table("export_files"))))
 
     @cached_property
     def replayed_masters(self) -> DataFrame:

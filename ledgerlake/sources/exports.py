@@ -45,15 +45,26 @@ def decode_export(content) -> F.Column:
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
+def with_contents(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """``requests`` with the content of the file at their path, null where there is none.
+
+    The files meet the requests in an inner join, where Spark can send the
+    requests, the smaller side by far, to the files: contents stay where they
+    are read, and unrequested files end there.  An outer join would have to
+    shuffle every content.
+    """
+    found = files.select("path", "content").join(requests, "path")
+    missing = requests.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(None).cast("binary"))
+    return found.unionByName(missing)
+
+
 def scan_xml_exports(replay_requests: DataFrame, export_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay requests as payload rows, plus a side output of rejected requests.
 
     The file table is joined on the exact path; the bytes are decoded on the
     executors after the join, so only requested files are decoded.
     """
-    req = replay_requests.where(F.col("kind") != "bundle")
-    files = export_files.select("path", "content")
-    joined = req.join(files, "path", "left")
+    joined = with_contents(replay_requests.where(F.col("kind") != "bundle"), export_files)
     reason = (F.when(~F.col("kind").isin(REPLAY_KINDS), F.lit("unknown_kind"))
               .when(F.col("content").isNull(), F.lit("missing_file"))
               .when((F.col("kind") == "vouchers") & F.col("company_name").isNull(), F.lit("needs_company")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import os
 import tempfile
 
@@ -10,6 +12,7 @@ import pytest
 
 from ledgerlake.plans import extraction as E
 from ledgerlake.plans import loads as L
+from ledgerlake.plans import publish as P
 from ledgerlake.plans import reports as Rp
 
 CO = "Co - 2025-26"
@@ -36,7 +39,16 @@ RESPONSES = [
     ("voucher_types", CO, None, (None, None), '<VOUCHERTYPE NAME="GST Sales"><PARENT>Sales</PARENT><NUMBERINGMETHOD>Automatic</NUMBERINGMETHOD></VOUCHERTYPE>'),
     ("voucher_profile_collection_range", CO, None, APRIL, voucher(1, "GST Sales") + voucher(2, "Sales") + voucher(3, "Receipt")),
     ("vouchers_collection_range", CO, "Sales", APRIL, voucher(1, "GST Sales", LINES)),
+    ("voucher_detail_by_guid", CO, None, (None, None), "<LINEERROR>Busy</LINEERROR>"),
+    ("voucher_detail_by_guid", CO, None, (None, None), "<LINEERROR>Busy</LINEERROR>"),
 ]
+REQUESTS = {11: '<F>$GUID = "g1"</F>', 12: '<F>$GUID = "g9"</F>'}
+PAYLOADS = ("payload_id bigint, run_id bigint, request_type string, company_name string, voucher_type string, from_date date, "
+            "to_date date, request_xml string, response_xml string, created_at timestamp_ntz")
+
+
+def response(xml):
+    return f"<ENVELOPE><BODY><DATA>{xml}</DATA></BODY></ENVELOPE>"
 
 
 @pytest.fixture(scope="module")
@@ -44,10 +56,13 @@ def folder(spark):
     to = tempfile.mkdtemp(prefix="ledgerlake-company-")
     def write(name, rows, schema):
         spark.createDataFrame(rows, schema).write.parquet(os.path.join(to, f"{name}.parquet"))
-    write("payloads", [(i, 1, kind, company, family, *window, "<R/>", f"<ENVELOPE><BODY><DATA>{xml}</DATA></BODY></ENVELOPE>",
-                        dt.datetime(2025, 5, i)) for i, (kind, company, family, window, xml) in enumerate(RESPONSES, 1)],
-          "payload_id bigint, run_id bigint, request_type string, company_name string, voucher_type string, from_date date, "
-          "to_date date, request_xml string, response_xml string, created_at timestamp_ntz")
+    write("payloads", [(i, 1, kind, company, family, *window, REQUESTS.get(i, "<R/>"), response(xml), dt.datetime(2025, 5, i))
+                       for i, (kind, company, family, window, xml) in enumerate(RESPONSES, 1)], PAYLOADS)
+    write("load_events", [(1, 1, "masters", CO, None, None, "running", None, None, None, dt.datetime(2025, 5, 1)),
+                          (2, 1, "masters", CO, None, None, "success", 8, None, None, dt.datetime(2025, 5, 2)),
+                          (3, 2, "companies", None, None, None, "running", None, None, None, dt.datetime(2025, 5, 3))],
+          "event_id bigint, run_id bigint, sync_type string, company_name string, from_date date, to_date date, status string, "
+          "row_count bigint, marker date, error_message string, ts timestamp_ntz")
     write("legacy_vouchers", [(1, "g1", CO, "Old", "Old", "", "", "", "", "", "", False, False, dt.datetime(2024, 1, 1)),
                               (2, "old", CO, "Sales", "Sales", "2024-05-01", "9", "", "", "", "", False, False, dt.datetime(2024, 1, 1))],
           "id bigint, guid string, company_name string, voucher_type_name string, base_voucher_type string, voucher_date string, "
@@ -100,3 +115,54 @@ def test_counts_of_headers_and_lines(spark, folder):
         (9, 1, "GST Sales", 1), (9, 2, "Receipt", 1), (9, 3, "Sales", 1)]
     assert rows(Rp.count_voucher_details(spark, folder), "guid", "n_ledger", "n_inventory", "n_unknown", "n_bills", "n_bank") == [
         ("g1", 2, 1, 0, 1, 0)]
+
+
+def test_vouchers_are_found_by_guid(spark, folder):
+    assert rows(Rp.lookup_by_guid(spark, folder), "guid", "status", "matched_company", "voucher_date", "voucher_number") == [
+        ("g1", "ok", CO, dt.date(2025, 4, 1), "1"), ("g9", "not_found", None, None, None)]
+
+
+def test_details_as_json(spark, folder):
+    got = {(r["line_kind"], r["line_no"]): [None if text is None else json.loads(text) for text in r[3:]]
+           for r in E.encode_nested_json(spark, folder).collect()}
+    assert got[("inventory", 1)] == [{}, None, None]
+    assert got[("ledger", 1)] == [None, [], []]
+    [bill] = got[("ledger", 2)][1]
+    assert sorted(bill) == ["amount", "bill_type", "name"] and bill["name"] == "B1"
+    assert len(got) == 3
+
+
+def test_audit_extract_holds_the_newest_payloads(spark, folder):
+    got = {r["id"]: r for r in E.export_audit_extract(spark, folder, payload_limit=3).collect()}
+    assert sorted(got) == [10, 11, 12]
+    text = response(RESPONSES[9][4])
+    assert (got[10]["response_length"], got[10]["request_length"]) == (len(text), len("<R/>"))
+    assert got[10]["response_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert "Cash" not in got[10]["response_xml"]
+
+
+CENSUS = {"companies": 1, "groups": 2, "ledgers": 1, "stock_groups": 1, "stock_items": 0, "units": 1, "godowns": 1, "cost_centres": 1,
+          "voucher_types": 1, "vouchers": 4, "voucher_inventory_entries": 1, "voucher_ledger_entries": 2,
+          "voucher_unknown_sections": 0, "raw_payloads": 12, "sync_runs": 2}
+
+
+def test_every_table_is_counted_and_published(spark, folder):
+    census = {r["table_name"]: r for r in Rp.table_census(spark, folder).collect()}
+    assert {name: r["rows"] for name, r in census.items()} == CENSUS
+    assert (census["raw_payloads"]["oldest_at"], census["raw_payloads"]["newest_at"]) == (dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 12))
+    assert census["sync_runs"]["running"] == 1 and census["groups"]["unscoped"] == 0 and census["vouchers"]["unscoped"] is None
+    published = {r["table_name"]: r for r in P.write_tables(spark, folder).collect()}
+    assert {name: published[name]["row_count"] for name in CENSUS} == CENSUS
+    assert rows(spark.read.parquet(published["groups"]["path"]), "company_name", "name", "parent") == [
+        (CO, "Assets", "Top"), (CO, "Income", "")]
+
+
+def test_companies_are_grouped_into_families(spark):
+    to = tempfile.mkdtemp(prefix="ledgerlake-families-")
+    names = ["Zed", "Acme", "Acme - 2024-25", "ACME - 2023-24"]
+    xml = response("".join(f'<COMPANY NAME="{name}"/>' for name in names))
+    spark.createDataFrame([(1, 1, "companies", None, None, None, None, "<R/>", xml, dt.datetime(2025, 5, 1))], PAYLOADS).write.parquet(
+        os.path.join(to, "payloads.parquet"))
+    assert rows(Rp.summarize_company_families(spark, to), "rank", "normalized_stem", "stem", "members", "fiscal_years", "size") == [
+        (1, "acme", "ACME", ["ACME - 2023-24", "Acme - 2024-25", "Acme"], ["2023-24", "2024-25"], 3),
+        (2, "zed", "Zed", ["Zed"], [], 1)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge as M
 from ledgerlake.operators.families import date_windows, derive_fiscal_years, select_company_family
 from ledgerlake.operators.hierarchy import ancestors, resolve_base_type, scope_voucher_types
+from ledgerlake.plans.loads import same_loads
 from ledgerlake.plans.warehouse import latest
 
 
@@ -76,6 +78,42 @@ def test_base_type_walk(spark):
     assert ("Counter Bill", "Sales") in anc and ("Loop A", "Loop B") in anc and ("Loop A", "Loop A") in anc
 
 
+def test_deep_and_looping_types_match_a_plain_walk(spark):
+    rng = random.Random(5)
+    parents = {f"t{i}": f"t{i - 1}" for i in range(1, 300)} | {"t0": "Sales"}
+    parents |= {f"r{i}": rng.choice(["", "Receipt", f"r{rng.randrange(60)}", f"r{rng.randrange(60)}", "unknown"]) for i in range(60)}
+    types = spark.createDataFrame([("c", name, parent, "") for name, parent in parents.items()],
+                                  "company_name string, name string, parent string, numbering_method string")
+
+    def walk(name):
+        line = [name]
+        while parents.get(line[-1]) and parents[line[-1]] not in line:
+            line.append(parents[line[-1]])
+        return line
+
+    want = {(name, above, step) for name in parents for step, above in enumerate(walk(name), 1)}
+    assert {(r["voucher_type_name"], r["ancestor"], r["step"]) for r in ancestors(types).collect()} == want
+    found = resolve_base_type(types.select("company_name", F.col("name").alias("voucher_type_name")), types).collect()
+    assert {r["voucher_type_name"]: r["base_voucher_type"] for r in found} == {
+        name: next((above for above in walk(name) if above in ("Sales", "Receipt")), name) for name in parents}
+
+
+def test_global_types_reach_every_company(spark):
+    types = spark.createDataFrame([("", f"g{i}", "Sales", "") for i in range(5)] + [("c7", "g1", "Receipt", "")],
+                                  "company_name string, name string, parent string, numbering_method string")
+    companies = spark.range(300).select(F.concat(F.lit("c"), "id").alias("company_name"))
+    got = {(r["company_name"], r["name"]): r["source"] for r in scope_voucher_types(types, companies).collect()}
+    assert got == {(f"c{c}", f"g{i}"): "own" if (c, i) == (7, 1) else "global" for c in range(300) for i in range(5)}
+
+
+def test_requests_for_the_same_load_share_it(spark):
+    members = spark.createDataFrame(
+        [(1, "A", 31, False), (1, "B", 31, False), (2, "B", 31, None), (2, "A", 31, None), (3, "A", 31, True), (3, "B", 31, True),
+         (4, "A", 7, False), (4, "B", 7, False), (5, "A", 31, False), (6, None, 31, False), (7, None, 31, False)],
+        "request_id bigint, company_name string, chunk int, newest_first boolean")
+    assert {r["request_id"]: r["load_id"] for r in same_loads(members).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}
+
+
 def test_latest_is_idempotent(spark):
     rows = [("g1", "a", 1, 1), ("g1", "b", 2, 1), ("g2", "c", 1, 2), ("g1", "d", 2, 3)]
     df = spark.createDataFrame(rows, "guid string, v string, t int, pos int")

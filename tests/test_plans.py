@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-
-
 from ledgerlake.operators import extract as X
+from ledgerlake.sources.exports import scan_xml_exports
 from ledgerlake.sources.tables import read_table
 
 
@@ -30,3 +29,9 @@ def test_master_parse_is_pruned(spark, small_dir):
     plan = plan_of(X.extract_ledgers(X.shred_masters(p)))
     assert "PushedFilters: [In(request_type" in plan
     assert "Window" not in plan
+
+
+def test_contents_of_export_files_are_not_shuffled(spark, small_dir):
+    found, _ = scan_xml_exports(read_table(spark, small_dir, "replay_requests"), read_table(spark, small_dir, "export_files"))
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
