@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerlake.operators import extract as X
+from ledgerlake.operators.families import derive_fiscal_years, select_company_family
 from ledgerlake.sources.exports import scan_xml_exports
 from ledgerlake.sources.tables import read_table
 
@@ -35,3 +36,11 @@ def test_contents_of_export_files_are_not_shuffled(spark, small_dir):
     found, _ = scan_xml_exports(read_table(spark, small_dir, "replay_requests"), read_table(spark, small_dir, "export_files"))
     plan = plan_of(found)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_family_selection_does_not_repeat_its_joins(spark):
+    names = spark.createDataFrame([("Acme - 2023-24",), ("Acme - 2024-25",), ("Solo",)], "company_name string")
+    asked = spark.createDataFrame([(1, "acme"), (2, "Solo"), (3, "Nobody")], "request_id int, selector string")
+    out = select_company_family(asked, derive_fiscal_years(names, "2026-06-30"), "2026-06-30")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 1
+    assert sorted((r["request_id"], r["match"]) for r in out.collect()) == [(1, "stem"), (1, "stem"), (2, "self"), (3, "none")]
