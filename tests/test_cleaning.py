@@ -13,6 +13,8 @@ CASES = [
     ("<é:ñandú é:à='1'/>", "<é__ñandú é__à='1'/>"),
     ('<E xmlns:u="urn:x:y"><u:v/></E>', '<E xmlns:u="urn:x:y"><u__v/></E>'),
     ("<A>&#4;&#x1F;&#9;\x0b</A><B", "<A>&#9;</A><B"),
+    ("<A>at 9:30</A>\r\n" * 100000 + "<p:B/>", "<A>at 9:30</A>\n" * 100000 + "<p__B/>"),
+    ("<A>x</A>" * 100000 + "<?p a:b?><!--c:d--><p:B/>", "<A>x</A>" * 100000 + "<?p a:b?><!--c:d--><p__B/>"),
     ("<A b='" + "x" * 100000 + "' c:d='1'>", "<A b='" + "x" * 100000 + "' c__d='1'>"),
 ]
 
