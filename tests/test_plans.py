@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerlake.operators import extract as X
 from ledgerlake.operators.families import derive_fiscal_years, select_company_family
+from ledgerlake.plans.loads import each_day
 from ledgerlake.sources.exports import scan_xml_exports
 from ledgerlake.sources.tables import read_table
 
@@ -44,3 +45,12 @@ def test_family_selection_does_not_repeat_its_joins(spark):
     out = select_company_family(asked, derive_fiscal_years(names, "2026-06-30"), "2026-06-30")
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 1
     assert sorted((r["request_id"], r["match"]) for r in out.collect()) == [(1, "stem"), (1, "stem"), (2, "self"), (3, "none")]
+
+
+def test_days_of_ranges_are_not_broadcast(spark):
+    ranges = spark.range(3).selectExpr("cast(id as string) company", "date'1900-01-01' first", "date'2026-01-01' last")
+    dated = spark.range(3).selectExpr("cast(id as string) company", "date_add(date'2025-01-01', cast(id as int)) voucher_date")
+    joined = each_day(ranges, "first", "last").join(dated, ["company", "voucher_date"])
+    assert "Broadcast" not in plan_of(joined) and joined.count() == 3
+    unhinted = ranges.selectExpr("company", "explode(sequence(first, last)) voucher_date").join(dated, ["company", "voucher_date"])
+    assert "Broadcast" in plan_of(unhinted)
